@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import autocorrelation as ac
+from signalframe.functions import spectral as sp
+from signalframe.functions import wavelets as wv
+from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, usable
 
 
 def _ids(df: DataFrame, id_cols: Sequence[str] | None, signal: str) -> list[str]:
@@ -54,3 +57,196 @@ def acf_pacf_features(df: DataFrame, nlags: int = 10, signal: str = "signal", id
         cols.append(F.get("_acf", k).alias(f"ACF_lag_{k + 1}"))
         cols.append(F.get("_pacf", k).alias(f"PACF_lag_{k + 1}"))
     return staged.select(*ids, *cols)
+
+
+def fft_spectrum(df: DataFrame, signal: str = "signal", id_cols: Sequence[str] | None = None) -> DataFrame:
+    """Two-sided magnitude spectrum, one row per ``(window, bin)`` with ``frequency`` and ``magnitude``.
+
+    Windows whose signal is NULL, empty or not finite give no rows.
+    """
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    return (
+        df.where(usable(x, 1))
+        .select(*ids, F.inline(sp.spectrum(x)))
+        .select(*ids, "bin", "frequency", "magnitude")
+    )
+
+
+def dominant_frequencies(
+    df: DataFrame, top_n_frequencies: int, signal: str = "signal", id_cols: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``top_n_frequencies`` strongest non-zero bins: ``frequencies``, ``magnitudes``, ``periods``.
+
+    Bins are ordered by ascending ``(magnitude, bin)``, so the strongest is last
+    and each tone shows at ``+f`` then ``-f``. NULL arrays when the signal is
+    unusable or shorter than 2.
+    """
+    if top_n_frequencies < 1:
+        raise ValueError("top_n_frequencies must be at least 1")
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    staged = df.select(*ids, F.when(usable(x, 2), sp.dominant_bins(x, top_n_frequencies)).alias("_top"))
+    return staged.select(
+        *ids,
+        F.col("_top.frequencies").alias("frequencies"),
+        F.col("_top.magnitudes").alias("magnitudes"),
+        F.col("_top.periods").alias("periods"),
+    )
+
+
+def stft_spectrogram(
+    df: DataFrame,
+    fs: float = 1.0,
+    window: str | list[float] = "hann",
+    nperseg: int = 256,
+    noverlap: int | None = None,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Short-time magnitude spectrogram: one row per ``(window, frame, bin)`` with time and frequency."""
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    return df.where(usable(x, 2)).select(
+        *ids, F.inline(sp.stft_cells(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap))
+    )
+
+
+def stft_frame_descriptors(
+    df: DataFrame,
+    fs: float = 1.0,
+    window: str | list[float] = "hann",
+    nperseg: int = 256,
+    noverlap: int | None = None,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Spectral centroid, bandwidth and entropy of every frame, one row per ``(window, frame)``."""
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    desc = df.where(usable(x, 2)).select(
+        *ids, sp.stft_descriptors(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap).alias("_desc")
+    )
+    return desc.select(*ids, F.posexplode("_desc").alias("frame", "_d")).select(
+        *ids,
+        F.col("frame").cast("long").alias("frame"),
+        F.col("_d.centroid").alias("spectral_centroid"),
+        F.col("_d.bandwidth").alias("spectral_bandwidth"),
+        F.col("_d.entropy").alias("spectral_entropy"),
+    )
+
+
+STFT_FEATURES = [
+    "spectral_centroid_mean", "spectral_centroid_std",
+    "spectral_bandwidth_mean", "spectral_bandwidth_std",
+    "spectral_entropy_mean", "spectral_entropy_std",
+]
+
+
+def _field_getter(field: str):
+    def get(d):
+        return d[field]
+
+    return get
+
+
+def stft_features(
+    df: DataFrame,
+    fs: float = 1.0,
+    window: str | list[float] = "hann",
+    nperseg: int = 256,
+    noverlap: int | None = None,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Mean and population standard deviation over frames of each descriptor; one row per window.
+
+    Unusable windows keep their row with NULL features.
+    """
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    desc = df.select(
+        *ids,
+        F.when(
+            usable(x, 2), sp.stft_descriptors(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)
+        ).alias("_desc"),
+    )
+    cols = []
+    for field in ("centroid", "bandwidth", "entropy"):
+        values = F.transform("_desc", _field_getter(field))
+        cols.append(F.when(F.col("_desc").isNotNull(), array_mean(values)).alias(f"spectral_{field}_mean"))
+        cols.append(F.when(F.col("_desc").isNotNull(), array_pop_std(values)).alias(f"spectral_{field}_std"))
+    return desc.select(*ids, *cols)
+
+
+def wavelet_coefficients(
+    df: DataFrame,
+    wavelet: str | tuple = "db4",
+    level: int | None = None,
+    size: int | None = None,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Multilevel DWT, one row per ``(window, band, idx)`` with ``scale`` and ``coefficient``.
+
+    ``scale`` is the conventional level number (``A`` and ``D1`` at the deepest
+    level, ``D<level>`` at level 1). Windows whose signal is unusable give no rows.
+    """
+    lv = resolve_level(df, wavelet, level, size, signal)
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    names = wv.band_names(lv)
+    scales = [lv, *range(lv, 0, -1)] if lv > 0 else [0]
+    meta = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(s).alias("scale")) for n, s in zip(names, scales)])
+    staged = df.where(usable(x, 1)).select(*ids, wv.wavedec(x, wavelet, lv).alias("_bands"))
+    bands = staged.select(
+        *ids, F.inline(F.arrays_zip(meta.alias("meta"), F.col("_bands").alias("coef")))
+    )
+    return bands.select(
+        *ids, F.col("meta.band").alias("band"), F.col("meta.scale").alias("scale"),
+        F.posexplode("coef").alias("idx", "coefficient"),
+    ).select(*ids, "band", F.col("idx").cast("long").alias("idx"), "scale", "coefficient")
+
+
+def resolve_level(df: DataFrame, wavelet, level: int | None, size: int | None, signal: str) -> int:
+    """The transform depth: explicit, else the automatic depth for ``size`` or the window size metadata."""
+    if level is not None:
+        if level < 0:
+            raise ValueError("level must not be negative")
+        return int(level)
+    if size is None:
+        size = df.schema[signal].metadata.get("window_size") if signal in df.columns else None
+    if size is None:
+        raise ValueError("give level or size: output columns depend on the transform depth")
+    lo, _ = wv.filters(wavelet)
+    return wv.max_level(int(size), len(lo))
+
+
+def wavelet_features(
+    df: DataFrame,
+    wavelet: str | tuple = "db4",
+    level: int | None = None,
+    size: int | None = None,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """Mean, population std, max, min and energy of every band: ``<band>_mean`` … ``<band>_energy``."""
+    lv = resolve_level(df, wavelet, level, size, signal)
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    staged = df.select(*ids, F.when(usable(x, 1), wv.wavedec(x, wavelet, lv)).alias("_bands"))
+    cols = []
+    for i, name in enumerate(wv.band_names(lv)):
+        band = F.get(F.col("_bands"), i)
+        cols += [
+            array_mean(band).alias(f"{name}_mean"),
+            array_pop_std(band).alias(f"{name}_std"),
+            F.array_max(band).alias(f"{name}_max"),
+            F.array_min(band).alias(f"{name}_min"),
+            array_sum_squares(band).alias(f"{name}_energy"),
+        ]
+    return staged.select(*ids, *cols)
+
+
+def wavelet_feature_names(level: int) -> list[str]:
+    return [f"{b}_{s}" for b in wv.band_names(level) for s in ("mean", "std", "max", "min", "energy")]
