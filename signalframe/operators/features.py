@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from signalframe.functions import autocorrelation as ac
 from signalframe.functions import spectral as sp
 from signalframe.functions import wavelets as wv
-from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, usable
+from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, bind, usable
 
 
 def _ids(df: DataFrame, id_cols: Sequence[str] | None, signal: str) -> list[str]:
@@ -31,7 +31,7 @@ def acf_features(df: DataFrame, nlags: int = 10, signal: str = "signal", id_cols
     if nlags < 1:
         raise ValueError("nlags must be at least 1")
     ids = _ids(df, id_cols, signal)
-    staged = df.select(*ids, ac.acf_array(F.col(signal), nlags).alias("_acf"))
+    staged = df.select(*ids, bind(F.col(signal), lambda xs: ac.acf_array(xs, nlags)).alias("_acf"))
     return staged.select(*ids, *[F.get("_acf", k).alias(n) for k, n in enumerate(ac.acf_names(nlags))])
 
 
@@ -40,7 +40,7 @@ def pacf_features(df: DataFrame, nlags: int = 10, signal: str = "signal", id_col
     if nlags < 1:
         raise ValueError("nlags must be at least 1")
     ids = _ids(df, id_cols, signal)
-    staged = df.select(*ids, ac.pacf_array(F.col(signal), nlags).alias("_pacf"))
+    staged = df.select(*ids, bind(F.col(signal), lambda xs: ac.pacf_array(xs, nlags)).alias("_pacf"))
     return staged.select(*ids, *[F.get("_pacf", k).alias(n) for k, n in enumerate(ac.pacf_names(nlags))])
 
 
@@ -49,8 +49,8 @@ def acf_pacf_features(df: DataFrame, nlags: int = 10, signal: str = "signal", id
     ids = _ids(df, id_cols, signal)
     staged = df.select(
         *ids,
-        ac.acf_array(F.col(signal), nlags).alias("_acf"),
-        ac.pacf_array(F.col(signal), nlags).alias("_pacf"),
+        bind(F.col(signal), lambda xs: ac.acf_array(xs, nlags)).alias("_acf"),
+        bind(F.col(signal), lambda xs: ac.pacf_array(xs, nlags)).alias("_pacf"),
     )
     cols = []
     for k in range(nlags):
@@ -68,7 +68,7 @@ def fft_spectrum(df: DataFrame, signal: str = "signal", id_cols: Sequence[str] |
     x = F.col(signal)
     return (
         df.where(usable(x, 1))
-        .select(*ids, F.inline(sp.spectrum(x)))
+        .select(*ids, F.inline(bind(x, sp.spectrum)))
         .select(*ids, "bin", "frequency", "magnitude")
     )
 
@@ -86,7 +86,7 @@ def dominant_frequencies(
         raise ValueError("top_n_frequencies must be at least 1")
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
-    staged = df.select(*ids, F.when(usable(x, 2), sp.dominant_bins(x, top_n_frequencies)).alias("_top"))
+    staged = df.select(*ids, bind(x, lambda xs: F.when(usable(xs, 2), sp.dominant_bins(xs, top_n_frequencies))).alias("_top"))
     return staged.select(
         *ids,
         F.col("_top.frequencies").alias("frequencies"),
@@ -108,7 +108,7 @@ def stft_spectrogram(
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
     return df.where(usable(x, 2)).select(
-        *ids, F.inline(sp.stft_cells(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap))
+        *ids, F.inline(bind(x, lambda xs: sp.stft_cells(xs, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)))
     )
 
 
@@ -125,7 +125,10 @@ def stft_frame_descriptors(
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
     desc = df.where(usable(x, 2)).select(
-        *ids, sp.stft_descriptors(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap).alias("_desc")
+        *ids,
+        bind(x, lambda xs: sp.stft_descriptors(xs, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)).alias(
+            "_desc"
+        ),
     )
     return desc.select(*ids, F.posexplode("_desc").alias("frame", "_d")).select(
         *ids,
@@ -167,8 +170,11 @@ def stft_features(
     x = F.col(signal)
     desc = df.select(
         *ids,
-        F.when(
-            usable(x, 2), sp.stft_descriptors(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)
+        bind(
+            x,
+            lambda xs: F.when(
+                usable(xs, 2), sp.stft_descriptors(xs, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)
+            ),
         ).alias("_desc"),
     )
     cols = []
@@ -198,7 +204,7 @@ def wavelet_coefficients(
     names = wv.band_names(lv)
     scales = [lv, *range(lv, 0, -1)] if lv > 0 else [0]
     meta = F.array(*[F.struct(F.lit(n).alias("band"), F.lit(s).alias("scale")) for n, s in zip(names, scales)])
-    staged = df.where(usable(x, 1)).select(*ids, wv.wavedec(x, wavelet, lv).alias("_bands"))
+    staged = df.where(usable(x, 1)).select(*ids, bind(x, lambda xs: wv.wavedec(xs, wavelet, lv)).alias("_bands"))
     bands = staged.select(
         *ids, F.inline(F.arrays_zip(meta.alias("meta"), F.col("_bands").alias("coef")))
     )
@@ -234,7 +240,7 @@ def wavelet_features(
     lv = resolve_level(df, wavelet, level, size, signal)
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
-    staged = df.select(*ids, F.when(usable(x, 1), wv.wavedec(x, wavelet, lv)).alias("_bands"))
+    staged = df.select(*ids, bind(x, lambda xs: F.when(usable(xs, 1), wv.wavedec(xs, wavelet, lv))).alias("_bands"))
     cols = []
     for i, name in enumerate(wv.band_names(lv)):
         band = F.get(F.col("_bands"), i)

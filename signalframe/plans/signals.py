@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators import features as fe
+from signalframe.operators import modes as md
+from signalframe.operators import recurrence as rq
 from signalframe.operators.windows import flatten_signal as flatten
 from signalframe.sources.raw_windows import USABLE_STATUSES, checked_windows
 from signalframe.sources.storage import write_table
@@ -80,3 +82,33 @@ def nested_window_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four strongest non-zero Fourier bins of every flattened nested window."""
     flat = flatten_signal(spark, tables_dir).withColumn("n", F.size("signal"))
     return fe.dominant_frequencies(flat, TOP_N, id_cols=["window_id", "n"])
+
+
+def delay_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay vectors (dimension 2, delay 1) of every usable window."""
+    return rq.delay_embedding(_signals(spark, tables_dir), 2, 1, id_cols=["window_id"])
+
+
+def recurrence_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recurrent vector pairs within a tenth of each window's standard deviation."""
+    return rq.recurrence_pairs(_signals(spark, tables_dir), 2, 1, id_cols=["window_id"])
+
+
+def recurrence_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagonal, vertical and white vertical line-length histograms of every window."""
+    return rq.recurrence_lines(_signals(spark, tables_dir), 2, 1, id_cols=["window_id"])
+
+
+def rqa_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen recurrence measures of every window (NULL for unusable windows)."""
+    return rq.rqa_features(_signals(spark, tables_dir), 2, 1, id_cols=["window_id"])
+
+
+def emd_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to five intrinsic modes and the residue of every usable window, one row per sample."""
+    return md.emd_modes(_signals(spark, tables_dir), 5, id_cols=["window_id"])
+
+
+def emd_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, std and energy of the first five empirical modes of every window."""
+    return md.emd_features(_signals(spark, tables_dir), 5, id_cols=["window_id"])

@@ -73,3 +73,14 @@ def local_path(path: str) -> str:
 def ensure_local_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one derived table feeds several branches of a plan, so the
+    upstream shuffles run once; a lost executor re-reads the checkpoint files
+    instead of recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
