@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalframe.operators.features import acf_features
 from signalframe.operators.positions import day_bucket, with_positions
 from signalframe.operators.windows import signal_windows, window_rows
+from signalframe.session import fresh_dir
 from signalframe.sources.books import valid_mids
 from signalframe.sources.candles import read_clean_candles
 from signalframe.sources.tables import read_table
@@ -90,3 +91,21 @@ def book_mid_acf(spark: SparkSession, tables_dir: str) -> DataFrame:
         bucket=day_bucket("snapshot_time"),
     )
     return acf_features(w, NLAGS, id_cols=["symbol", "venue", "window_id", "window_end"])
+
+
+def incremental_window_features(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2024-06-01 00:00:00", state_dir: str | None = None
+) -> DataFrame:
+    """Window ACF features built from candles received before ``cutoff``, then updated with the rest.
+
+    Returns every window in either state with ``inserted``, ``updated``,
+    ``deleted`` or ``unchanged``; the stored tables live in ``state_dir``
+    (a fresh folder below the shared folder by default), and rerunning with the
+    same ``state_dir`` resumes without repeating a batch.
+    """
+    from signalframe.streaming.incremental import run_batches
+
+    candles = read_table(spark, tables_dir, "candles")
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    batches = [candles.where(F.col("received_at") < limit), candles.where(F.col("received_at") >= limit)]
+    return run_batches(spark, state_dir or fresh_dir(spark, "incremental_window_features"), batches)
