@@ -37,20 +37,51 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def bin_magnitude(x: Column, n: Column, k: Column) -> Column:
-    """``|sum_t x[t] * exp(-2 pi i k t / n)|`` for one bin ``k``."""
-    def angle(t: Column) -> Column:
-        return F.lit(TWO_PI) * F.pmod(k.cast("long") * t, n.cast("long")) / n
+def twiddles(n: Column) -> Column:
+    """``struct(c, s)`` of ``cos`` and ``sin`` of ``2 pi m / n`` for ``m = 0 .. n - 1``.
 
-    re = _sum(F.transform(x, lambda v, t: v * F.cos(angle(t))))
-    im = _sum(F.transform(x, lambda v, t: v * F.sin(angle(t))))
+    Computed once per window; every bin then reads ``(k * t) mod n`` from the
+    tables instead of evaluating trigonometric functions per sample.
+    """
+    m = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
+    return F.struct(
+        F.transform(m, lambda i: F.cos(F.lit(TWO_PI) * i / n)).alias("c"),
+        F.transform(m, lambda i: F.sin(F.lit(TWO_PI) * i / n)).alias("s"),
+    )
+
+
+def bin_magnitude(x: Column, n: Column, k: Column, tables: Column | None = None) -> Column:
+    """``|sum_t x[t] * exp(-2 pi i k t / n)|`` for one bin ``k``.
+
+    With ``tables`` (from :func:`twiddles`) each sample costs one table read
+    per part; without, the angle is computed per sample.
+    """
+    t_idx = F.sequence(F.lit(0), n - 1)
+    if tables is None:
+        def angle(t: Column) -> Column:
+            return F.lit(TWO_PI) * F.pmod(k.cast("long") * t, n.cast("long")) / n
+
+        re = F.aggregate(t_idx, F.lit(0.0), lambda acc, t: acc + F.get(x, t) * F.cos(angle(t)))
+        im = F.aggregate(t_idx, F.lit(0.0), lambda acc, t: acc + F.get(x, t) * F.sin(angle(t)))
+        return F.hypot(re, im)
+
+    def at(t: Column) -> Column:
+        return F.pmod(k * t, n)
+
+    re = F.aggregate(t_idx, F.lit(0.0), lambda acc, t: acc + F.get(x, t) * F.get(tables["c"], at(t)))
+    im = F.aggregate(t_idx, F.lit(0.0), lambda acc, t: acc + F.get(x, t) * F.get(tables["s"], at(t)))
     return F.hypot(re, im)
 
 
 def half_magnitudes(x: Column) -> Column:
     """Magnitudes of bins ``0 .. n // 2``."""
     n = F.size(x)
-    return F.transform(F.sequence(F.lit(0), F.floor(n / 2).cast("int")), lambda k: bin_magnitude(x, n, k))
+    return bind(
+        twiddles(n),
+        lambda tw: F.transform(
+            F.sequence(F.lit(0), F.floor(n / 2).cast("int")), lambda k: bin_magnitude(x, n, k, tw)
+        ),
+    )
 
 
 def frequency(k: Column, n: Column, fs: float = 1.0) -> Column:
@@ -164,21 +195,26 @@ def stft_frames(
         F.array_repeat(F.lit(0.0), half), x, F.array_repeat(F.lit(0.0), total - n - half)
     )
 
-    def with_taper(g: Column) -> Column:
+    def with_taper(ctx: Column) -> Column:
+        g, tw, pad = ctx["g"], ctx["tw"], ctx["pad"]
         gsum = _sum(g)
 
         def frame(j: Column) -> Column:
-            seg = F.zip_with(F.slice(padded, j * hop + 1, p), g, lambda a, b: a * b)
-            return F.transform(
-                F.sequence(F.lit(0), F.floor(p / 2).cast("int")),
-                lambda k: bin_magnitude(seg, p, k) / gsum,
+            seg = F.zip_with(F.slice(pad, j * hop + 1, p), g, lambda a, b: a * b)
+            return bind(
+                seg,
+                lambda sg: F.transform(
+                    F.sequence(F.lit(0), F.floor(p / 2).cast("int")),
+                    lambda k: bin_magnitude(sg, p, k, tw) / gsum,
+                ),
             )
 
         return F.struct(
             p.alias("P"), hop.alias("H"), F.transform(F.sequence(F.lit(0), frames - 1), frame).alias("frames")
         )
 
-    return bind(taper(window, p), with_taper)
+    context = F.struct(taper(window, p).alias("g"), twiddles(p).alias("tw"), padded.alias("pad"))
+    return bind(context, with_taper)
 
 
 def frame_descriptors(mags: Column, p: Column, fs: float = 1.0) -> Column:

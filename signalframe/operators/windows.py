@@ -23,6 +23,24 @@ from signalframe.operators.positions import with_positions
 DEFAULT_BLOCK_ROWS = 8192
 
 
+def work_partitions(spark) -> int:
+    """Partition count for CPU-bound stages: the session's shuffle partition setting."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` tasks when its scan yields fewer.
+
+    Row-wise feature work is CPU-bound; a table stored as a few large row
+    groups would otherwise run it in a few tasks. Large inputs already scan in
+    enough partitions and are left alone, so no shuffle is added at scale.
+    """
+    target = partitions or work_partitions(df.sparkSession)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def _check(size: int, stride: int) -> None:
     if size < 1:
         raise ValueError("window size must be at least 1")
@@ -61,8 +79,11 @@ def window_rows(
         F.lit(overlap > 0) & (F.pmod(F.col(pos_col), F.lit(block)) >= F.lit(block - overlap)),
         F.array(own, own + 1),
     ).otherwise(F.array(own))
+    # An explicit partition count: AQE would coalesce this shuffle by bytes,
+    # but the windows formed from it carry CPU-heavy feature work.
     grouped = (
         positioned.select(*keys, F.col(count_col).alias("_n"), entry.alias("_e"), F.explode(blocks).alias("_block"))
+        .repartition(work_partitions(positioned.sparkSession), *keys, "_block")
         .groupBy(*keys, "_block")
         .agg(F.array_sort(F.collect_list("_e")).alias("_rows"), F.max("_n").alias("_n"))
     )

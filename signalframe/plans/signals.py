@@ -13,6 +13,7 @@ from signalframe.operators import features as fe
 from signalframe.operators import modes as md
 from signalframe.operators import recurrence as rq
 from signalframe.operators.windows import flatten_signal as flatten
+from signalframe.operators.windows import spread
 from signalframe.sources.raw_windows import USABLE_STATUSES, checked_windows
 from signalframe.sources.storage import write_table
 from signalframe.sources.tables import read_table
@@ -23,7 +24,7 @@ TOP_N = 4
 
 
 def _signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_windows").select("window_id", "signal")
+    return spread(read_table(spark, tables_dir, "raw_windows").select("window_id", "signal"))
 
 
 def raw_window_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def stft_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-major 1-D signal of every nested window."""
-    raw = read_table(spark, tables_dir, "raw_windows").where(F.col("signal_2d").isNotNull())
+    raw = spread(read_table(spark, tables_dir, "raw_windows").where(F.col("signal_2d").isNotNull()))
     return flatten(raw.select("window_id", "signal_2d")).select("window_id", "signal")
 
 
