@@ -33,9 +33,13 @@ def trade_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1)
     )
 
 
-def _valid(df: DataFrame) -> DataFrame:
+def _is_valid() -> F.Column:
     ok = F.col("trade_id").isNotNull() & is_finite(F.col("price")) & (F.col("price") > 0)
-    return df.where(ok & is_finite(F.col("qty")) & (F.col("qty") > 0))
+    return ok & is_finite(F.col("qty")) & (F.col("qty") > 0)
+
+
+def _valid(df: DataFrame) -> DataFrame:
+    return df.where(_is_valid())
 
 
 def _delay_s() -> F.Column:
@@ -52,7 +56,10 @@ def closed_bars(trades: DataFrame, max_delay_s: int = MAX_DELAY_S) -> DataFrame:
     watermarked = trades.withColumn("_event", F.col("trade_time").cast("timestamp")).withWatermark(
         "_event", f"{max_delay_s} seconds"
     )
-    included = _valid(watermarked).where(_delay_s() <= max_delay_s)
+    # One predicate over the event-time column: the optimizer may not push it
+    # below the watermark, so heartbeat rows still move the watermark.
+    keep = F.when(F.col("_event").isNotNull(), _is_valid() & (_delay_s() <= max_delay_s)).otherwise(F.lit(False))
+    included = watermarked.where(keep)
     unique = included.dropDuplicatesWithinWatermark(["trade_id"])
     bars = unique.groupBy(F.window("_event", "1 minute").alias("_bar"), "symbol", "venue").agg(
         F.min(F.struct("trade_time", "trade_id", "price")).alias("_first"),
