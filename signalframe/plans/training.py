@@ -86,21 +86,24 @@ def scalar_feature_columns(df: DataFrame, exclude: list[str]) -> list[str]:
 def normalise(df: DataFrame, columns: list[str], split_col: str = "split", fit_split: str = "train") -> DataFrame:
     """Z-score ``columns`` with the mean and population std of the ``fit_split`` rows.
 
-    The statistics are one aggregate row, joined to every row by broadcast; a
-    column with zero or undefined spread is only centred.
+    The statistics are one aggregate row (two values per column) brought to the
+    driver and applied as literals; a column with zero or undefined spread is
+    only centred, and one with no train values is left NULL.
     """
     fit = df.where(F.col(split_col) == fit_split)
     stats = fit.agg(
         *[F.avg(c).alias(f"{c}__mean") for c in columns], *[F.stddev_pop(c).alias(f"{c}__std") for c in columns]
-    )
-    joined = df.crossJoin(F.broadcast(stats))
+    ).first()
     scaled = []
     for c in columns:
-        mean, std = F.col(f"{c}__mean"), F.col(f"{c}__std")
-        centred = F.col(c).cast("double") - mean
-        scaled.append(F.when(std > 0, centred / std).otherwise(centred).alias(c))
+        mean, std = stats[f"{c}__mean"], stats[f"{c}__std"]
+        if mean is None:
+            scaled.append(F.lit(None).cast("double").alias(c))
+            continue
+        centred = F.col(c).cast("double") - F.lit(float(mean))
+        scaled.append((centred / F.lit(float(std)) if std else centred).alias(c))
     keep = [c for c in df.columns if c not in columns]
-    return joined.select(*keep, *scaled)
+    return df.select(*keep, *scaled)
 
 
 def feature_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,14 @@ def test_positions_with_null_keys_and_ties_broken_by_order(spark):
     df = spark.createDataFrame(rows, "k string, t long, v double")
     got = signal_windows(df, ["k"], ["t", "v"], "v", 2, 1, bucket=day_bucket(F.lit("2024-01-01"))).collect()
     assert sorted((r.k or "", r.signal) for r in got) == [("", [2.0, 1.0]), ("x", [3.0, 4.0])]
+
+
+def test_split_join_fallback_matches_broadcast(spark, monkeypatch):
+    from signalframe.plans import sequences
+
+    folder = data_dir("sf0.01")
+    fast = sorted(tuple(r) for r in sequences.split_sequence_counts(spark, folder).collect())
+    monkeypatch.setattr(sequences, "SPLIT_BROADCAST_ROWS", 0)
+    slow_df = sequences.split_sequence_counts(spark, folder)
+    assert "BroadcastNestedLoopJoin" not in plan_text(slow_df)
+    assert sorted(tuple(r) for r in slow_df.collect()) == fast
