@@ -99,11 +99,15 @@ def magnitudes(x: Column) -> Column:
     )
 
 
-def spectrum(x: Column) -> Column:
-    """``array<struct<bin, frequency, magnitude>>`` over all bins."""
+def spectrum(x: Column, half: Column | None = None) -> Column:
+    """``array<struct<bin, frequency, magnitude>>`` over all bins.
+
+    ``half`` may carry precomputed magnitudes of bins ``0 .. n // 2`` (for
+    example from the Arrow FFT path); by default they are computed natively.
+    """
     n = F.size(x)
     return bind(
-        half_magnitudes(x),
+        half if half is not None else half_magnitudes(x),
         lambda h: F.transform(
             F.sequence(F.lit(0), n - 1),
             lambda k: F.struct(
@@ -115,10 +119,11 @@ def spectrum(x: Column) -> Column:
     )
 
 
-def dominant_bins(x: Column, top_n: int) -> Column:
+def dominant_bins(x: Column, top_n: int, half: Column | None = None) -> Column:
     """The ``top_n`` strongest non-zero bins in ascending ``(magnitude, bin)`` order.
 
-    Returns ``struct(frequencies, magnitudes, periods)``; the strongest bin is last.
+    Returns ``struct(frequencies, magnitudes, periods)``; the strongest bin is
+    last. ``half`` may carry precomputed half-spectrum magnitudes.
     """
     n = F.size(x)
 
@@ -140,7 +145,7 @@ def dominant_bins(x: Column, top_n: int) -> Column:
             F.transform(freqs, lambda f: (F.lit(1.0) / F.abs(f)).cast("long")).alias("periods"),
         )
 
-    return bind(bind(half_magnitudes(x), pick), describe)
+    return bind(bind(half if half is not None else half_magnitudes(x), pick), describe)
 
 
 def taper(name: str | list[float], length: Column) -> Column:

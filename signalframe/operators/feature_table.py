@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import autocorrelation as ac
+from signalframe.functions import fft_arrow
 from signalframe.functions import spectral as sp
 from signalframe.functions import wavelets as wv
 from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, bind, usable
@@ -65,7 +66,9 @@ def window_features(
             bind(x, lambda xs: ac.pacf_array(xs, nlags)).alias("_pacf"),
         ]
     if "fft" in families:
-        staged.append(bind(x, lambda xs: F.when(usable(xs, 2), sp.dominant_bins(xs, top_n_frequencies))).alias("_fft"))
+        half = fft_arrow.half_magnitudes(x)
+        w = w.withColumn("_half", half)
+        staged.append(F.when(usable(x, 2), sp.dominant_bins(x, top_n_frequencies, F.col("_half"))).alias("_fft"))
     if "stft" in families:
         staged.append(
             bind(

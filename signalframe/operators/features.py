@@ -59,34 +59,61 @@ def acf_pacf_features(df: DataFrame, nlags: int = 10, signal: str = "signal", id
     return staged.select(*ids, *cols)
 
 
-def fft_spectrum(df: DataFrame, signal: str = "signal", id_cols: Sequence[str] | None = None) -> DataFrame:
+def _with_half(df: DataFrame, ids: list[str], signal: str, method: str) -> DataFrame:
+    """Stage the Arrow half spectrum as its own column (Python UDFs cannot run inside lambdas)."""
+    if method == "native":
+        return df.select(*ids, signal)
+    if method == "arrow":
+        from signalframe.functions import fft_arrow
+
+        return df.select(*ids, signal, fft_arrow.half_magnitudes(F.col(signal)).alias("_half"))
+    raise ValueError("method must be 'native' or 'arrow'")
+
+
+def fft_spectrum(
+    df: DataFrame, signal: str = "signal", id_cols: Sequence[str] | None = None, method: str = "arrow"
+) -> DataFrame:
     """Two-sided magnitude spectrum, one row per ``(window, bin)`` with ``frequency`` and ``magnitude``.
 
-    Windows whose signal is NULL, empty or not finite give no rows.
+    Windows whose signal is NULL, empty or not finite give no rows. ``method``
+    is ``arrow`` (NumPy FFT in Arrow batches; measured faster from 64 samples
+    up, and ``n log n`` for long windows) or ``native`` (JVM expressions,
+    direct DFT, no Python workers).
     """
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
-    return (
-        df.where(usable(x, 1))
-        .select(*ids, F.inline(bind(x, sp.spectrum)))
-        .select(*ids, "bin", "frequency", "magnitude")
-    )
+    staged = _with_half(df.where(usable(x, 1)), ids, signal, method)
+    if method == "arrow":
+        cells = sp.spectrum(x, F.col("_half"))
+    else:
+        cells = bind(x, lambda xs: sp.spectrum(xs))
+    return staged.select(*ids, F.inline(cells)).select(*ids, "bin", "frequency", "magnitude")
 
 
 def dominant_frequencies(
-    df: DataFrame, top_n_frequencies: int, signal: str = "signal", id_cols: Sequence[str] | None = None
+    df: DataFrame,
+    top_n_frequencies: int,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+    method: str = "arrow",
 ) -> DataFrame:
     """The ``top_n_frequencies`` strongest non-zero bins: ``frequencies``, ``magnitudes``, ``periods``.
 
     Bins are ordered by ascending ``(magnitude, bin)``, so the strongest is last
     and each tone shows at ``+f`` then ``-f``. NULL arrays when the signal is
-    unusable or shorter than 2.
+    unusable or shorter than 2. ``method`` as for :func:`fft_spectrum`; either
+    way the half spectrum is mirrored by the same expression, so twins tie exactly.
     """
     if top_n_frequencies < 1:
         raise ValueError("top_n_frequencies must be at least 1")
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
-    staged = df.select(*ids, bind(x, lambda xs: F.when(usable(xs, 2), sp.dominant_bins(xs, top_n_frequencies))).alias("_top"))
+    staged = _with_half(df, ids, signal, method)
+    if method == "arrow":
+        top = F.when(usable(x, 2), sp.dominant_bins(x, top_n_frequencies, F.col("_half")))
+    else:
+        top = bind(x, lambda xs: F.when(usable(xs, 2), sp.dominant_bins(xs, top_n_frequencies)))
+    staged = staged.select(*ids, top.alias("_top"))
     return staged.select(
         *ids,
         F.col("_top.frequencies").alias("frequencies"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_pop_std, bind, is_constant, usable
 from signalframe.operators.joins import join_null_safe
+from signalframe.operators.windows import work_partitions
 from signalframe.session import materialize
 
 MIN_LINE = 2
@@ -182,8 +183,16 @@ def _partial_lines(pairs: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def _recurrent_pairs(prep: DataFrame, ids: list[str]) -> DataFrame:
+    """Pairs hash-partitioned by window identity into an explicit number of tasks.
+
+    Every later window function and aggregate is keyed by a superset of the
+    window identity, so this is the last shuffle of the line computation; the
+    count is explicit because AQE would coalesce it by bytes although the run
+    detection is CPU-bound.
+    """
     pairs = _pairs(prep, ids)
-    return pairs.repartition(*ids) if ids else pairs
+    n = work_partitions(prep.sparkSession)
+    return pairs.repartition(n, *ids) if ids else pairs.repartition(n)
 
 
 def _lines(prep: DataFrame, ids: list[str]) -> DataFrame:

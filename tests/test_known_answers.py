@@ -98,15 +98,16 @@ def test_acf_nulls_for_bad_windows(spark):
         assert r.ACF_lag_1 is None
 
 
-def test_fft_two_tones(spark):
+@pytest.mark.parametrize("method", ["native", "arrow"])
+def test_fft_two_tones(spark, method):
     t = np.arange(64)
     sig = 3 * np.sin(2 * np.pi * 4 * t / 64) + np.sin(2 * np.pi * 10 * t / 64)
     df = one(spark, sig)
-    spec = {r.bin: r.magnitude for r in fe.fft_spectrum(df).collect()}
+    spec = {r.bin: r.magnitude for r in fe.fft_spectrum(df, method=method).collect()}
     assert close(spec[4], 96.0, 1e-9, 1e-9) and close(spec[60], 96.0, 1e-9, 1e-9)
     assert close(spec[10], 32.0, 1e-9, 1e-9) and close(spec[54], 32.0, 1e-9, 1e-9)
     assert close(sum(m * m for m in spec.values()), 64 * float(np.sum(sig * sig)), 1e-9, 1e-6)
-    top = fe.dominant_frequencies(df, 4).first()
+    top = fe.dominant_frequencies(df, 4, method=method).first()
     assert top.frequencies == [0.15625, -0.15625, 0.0625, -0.0625]
     assert top.periods == [6, 6, 16, 16]
 

@@ -29,9 +29,15 @@ def test_no_window_partitioned_by_series_alone(spark):
 
 
 def test_native_features_have_no_python_node(spark):
-    for job in (signals.acf_pacf_features, signals.dominant_frequencies, signals.stft_features, signals.rqa_features):
+    from signalframe.operators import features as fe
+
+    for job in (signals.acf_pacf_features, signals.stft_features, signals.rqa_features):
         text = plan_text(job(spark, data_dir("sf0.001")))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+    raw = read_table(spark, data_dir("sf0.001"), "raw_windows").select("window_id", "signal")
+    native = plan_text(fe.dominant_frequencies(raw, 4, method="native"))
+    assert "ArrowEvalPython" not in native
+    assert "ArrowEvalPython" in plan_text(fe.dominant_frequencies(raw, 4, method="arrow"))
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark):
