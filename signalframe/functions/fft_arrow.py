@@ -32,9 +32,7 @@ def _half_magnitudes(signals: pd.Series) -> pd.Series:
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-half_magnitudes_udf = F.pandas_udf(_half_magnitudes, "array<double>")
-
 
 def half_magnitudes(x: Column) -> Column:
     """Magnitudes of bins ``0 .. n // 2`` computed by NumPy in Arrow batches."""
-    return half_magnitudes_udf(x)
+    return F.pandas_udf(_half_magnitudes, "array<double>")(x)
