@@ -24,8 +24,13 @@ DEFAULT_BLOCK_ROWS = 8192
 
 
 def work_partitions(spark) -> int:
-    """Partition count for CPU-bound stages: the session's shuffle partition setting."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partition count for CPU-bound stages.
+
+    The session's shuffle partition setting, capped at four tasks per core so
+    that a default of 200 does not scatter small inputs over idle tasks.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:

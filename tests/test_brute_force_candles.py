@@ -156,3 +156,57 @@ def test_direction_classifier_scores_test_split(spark):
     assert rows and all(0.0 <= r.probability_up <= 1.0 and r.prediction in (0, 1) for r in rows)
     assert len({r.reg_param for r in rows}) == 1
     assert all(not math.isnan(r.val_auc) for r in rows[:1])
+
+
+def test_book_mid_acf(spark, tmp_path):
+    # Made-up order books for the test: two markets on one venue, with
+    # invalid levels, empty sides and crossed books mixed in.
+    from datetime import datetime, timedelta
+
+    from signalframe.plans import windows
+    from signalframe.sources.schemas import SCHEMAS
+
+    rng = np.random.default_rng(11)
+    rows, sid = [], 0
+    for symbol in ("AAA-USDT", "BBB-USDT"):
+        mid = 100.0
+        for i in range(170):
+            mid *= math.exp(rng.normal(scale=0.001))
+            bids = [{"price": mid - 0.01 * (k + 1), "qty": float(rng.uniform(0.1, 2))} for k in range(6)]
+            asks = [{"price": mid + 0.01 * (k + 1), "qty": float(rng.uniform(0.1, 2))} for k in range(6)]
+            if i % 17 == 0:
+                bids[0]["qty"] = None
+            if i % 23 == 0:
+                asks = []
+            if i % 29 == 0:
+                bids[1]["price"] = mid + 1.0
+            sid += 1
+            rows.append((sid, symbol, "v1", datetime(2024, 3, 1) + timedelta(seconds=i // 2), i, bids, asks))
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, SCHEMAS["book_snapshots"]).write.parquet(f"{folder}/book_snapshots.parquet")
+
+    def kept(levels):
+        return [lv["price"] for lv in levels
+                if lv["price"] is not None and lv["qty"] is not None and lv["price"] > 0 and lv["qty"] > 0]
+
+    series = {}
+    for r in rows:
+        b, a_ = kept(r[5]), kept(r[6])
+        if b and a_ and max(b) < min(a_):
+            series.setdefault((r[1], r[2]), []).append((r[3], r[4], (max(b) + min(a_)) / 2))
+    want = {}
+    for key, pts in series.items():
+        pts.sort(key=lambda p: (p[0], p[1]))
+        x_all = np.array([p[2] for p in pts])
+        w = 0
+        while 16 * w + 64 <= len(pts):
+            x = x_all[16 * w: 16 * w + 64]
+            d = x - x.mean()
+            s0 = float(np.sum(d * d))
+            want[(*key, w)] = (pts[16 * w + 63][0], [float(np.sum(d[: 64 - k] * d[k:])) / s0 for k in range(1, 11)])
+            w += 1
+    got = {(r.symbol, r.venue, r.window_id): r for r in windows.book_mid_acf(spark, folder).collect()}
+    assert set(got) == set(want) and want
+    for k, (end, acf) in want.items():
+        assert got[k].window_end == end
+        assert close([got[k][f"ACF_lag_{i}"] for i in range(1, 11)], acf, 1e-9, 1e-12)
