@@ -63,12 +63,15 @@ def window_rows(
     count_col: str = "series_rows",
     drop_last: int = 0,
     block_rows: int | None = None,
+    first_window_col: str | None = None,
 ) -> DataFrame:
     """Complete windows over a table that already has positions.
 
     Returns ``keys…, window_id, start_pos, end_pos, rows`` where ``rows`` is the
     window's ``struct(pos, fields…)`` array in position order. ``drop_last``
     excludes windows ending in the last ``drop_last`` rows of a series.
+    ``first_window_col`` names a per-series column with the first window to
+    emit; the table then only needs the rows from that window's start on.
     """
     _check(size, stride)
     keys = list(keys)
@@ -86,15 +89,19 @@ def window_rows(
     ).otherwise(F.array(own))
     # An explicit partition count: AQE would coalesce this shuffle by bytes,
     # but the windows formed from it carry CPU-heavy feature work.
+    first = F.col(first_window_col) if first_window_col else F.lit(0).cast("long")
     grouped = (
-        positioned.select(*keys, F.col(count_col).alias("_n"), entry.alias("_e"), F.explode(blocks).alias("_block"))
+        positioned.select(
+            *keys, F.col(count_col).alias("_n"), first.alias("_first"), entry.alias("_e"),
+            F.explode(blocks).alias("_block"),
+        )
         .repartition(work_partitions(positioned.sparkSession), *keys, "_block")
         .groupBy(*keys, "_block")
-        .agg(F.array_sort(F.collect_list("_e")).alias("_rows"), F.max("_n").alias("_n"))
+        .agg(F.array_sort(F.collect_list("_e")).alias("_rows"), F.max("_n").alias("_n"), F.max("_first").alias("_first"))
     )
     first_end = F.col("_block") * block
     last_end = F.least((F.col("_block") + 1) * block - 1, F.col("_n") - 1 - drop_last)
-    w_lo = F.greatest(F.lit(0), F.ceil((first_end - overlap) / F.lit(stride))).cast("long")
+    w_lo = F.greatest(F.col("_first"), F.ceil((first_end - overlap) / F.lit(stride))).cast("long")
     w_hi = F.floor((last_end - overlap) / F.lit(stride)).cast("long")
     p0 = F.col("_rows")[0]["pos"]
     windows = F.when(

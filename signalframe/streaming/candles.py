@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.operators.features import acf_features
-from signalframe.plans.windows import NLAGS, close_windows
+from signalframe.operators.positions import day_bucket, with_positions
+from signalframe.operators.windows import window_rows
+from signalframe.plans.windows import NLAGS, SIZE as WINDOW_SIZE, STRIDE as WINDOW_STRIDE
 from signalframe.sources.candles import CANDLE_COLUMNS, invalid_reason
 from signalframe.sources.schemas import SCHEMAS
 from signalframe.sources.storage import write_features
@@ -83,38 +85,71 @@ WINDOW_COLUMNS = ["series_id", "window_id", "window_end", *ACF_COLUMNS]
 
 
 def refresh_window_acf(
-    spark: SparkSession, table_path: str, windows_path: str, series: DataFrame, with_changes: bool = False
+    spark: SparkSession, table_path: str, windows_path: str, changed: DataFrame, with_changes: bool = False
 ) -> DataFrame | None:
-    """Recompute the ACF windows of the given series and replace their partitions.
-
-    A late or revised bar can shift the positions of every later bar of its
-    series, so all windows of a touched series are rebuilt; windows that no
-    longer exist disappear with the replaced partition. With ``with_changes``
-    the rebuilt windows are compared with the stored ones and returned with a
+    """Rebuild the ACF windows that the changed bars can affect and merge them into the window table.
+
+    ``changed`` holds ``series_id, open_time`` of bars whose latest record was
+    written (new, revised or now invalid). Positions of a series only shift
+    from its earliest changed bar on, so windows ending before that position
+    keep their values: positions are recomputed for the touched series (a
+    cheap two-column numbering with distributed prefix sums), but windows and
+    features are formed only from the first window that can change. The
+    touched series' partitions are replaced by their kept windows plus the
+    rebuilt ones. With ``with_changes`` the rebuilt windows are compared with
+    the stored ones and every window of a touched series is returned with a
     ``change`` of ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
     """
-    series = materialize(series.select("series_id").distinct())
-    clean = read_clean_table(spark, table_path).join(series, ["series_id"], "left_semi")
-    feats = materialize(
-        acf_features(close_windows(clean), NLAGS, id_cols=["series_id", "window_id", "window_end"])
+    starts = materialize(changed.groupBy("series_id").agg(F.min("open_time").alias("_t_min")))
+    clean = read_clean_table(spark, table_path).join(starts, ["series_id"], "left_semi")
+    positioned = with_positions(clean, ["series_id"], ["open_time"], day_bucket("open_time"))
+    first_changed = positioned.join(starts, ["series_id"]).groupBy("series_id").agg(
+        F.sum(F.when(F.col("open_time") < F.col("_t_min"), 1).otherwise(0)).alias("_p_min")
+    )
+    first_window = first_changed.select(
+        "series_id",
+        F.greatest(F.lit(0), F.ceil((F.col("_p_min") - (WINDOW_SIZE - 1)) / F.lit(WINDOW_STRIDE))).cast("long").alias(
+            "_w_first"
+        ),
+    )
+    first_window = materialize(starts.select("series_id").join(first_window, ["series_id"], "left").fillna(0))
+    tail = positioned.join(first_window, ["series_id"]).where(
+        F.col("pos") >= F.col("_w_first") * WINDOW_STRIDE
     )
+    w = window_rows(
+        tail, ["series_id"], WINDOW_SIZE, WINDOW_STRIDE, {"v": "close", "t": "open_time"},
+        first_window_col="_w_first",
+    ).select(
+        "series_id", "window_id",
+        F.col("rows")[WINDOW_SIZE - 1]["t"].alias("window_end"),
+        F.transform("rows", lambda r: r["v"]).alias("signal"),
+    )
+    rebuilt = materialize(acf_features(w, NLAGS, id_cols=["series_id", "window_id", "window_end"]))
+
+    existing = read_if_exists(spark, windows_path)
+    if existing is not None:
+        old = existing.where(F.col("window_id").isNotNull()).join(first_window, ["series_id"]).select(
+            *WINDOW_COLUMNS, "_w_first"
+        )
+        kept = old.where(F.col("window_id") < F.col("_w_first")).select(*WINDOW_COLUMNS)
+        old_tail = old.where(F.col("window_id") >= F.col("_w_first")).select(*WINDOW_COLUMNS)
+    else:
+        kept = old_tail = spark.createDataFrame([], rebuilt.schema)
     changes = None
     if with_changes:
-        existing = read_if_exists(spark, windows_path)
-        old = (
-            existing.where(F.col("window_id").isNotNull()).join(series, ["series_id"], "left_semi")
-            .select(*WINDOW_COLUMNS)
-            if existing is not None
-            else spark.createDataFrame([], feats.schema)
+        changes = materialize(
+            classify_changes(old_tail, rebuilt).unionByName(
+                kept.select("series_id", "window_id", "window_end", F.lit("unchanged").alias("change"), *ACF_COLUMNS)
+            )
         )
-        changes = materialize(classify_changes(old, feats))
     # One tombstone row per touched series, so a series left without windows
     # still has its partition replaced; readers skip rows without a window id.
-    tombstones = series.select(
+    tombstones = starts.select(
         "series_id",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in feats.schema.fields if f.name != "series_id"],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields if f.name != "series_id"],
     )
-    write_features(feats.unionByName(tombstones), windows_path, split_col=WINDOW_PARTITION)
+    merged = materialize(kept.unionByName(rebuilt).unionByName(tombstones))
+    write_features(merged, windows_path, split_col=WINDOW_PARTITION)
     return changes
 
 
@@ -143,7 +178,7 @@ def start_window_acf(stream: DataFrame, table_path: str, windows_path: str, chec
     """Keep 64-close window ACF features current as candles stream in."""
     def on_batch(batch: DataFrame, _epoch: int) -> None:
         updates = merge_candle_batch(batch, table_path)
-        refresh_window_acf(batch.sparkSession, table_path, windows_path, updates.select("series_id").distinct())
+        refresh_window_acf(batch.sparkSession, table_path, windows_path, updates.select("series_id", "open_time"))
 
     return (
         stream.writeStream.foreachBatch(on_batch)

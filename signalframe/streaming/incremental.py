@@ -43,7 +43,9 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_no: int, candles: Dat
         return False
     p = _paths(state_dir)
     updates = merge_candle_batch(candles, p["candles"])
-    changes = refresh_window_acf(spark, p["candles"], p["windows"], updates.select("series_id"), with_changes=True)
+    changes = refresh_window_acf(
+        spark, p["candles"], p["windows"], updates.select("series_id", "open_time"), with_changes=True
+    )
     write_table(changes.withColumn("batch", F.lit(batch_no)), p["changes"], ["batch"], mode="append")
     marker = spark.range(1).select(F.lit(batch_no).alias("batch"), F.current_timestamp().alias("applied_at"))
     write_table(marker, p["applied"], ["batch"], mode="append")
