@@ -24,6 +24,17 @@ def day_bucket(c: Column | str) -> Column:
     return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
 
 
+def hour_bucket(c: Column | str) -> Column:
+    """Hours since the epoch of a timestamp; monotone in wall-clock time.
+
+    For high-rate series (events, book snapshots) an hour bounds the rows one
+    task numbers far tighter than a day, while the per-series table of bucket
+    counts that is prefix-summed stays small (under 90,000 rows per decade).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+
+
 def with_positions(
     df: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.features import acf_features
-from signalframe.operators.positions import day_bucket, with_positions
+from signalframe.operators.positions import day_bucket, hour_bucket, with_positions
 from signalframe.operators.windows import signal_windows, window_rows
 from signalframe.session import fresh_dir
 from signalframe.sources.books import valid_mids
@@ -74,7 +74,7 @@ def event_windows(spark: SparkSession, tables_dir: str, size: int = SIZE, stride
         .where(F.col("ts").isNotNull() & F.col("value").isNotNull())
     )
     return signal_windows(
-        events, ["event_type"], ["ts", "event_id", "value"], "value", size, stride, bucket=day_bucket("ts")
+        events, ["event_type"], ["ts", "event_id", "value"], "value", size, stride, bucket=hour_bucket("ts")
     )
 
 
@@ -88,7 +88,7 @@ def book_mid_acf(spark: SparkSession, tables_dir: str) -> DataFrame:
     mids = valid_mids(read_table(spark, tables_dir, "book_snapshots"))
     w = signal_windows(
         mids, ["symbol", "venue"], ["snapshot_time", "update_seq"], "mid", SIZE, STRIDE,
-        bucket=day_bucket("snapshot_time"),
+        bucket=hour_bucket("snapshot_time"),
     )
     return acf_features(w, NLAGS, id_cols=["symbol", "venue", "window_id", "window_end"])
 

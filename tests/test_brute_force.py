@@ -1,6 +1,6 @@
 """Raw-window jobs against direct NumPy evaluations of their definitions.
 
-The reference code here is deliberately naive (explicit sums and loops) and
+The check code here is deliberately naive (explicit sums and loops) and
 runs on every window of the test tables, including windows of odd lengths,
 constants, and NULL, NaN or infinite samples.
 """
