@@ -21,14 +21,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     writer.parquet(path)
 
 
-def write_features(df: DataFrame, path: str, split_col: str = "split") -> None:
-    """Store a feature table by its split label, replacing only the splits present in ``df``."""
+def write_features(df: DataFrame, path: str, split_col: str | Sequence[str] = "split") -> None:
+    """Store a feature table by its split label, replacing only the splits present in ``df``.
+
+    ``split_col`` may also list several partition columns; only the partition
+    value combinations present in ``df`` are then replaced.
+    """
+    cols = [split_col] if isinstance(split_col, str) else list(split_col)
     spark = df.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(split_col).parquet(path)
+        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
     finally:
         spark.conf.set(key, previous)
 

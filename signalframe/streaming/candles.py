@@ -10,7 +10,7 @@ late or revised bars rewrites only the days it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,7 +77,16 @@ def start_candle_dedupe(stream: DataFrame, table_path: str, checkpoint_path: str
     )
 
 
-WINDOW_PARTITION = "series_id"
+# The window table is partitioned by series and by block of window ids, so a
+# late or revised bar rewrites only the blocks from its first affected window
+# on, not the whole history of a long series.
+WINDOW_BLOCK_COL = "window_block"
+WINDOW_BLOCK = 4096
+WINDOW_PARTITION = ["series_id", WINDOW_BLOCK_COL]
+
+
+def window_block(window_id: Column) -> Column:
+    return F.floor(window_id / F.lit(WINDOW_BLOCK)).cast("long")
 
 
 ACF_COLUMNS = [f"ACF_lag_{k}" for k in range(1, NLAGS + 1)]
@@ -94,11 +103,12 @@ def refresh_window_acf(
     from its earliest changed bar on, so windows ending before that position
     keep their values: positions are recomputed for the touched series (a
     cheap two-column numbering with distributed prefix sums), but windows and
-    features are formed only from the first window that can change. The
-    touched series' partitions are replaced by their kept windows plus the
-    rebuilt ones. With ``with_changes`` the rebuilt windows are compared with
-    the stored ones and every window of a touched series is returned with a
-    ``change`` of ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
+    features are formed only from the first window that can change. Only the
+    window blocks from that window's block on are rewritten: each keeps its
+    windows before the first changed one and takes the rebuilt ones. With
+    ``with_changes`` the rebuilt windows are compared with the stored ones and
+    every window of a rewritten block is returned with a ``change`` of
+    ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
     """
     starts = materialize(changed.groupBy("series_id").agg(F.min("open_time").alias("_t_min")))
     clean = read_clean_table(spark, table_path).join(starts, ["series_id"], "left_semi")
@@ -128,13 +138,17 @@ def refresh_window_acf(
 
     existing = read_if_exists(spark, windows_path)
     if existing is not None:
-        old = existing.where(F.col("window_id").isNotNull()).join(first_window, ["series_id"]).select(
-            *WINDOW_COLUMNS, "_w_first"
+        # Blocks before the first changed window's block are neither read nor rewritten.
+        old_blocks = existing.join(first_window, ["series_id"]).where(
+            F.col(WINDOW_BLOCK_COL) >= window_block(F.col("_w_first"))
         )
+        old = old_blocks.where(F.col("window_id").isNotNull()).select(*WINDOW_COLUMNS, "_w_first")
         kept = old.where(F.col("window_id") < F.col("_w_first")).select(*WINDOW_COLUMNS)
         old_tail = old.where(F.col("window_id") >= F.col("_w_first")).select(*WINDOW_COLUMNS)
+        touched_blocks = old_blocks.select("series_id", WINDOW_BLOCK_COL)
     else:
         kept = old_tail = spark.createDataFrame([], rebuilt.schema)
+        touched_blocks = None
     changes = None
     if with_changes:
         changes = materialize(
@@ -142,13 +156,19 @@ def refresh_window_acf(
                 kept.select("series_id", "window_id", "window_end", F.lit("unchanged").alias("change"), *ACF_COLUMNS)
             )
         )
-    # One tombstone row per touched series, so a series left without windows
-    # still has its partition replaced; readers skip rows without a window id.
-    tombstones = starts.select(
+    # One tombstone row per rewritten block (every stored block from the first
+    # changed one on, and that block itself), so a block left without windows
+    # is still replaced; readers skip rows without a window id.
+    blocks = first_window.select("series_id", window_block(F.col("_w_first")).alias(WINDOW_BLOCK_COL))
+    if touched_blocks is not None:
+        blocks = blocks.unionByName(touched_blocks)
+    tombstones = blocks.distinct().select(
         "series_id",
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rebuilt.schema.fields if f.name != "series_id"],
+        WINDOW_BLOCK_COL,
     )
-    merged = materialize(kept.unionByName(rebuilt).unionByName(tombstones))
+    windows = kept.unionByName(rebuilt).withColumn(WINDOW_BLOCK_COL, window_block(F.col("window_id")))
+    merged = materialize(windows.unionByName(tombstones))
     write_features(merged, windows_path, split_col=WINDOW_PARTITION)
     return changes
 

@@ -55,12 +55,12 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_no: int, candles: Dat
 def batch_changes(spark: SparkSession, state_dir: str, batch_no: int) -> DataFrame:
     """Every window in either state around ``batch_no``, with its change label.
 
-    Windows of series the batch did not touch are ``unchanged``.
+    Windows the batch did not rewrite are ``unchanged``.
     """
     p = _paths(state_dir)
     changes = spark.read.parquet(p["changes"]).where(F.col("batch") == batch_no).drop("batch")
     current = read_window_acf(spark, p["windows"])
-    untouched = current.join(changes.select("series_id").distinct(), ["series_id"], "left_anti")
+    untouched = current.join(changes.select("series_id", "window_id"), ["series_id", "window_id"], "left_anti")
     unchanged = untouched.select(
         "series_id", "window_id", "window_end", F.lit("unchanged").alias("change"), *ACF_COLUMNS
     )

@@ -9,6 +9,7 @@ from signalframe.operators.features import acf_features
 from signalframe.plans.windows import close_windows, incremental_window_features
 from signalframe.sources.candles import clean_candles
 from signalframe.sources.tables import read_table
+from signalframe.streaming import candles as streaming_candles
 from tests.conftest import close, data_dir
 
 CUTOFF = "2024-06-01 00:00:00"
@@ -21,8 +22,11 @@ def batch_state(candles):
     return {(r.series_id, r.window_id): (r.window_end, [r[c] for c in ACF]) for r in feats.collect()}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_changes_match_two_batch_states(spark, scale, tmp_path):
+@pytest.mark.parametrize("scale,block", [("sf0.01", None), ("odd", None), ("sf0.01", 3)])
+def test_changes_match_two_batch_states(spark, scale, block, tmp_path, monkeypatch):
+    if block is not None:
+        # Tiny window blocks, so that revisions rewrite some blocks of a series and keep others.
+        monkeypatch.setattr(streaming_candles, "WINDOW_BLOCK", block)
     folder = data_dir(scale)
     candles = read_table(spark, folder, "candles")
     limit = F.lit(CUTOFF).cast("timestamp_ntz")
