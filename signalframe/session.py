@@ -38,17 +38,17 @@ def shared_dir(spark: SparkSession) -> str:
     on a cluster an absent setting is an error, because a machine-local
     folder would not be visible to other executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="signalframe-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        # ``spark.checkpoint.dir`` cannot be changed on a running session; the
+        # context's checkpoint folder can, and later calls find it there.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="signalframe-"))
+        path = sc.getCheckpointDir()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

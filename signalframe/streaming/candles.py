@@ -212,4 +212,6 @@ def read_window_acf(spark: SparkSession, windows_path: str) -> DataFrame:
     cols = ["series_id", "window_id", "window_end", *[f"ACF_lag_{k}" for k in range(1, NLAGS + 1)]]
     if df is None:
         raise ValueError(f"no window table at {windows_path}")
+    # The series id is a partition column; its type is inferred from folder names.
+    df = df.withColumn("series_id", F.col("series_id").cast("long"))
     return df.where(F.col("window_id").isNotNull()).select(*cols)

@@ -28,7 +28,7 @@ def spark() -> SparkSession:
         },
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="signalframe-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="signalframe-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
