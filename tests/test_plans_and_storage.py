@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from signalframe.operators.positions import day_bucket
+from signalframe.operators.positions import day_bucket, hour_bucket, with_positions
 from signalframe.operators.windows import signal_windows
 from signalframe.plans import signals, windows
 from signalframe.sources.storage import read_features, write_features
@@ -90,3 +90,27 @@ def test_split_join_fallback_matches_broadcast(spark, monkeypatch):
     slow_df = sequences.split_sequence_counts(spark, folder)
     assert "BroadcastNestedLoopJoin" not in plan_text(slow_df)
     assert sorted(tuple(r) for r in slow_df.collect()) == fast
+
+
+def test_hot_series_numbered_exactly_across_hour_buckets(spark):
+    # Made-up series: key "hot" holds half of all rows over many hours, with
+    # repeated timestamps broken by the second order column, and a NULL key.
+    rows = []
+    for i in range(3000):
+        rows.append(("hot", i // 7, i))
+    for k in ("a", "b", None):
+        for i in range(1000):
+            rows.append((k, (i * 13) % 1000, i))
+    df = spark.createDataFrame(rows, "k string, sec long, id long").withColumn(
+        "ts", F.timestamp_seconds(F.col("sec") * 97)
+    )
+    got = with_positions(df, ["k"], ["ts", "id"], hour_bucket("ts")).select("k", "ts", "id", "pos", "series_rows")
+    expected = {}
+    for k in {r[0] for r in rows}:
+        ordered = sorted((sec, i) for key, sec, i in rows if key == k)
+        for pos, (sec, i) in enumerate(ordered):
+            expected[(k, i)] = (pos, len(ordered))
+    seen = {(r.k, r.id): (r.pos, r.series_rows) for r in got.collect()}
+    assert seen == expected
+    hours = df.select(hour_bucket("ts").alias("h")).where(F.col("h").isNotNull()).distinct().count()
+    assert hours > 20
