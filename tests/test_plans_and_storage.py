@@ -114,3 +114,12 @@ def test_hot_series_numbered_exactly_across_hour_buckets(spark):
     assert seen == expected
     hours = df.select(hour_bucket("ts").alias("h")).where(F.col("h").isNotNull()).distinct().count()
     assert hours > 20
+
+
+def test_recurrence_summary_adds_no_shuffle(spark):
+    from signalframe.operators import recurrence as rq
+
+    w = read_table(spark, data_dir("sf0.01"), "raw_windows").select("window_id", "signal")
+    fast = rq.rqa_features(w, id_cols=["window_id"], columns=rq.SUMMARY_COLUMNS)
+    assert "Exchange" not in plan_text(fast)
+    assert "Exchange" in plan_text(rq.rqa_features(w, id_cols=["window_id"]))
