@@ -42,18 +42,37 @@ def with_positions(
     bucket: Column | None = None,
     pos_col: str = "pos",
     count_col: str = "series_rows",
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``pos`` (0-based rank by ``order`` within ``keys``) and the series row count.
 
     ``bucket`` must be non-decreasing in ``order`` within a series. The order
     must be total within a series, otherwise positions of tied rows are arbitrary.
+    Rows are shuffled once, by series and bucket, and numbered there; the
+    per-bucket counts come from the numbered rows, so the input is read once.
+
+    With ``distinct_rows`` exact repeated rows count once. Copies share their
+    series and bucket, so they meet in the same numbering task, sorted next to
+    each other, and all but one are dropped there: no separate shuffle of the
+    full rows is needed. All columns must then be of comparable types.
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     if bucket is None:
         bucket = F.lit(0).cast("long")
+    columns = list(df.columns)
     staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*keys, "_bucket")
+    if distinct_rows:
+        ordered = within.orderBy(*order_cols, *[F.col(c) for c in columns if c not in keys])
+        same = F.lag(F.lit(True)).over(ordered).isNotNull()
+        for c in columns:
+            same = same & F.col(c).eqNullSafe(F.lag(c).over(ordered))
+        staged = staged.withColumn("_same", same).where(~F.col("_same")).drop("_same")
+    else:
+        ordered = within.orderBy(*order_cols)
+    local = staged.withColumn("_rn", F.row_number().over(ordered))
+    counts = local.groupBy(*keys, "_bucket").agg(F.max("_rn").alias("_n"))
     series = Window.partitionBy(*keys) if keys else Window.partitionBy()
     before = series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -62,8 +81,5 @@ def with_positions(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(series).alias(count_col),
     )
-    joined = join_null_safe(staged, offsets, [*keys, "_bucket"])
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
-    return joined.withColumn(pos_col, F.col("_offset") + F.row_number().over(within) - 1).drop(
-        "_offset", "_bucket"
-    )
+    joined = join_null_safe(local, offsets, [*keys, "_bucket"])
+    return joined.withColumn(pos_col, F.col("_offset") + F.col("_rn") - 1).drop("_offset", "_bucket", "_rn")

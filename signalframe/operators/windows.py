@@ -133,6 +133,7 @@ def signal_windows(
     bucket: Column | None = None,
     time_col: str | None = None,
     block_rows: int | None = None,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Complete sliding windows by row count; tumbling when ``stride == size``.
 
@@ -141,11 +142,12 @@ def signal_windows(
     first order column) of the first and last row, so features computed from a
     window never look past its last row. ``order`` must be unique within a key;
     ``bucket`` (a non-decreasing function of the order, such as the day) spreads
-    the numbering of one long series over many tasks.
+    the numbering of one long series over many tasks. With ``distinct_rows``
+    exact repeated rows of ``df`` count once (see ``with_positions``).
     """
     _check(size, stride)
     time_col = time_col or order[0]
-    positioned = with_positions(df, keys, order, bucket)
+    positioned = with_positions(df, keys, order, bucket, distinct_rows=distinct_rows)
     w = window_rows(
         positioned, keys, size, stride, {"v": value, "t": time_col}, block_rows=block_rows
     )

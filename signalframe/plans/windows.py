@@ -68,13 +68,11 @@ def event_windows(spark: SparkSession, tables_dir: str, size: int = SIZE, stride
     Exact repeated rows count once; rows without a time or value are left out.
     A NULL event type is a series of its own.
     """
-    events = (
-        read_table(spark, tables_dir, "events")
-        .dropDuplicates()
-        .where(F.col("ts").isNotNull() & F.col("value").isNotNull())
-    )
+    events = read_table(spark, tables_dir, "events").where(F.col("ts").isNotNull() & F.col("value").isNotNull())
+    # Copies are dropped inside the numbering shuffle rather than by a shuffle of their own.
     return signal_windows(
-        events, ["event_type"], ["ts", "event_id", "value"], "value", size, stride, bucket=hour_bucket("ts")
+        events, ["event_type"], ["ts", "event_id", "value"], "value", size, stride, bucket=hour_bucket("ts"),
+        distinct_rows=True,
     )
 
 
