@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalframe.operators.joins import join_null_safe
 
 
 def day_bucket(c: Column | str) -> Column:
@@ -46,8 +45,9 @@ def with_positions(
 ) -> DataFrame:
     """Add ``pos`` (0-based rank by ``order`` within ``keys``) and the series row count.
 
-    ``bucket`` must be non-decreasing in ``order`` within a series. The order
-    must be total within a series, otherwise positions of tied rows are arbitrary.
+    ``bucket`` must be non-decreasing in ``order`` within a series (a NULL
+    bucket sorts first). The order must be total within a series, otherwise
+    positions of tied rows are arbitrary.
     Rows are shuffled once, by series and bucket, and numbered there; the
     per-bucket counts come from the numbered rows, so the input is read once.
 
@@ -61,8 +61,13 @@ def with_positions(
     if bucket is None:
         bucket = F.lit(0).cast("long")
     columns = list(df.columns)
-    staged = df.withColumn("_bucket", bucket)
-    within = Window.partitionBy(*keys, "_bucket")
+    # The series is keyed by a struct of its keys: struct equality treats NULL
+    # fields as equal, so NULL keys form a series without a null-safe join,
+    # and the offsets join uses the very keys the rows were shuffled by.
+    staged = df.withColumn("_series", F.struct(*keys) if keys else F.lit(0)).withColumn(
+        "_bucket", F.coalesce(bucket.cast("long"), F.lit(-(2**63)))
+    )
+    within = Window.partitionBy("_series", "_bucket")
     if distinct_rows:
         ordered = within.orderBy(*order_cols, *[F.col(c) for c in columns if c not in keys])
         same = F.lag(F.lit(True)).over(ordered).isNotNull()
@@ -72,14 +77,16 @@ def with_positions(
     else:
         ordered = within.orderBy(*order_cols)
     local = staged.withColumn("_rn", F.row_number().over(ordered))
-    counts = local.groupBy(*keys, "_bucket").agg(F.max("_rn").alias("_n"))
-    series = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    counts = local.groupBy("_series", "_bucket").agg(F.max("_rn").alias("_n"))
+    series = Window.partitionBy("_series")
     before = series.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *keys,
+        "_series",
         "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(series).alias(count_col),
     )
-    joined = join_null_safe(local, offsets, [*keys, "_bucket"])
-    return joined.withColumn(pos_col, F.col("_offset") + F.col("_rn") - 1).drop("_offset", "_bucket", "_rn")
+    joined = local.join(offsets, ["_series", "_bucket"])
+    return joined.withColumn(pos_col, F.col("_offset") + F.col("_rn") - 1).drop(
+        "_offset", "_bucket", "_rn", "_series"
+    )

@@ -123,3 +123,20 @@ def test_recurrence_summary_adds_no_shuffle(spark):
     fast = rq.rqa_features(w, id_cols=["window_id"], columns=rq.SUMMARY_COLUMNS)
     assert "Exchange" not in plan_text(fast)
     assert "Exchange" in plan_text(rq.rqa_features(w, id_cols=["window_id"]))
+
+
+def test_numbering_reads_and_shuffles_rows_once(spark):
+    # Without broadcasts the offsets join must reuse the rows' own shuffle.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = read_table(spark, data_dir("sf0.01"), "events").where(F.col("ts").isNotNull())
+        df = with_positions(events, ["event_type"], ["ts", "event_id"], hour_bucket("ts"), distinct_rows=True)
+        plan = plan_text(df)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plan.count("FileScan") == 1, plan
+    assert "ReusedExchange" in plan
+    assert "SortMergeJoin" in plan
