@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 
@@ -34,6 +35,22 @@ def hour_bucket(c: Column | str) -> Column:
     return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
 
 
+def default_bucket(df: DataFrame, order: Sequence[str | Column]) -> Column:
+    """The hour of the first order column when it is a timestamp, its day when it is a date, else one bucket.
+
+    With one bucket a series is numbered by a single task; pass a bucket for
+    other order types when series can be long.
+    """
+    first = order[0] if order else None
+    if isinstance(first, str) and first in df.columns:
+        kind = df.schema[first].dataType
+        if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+            return hour_bucket(first)
+        if isinstance(kind, T.DateType):
+            return day_bucket(first)
+    return F.lit(0).cast("long")
+
+
 def with_positions(
     df: DataFrame,
     keys: Sequence[str],
@@ -46,7 +63,7 @@ def with_positions(
     """Add ``pos`` (0-based rank by ``order`` within ``keys``) and the series row count.
 
     ``bucket`` must be non-decreasing in ``order`` within a series (a NULL
-    bucket sorts first). The order must be total within a series, otherwise
+    bucket sorts first); by default it is ``default_bucket``. The order must be total within a series, otherwise
     positions of tied rows are arbitrary.
     Rows are shuffled once, by series and bucket, and numbered there; the
     per-bucket counts come from the numbered rows, so the input is read once.
@@ -59,7 +76,7 @@ def with_positions(
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     if bucket is None:
-        bucket = F.lit(0).cast("long")
+        bucket = default_bucket(df, order)
     columns = list(df.columns)
     # The series is keyed by a struct of its keys: struct equality treats NULL
     # fields as equal, so NULL keys form a series without a null-safe join,

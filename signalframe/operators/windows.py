@@ -142,7 +142,8 @@ def signal_windows(
     first order column) of the first and last row, so features computed from a
     window never look past its last row. ``order`` must be unique within a key;
     ``bucket`` (a non-decreasing function of the order, such as the day) spreads
-    the numbering of one long series over many tasks. With ``distinct_rows``
+    the numbering of one long series over many tasks; without one, a timestamp
+    or date first order column is bucketed by hour or day. With ``distinct_rows``
     exact repeated rows of ``df`` count once (see ``with_positions``).
     """
     _check(size, stride)

@@ -112,6 +112,8 @@ def test_hot_series_numbered_exactly_across_hour_buckets(spark):
             expected[(k, i)] = (pos, len(ordered))
     seen = {(r.k, r.id): (r.pos, r.series_rows) for r in got.collect()}
     assert seen == expected
+    by_default = with_positions(df, ["k"], ["ts", "id"])
+    assert {(r.k, r.id): (r.pos, r.series_rows) for r in by_default.collect()} == expected
     hours = df.select(hour_bucket("ts").alias("h")).where(F.col("h").isNotNull()).distinct().count()
     assert hours > 20
 
