@@ -29,6 +29,7 @@ REFERENCE_SQL = {
     "sequence_count": "sequence_counts",
     "split_sequence_counts": "split_sequence_counts",
     "sample_request_validation": "sample_request_checks",
+    "candle_window_rqa": "candle_window_recurrence",
 }
 
 
