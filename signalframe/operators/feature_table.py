@@ -2,8 +2,9 @@
 
 Windows are formed once and checkpointed; the array families (ACF/PACF,
 dominant frequencies, short-time spectrum, wavelets, empirical modes) are
-projected together in one stage from that table, and the recurrence measures,
-which need a join plan, are left-joined back on the window identity.
+projected together in one stage from that table. The recurrence measures are
+part of the same projection (NumPy over Arrow batches), so the wide row needs
+no join back on the window identity.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import autocorrelation as ac
-from signalframe.functions import fft_arrow
+from signalframe.functions import fft_arrow, rqa_arrow
 from signalframe.functions import spectral as sp
 from signalframe.functions import wavelets as wv
 from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, bind, usable
 from signalframe.operators import modes as md
 from signalframe.operators import recurrence as rq
-from signalframe.operators.joins import join_null_safe
 from signalframe.operators.windows import signal_windows
 from signalframe.session import materialize
 
@@ -84,6 +84,8 @@ def window_features(
         staged.append(bind(x, lambda xs: F.when(usable(xs, 1), wv.wavedec(xs, wavelet, lv))).alias("_bands"))
     if "emd" in families:
         staged.append(md._modes_udf(max_imf)(x).alias("_modes"))
+    if "rqa" in families:
+        staged.append(rqa_arrow.rqa_struct(x, embedding_dimension, time_delay, radius).alias("_rqa"))
     first = w.select(*ids, *staged)
 
     cols: list[Column] = []
@@ -115,13 +117,9 @@ def window_features(
                 array_mean(comp).alias(f"IMF_{i + 1}_mean"), array_pop_std(comp).alias(f"IMF_{i + 1}_std"),
                 array_sum_squares(comp).alias(f"IMF_{i + 1}_energy"),
             ]
-    out = first.select(*ids, *cols)
     if "rqa" in families:
-        measures = rq.rqa_features(
-            w.select(*ids, signal), embedding_dimension, time_delay, radius, signal=signal, id_cols=ids
-        )
-        out = join_null_safe(out, measures, ids, "left")
-    return out
+        cols += [F.col(f"_rqa.{c}").alias(c) for c in rq.RQA_COLUMNS]
+    return first.select(*ids, *cols)
 
 
 def feature_table(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_pop_std, bind, is_constant, usable
 from signalframe.operators.joins import join_null_safe
-from signalframe.operators.windows import work_partitions
+from signalframe.operators.windows import spread, work_partitions
 from signalframe.session import materialize
 
 MIN_LINE = 2
@@ -243,18 +243,28 @@ def rqa_features(
     signal: str = "signal",
     id_cols: Sequence[str] | None = None,
     columns: Sequence[str] | None = None,
+    method: str = "arrow",
 ) -> DataFrame:
     """The thirteen recurrence measures per window; unusable windows keep a row of NULLs.
 
     When ``columns`` asks only for recurrence rate, determinism and laminarity,
     they are computed inside each window's row (``recurrence_summary``) and the
-    pair table, with its shuffles, is never built.
+    pair table, with its shuffles, is never built. Otherwise ``method`` picks
+    the plan: ``"arrow"`` measures each window's recurrence matrix with NumPy in
+    Arrow batches inside the stage that holds the window (no shuffle, one row
+    per window throughout); ``"join"`` builds the pair table relationally and
+    shuffles it by window. Both give the same measures.
     """
     _check(embedding_dimension, time_delay)
     ids = _ids(df, id_cols, signal)
     if columns is not None and set(columns) <= set(SUMMARY_COLUMNS):
         summary = recurrence_summary(df, embedding_dimension, time_delay, radius, signal, ids)
         return summary.select(*ids, *columns)
+    wanted = list(columns) if columns is not None else RQA_COLUMNS
+    if method == "arrow":
+        return _arrow_measures(df, ids, signal, embedding_dimension, time_delay, radius, wanted)
+    if method != "join":
+        raise ValueError("method must be 'arrow' or 'join'")
     prep = materialize(_prepared(df, ids, signal, embedding_dimension, time_delay, radius, keep_all=True))
     pairs = _recurrent_pairs(prep, ids)
     hist = _partial_lines(pairs, ids)
@@ -297,10 +307,19 @@ def rqa_features(
         "LongestWhiteVerticalLineLength": longest["w"],
         "EntropyWhiteVerticalLines": _entropy("w"),
     }
-    wanted = list(columns) if columns is not None else RQA_COLUMNS
     return stats.select(*ids, *[F.when(F.col("_ok"), measures[c]).alias(c) for c in wanted])
 
 
+def _arrow_measures(df, ids, signal, embedding_dimension, time_delay, radius, wanted):
+    """Per-window NumPy measures; CPU-bound, so inputs scanned in few tasks are spread out."""
+    from signalframe.functions import rqa_arrow
+
+    staged = spread(df.select(*ids, signal)).select(
+        *ids, rqa_arrow.rqa_struct(F.col(signal), embedding_dimension, time_delay, radius).alias("_m")
+    )
+    return staged.select(*ids, *[F.col(f"_m.{c}").alias(c) for c in wanted])
+
+
 def recurrence_summary(
     df: DataFrame,
     embedding_dimension: int = 2,

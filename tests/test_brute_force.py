@@ -209,3 +209,22 @@ def test_delay_embedding_and_flatten(spark):
         inner = nested[r.window_id]
         want = None if any(a is None for a in inner) else [v for a in inner for v in a]
         assert r.signal == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("embedding_dimension,time_delay,radius", [(2, 1, None), (3, 2, None), (2, 1, 0.5)])
+def test_rqa_arrow_and_join_plans_agree(spark, scale, embedding_dimension, time_delay, radius):
+    windows = read_table(spark, data_dir(scale), "raw_windows").select("window_id", "signal")
+    runs = {
+        method: {
+            r.window_id: r.asDict()
+            for r in rq.rqa_features(
+                windows, embedding_dimension, time_delay, radius, id_cols=["window_id"], method=method
+            ).collect()
+        }
+        for method in ("arrow", "join")
+    }
+    assert set(runs["arrow"]) == set(runs["join"])
+    for w, row in runs["join"].items():
+        for c in rq.RQA_COLUMNS:
+            assert close(runs["arrow"][w][c], row[c], 1e-12, 1e-12), (w, c, runs["arrow"][w][c], row[c])

@@ -210,8 +210,9 @@ EXAMPLE = [0.1, 0.5, 1.3, 0.7, 0.8, 1.4, 1.6, 1.2, 0.4, 1.1, 0.8, 0.2, 1.3]
                                 LongestWhiteVerticalLineLength=7, EntropyWhiteVerticalLines=0.0)),
     ],
 )
-def test_rqa_fixtures(spark, values, delay, radius, expected):
-    got = rq.rqa_features(one(spark, values), 2, delay, radius).first().asDict()
+@pytest.mark.parametrize("method", ["arrow", "join"])
+def test_rqa_fixtures(spark, values, delay, radius, expected, method):
+    got = rq.rqa_features(one(spark, values), 2, delay, radius, method=method).first().asDict()
     for k, v in expected.items():
         assert close(got[k], v, 1e-6, 1e-6), (k, got[k], v)
 
@@ -227,7 +228,8 @@ def test_recurrence_symmetry_and_column_law(spark):
         assert total == 39 * 39
 
 
-def test_rqa_unusable_windows_keep_a_null_row(spark):
+@pytest.mark.parametrize("method", ["arrow", "join"])
+def test_rqa_unusable_windows_keep_a_null_row(spark, method):
     df = spark.createDataFrame([(1, None), (2, [1.0]), (3, [1.0, float("inf"), 2.0])], SIG)
-    got = rq.rqa_features(df).collect()
-    assert len(got) == 3 and all(r.RecurrenceRate is None for r in got)
+    got = rq.rqa_features(df, method=method).collect()
+    assert len(got) == 3 and all(r[c] is None for r in got for c in rq.RQA_COLUMNS)

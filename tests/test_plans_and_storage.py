@@ -31,10 +31,16 @@ def test_no_window_partitioned_by_series_alone(spark):
 def test_native_features_have_no_python_node(spark):
     from signalframe.operators import features as fe
 
-    for job in (signals.acf_pacf_features, signals.stft_features, signals.rqa_features):
+    from signalframe.operators import recurrence as rq
+
+    for job in (signals.acf_pacf_features, signals.stft_features):
         text = plan_text(job(spark, data_dir("sf0.001")))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     raw = read_table(spark, data_dir("sf0.001"), "raw_windows").select("window_id", "signal")
+    joined = plan_text(rq.rqa_features(raw, id_cols=["window_id"], method="join"))
+    assert "ArrowEvalPython" not in joined and "BatchEvalPython" not in joined
+    batched = plan_text(signals.rqa_features(spark, data_dir("sf0.001")))
+    assert "ArrowEvalPython" in batched and "BatchEvalPython" not in batched
     native = plan_text(fe.dominant_frequencies(raw, 4, method="native"))
     assert "ArrowEvalPython" not in native
     assert "ArrowEvalPython" in plan_text(fe.dominant_frequencies(raw, 4, method="arrow"))
@@ -124,7 +130,16 @@ def test_recurrence_summary_adds_no_shuffle(spark):
     w = read_table(spark, data_dir("sf0.01"), "raw_windows").select("window_id", "signal")
     fast = rq.rqa_features(w, id_cols=["window_id"], columns=rq.SUMMARY_COLUMNS)
     assert "Exchange" not in plan_text(fast)
-    assert "Exchange" in plan_text(rq.rqa_features(w, id_cols=["window_id"]))
+    assert "Exchange" in plan_text(rq.rqa_features(w, id_cols=["window_id"], method="join"))
+
+
+def test_arrow_recurrence_measures_shuffle_by_no_key(spark):
+    from signalframe.operators import recurrence as rq
+
+    w = read_table(spark, data_dir("sf0.01"), "raw_windows").select("window_id", "signal")
+    # A table scanned in fewer tasks than cores may be spread round-robin; nothing is hashed by window.
+    plan = plan_text(rq.rqa_features(w, id_cols=["window_id"]))
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
 
 def test_numbering_reads_and_shuffles_rows_once(spark):
