@@ -162,5 +162,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def rqa_struct(x: Column, embedding_dimension: int, time_delay: int, radius: float | None = None) -> Column:
     """Struct of the thirteen measures of each window; all fields NULL where it cannot be measured."""
+    if embedding_dimension < 1:
+        raise ValueError("embedding_dimension must be at least 1")
+    if time_delay < 1:
+        raise ValueError("time_delay must be at least 1")
     schema = ", ".join(f"{n} {t}" for n, t in MEASURES)
     return F.pandas_udf(_batch(embedding_dimension, time_delay, radius), f"struct<{schema}>")(x)

@@ -233,3 +233,12 @@ def test_rqa_unusable_windows_keep_a_null_row(spark, method):
     df = spark.createDataFrame([(1, None), (2, [1.0]), (3, [1.0, float("inf"), 2.0])], SIG)
     got = rq.rqa_features(df, method=method).collect()
     assert len(got) == 3 and all(r[c] is None for r in got for c in rq.RQA_COLUMNS)
+
+
+def test_wide_feature_rows_reject_bad_embedding(spark):
+    from signalframe.operators import feature_table as ft
+
+    df = spark.createDataFrame([(1, [1.0, 2.0, 3.0])], SIG)
+    for bad in ({"embedding_dimension": 0}, {"time_delay": 0}):
+        with pytest.raises(ValueError):
+            ft.window_features(df, ["window_id"], 3, families=["rqa"], **bad)
