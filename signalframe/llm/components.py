@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.llm.tables import stored
+from signalframe.operators.broadcast import broadcast_if_small
 
 
-def _renamed(links: DataFrame, parents: DataFrame) -> DataFrame:
-    """``links`` between the parents of their ends, each once and from the smaller to the larger."""
-    for end in ("a", "b"):
-        links = links.join(parents.select(F.col("id").alias(end), F.col("parent").alias("_to")), end, "left")
-        links = links.withColumn(end, F.coalesce("_to", end)).drop("_to")
+def renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """``df`` with the values of ``column`` that ``names`` (``id``, ``label``) holds replaced by their labels."""
+    to = names.select(F.col("id").alias(column), F.col("label").alias("_to"))
+    return df.join(to, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
+
+
+def _ordered(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (``id``, ``label``) after joining the labels that ``links`` (``a``, ``b``) connect.
+def components(links: DataFrame) -> DataFrame:
+    """``id`` and ``label``, the smallest id of its component, for every end of the links (``a``, ``b``).
 
-    Connected labels all become the smallest of them. Every step hooks each label to its smallest neighbour and
-    follows that neighbour's own hook, so chains halve; hubs with many links are summed before they are moved.
+    Every step hooks each id to its smallest neighbour, follows that neighbour's own hook and goes on
+    with the links between the hooked ids, so chains halve. Hubs are summed before they are moved.
     """
-    links = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    links = stored(_ordered(links), "links")
+    labels = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("label"))
     while not links.isEmpty():
-        hooks = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("parent"))
-        upper = hooks.select(F.col("id").alias("parent"), F.col("parent").alias("_upper"))
-        hooks = stored(hooks.join(upper, "parent", "left").select("id", F.coalesce("_upper", "parent").alias("parent")), "hooks")
-        labels = stored(
-            labels.join(hooks.select(F.col("id").alias("label"), "parent"), "label", "left").select("id", F.coalesce("parent", "label").alias("label")),
-            "labels",
-        )
-        links = stored(_renamed(links, hooks), "links")
-    return labels
+        hooks = stored(links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label")), "hooks")
+        hooks = broadcast_if_small(stored(renamed(hooks, "label", broadcast_if_small(hooks)), "hooks"))
+        labels = renamed(labels, "label", hooks)
+        links = stored(_ordered(renamed(renamed(links, "a", hooks), "b", hooks)), "links")
+    return stored(labels, "labels")

@@ -7,8 +7,9 @@ Jaccard similarity of their shingles. Arrivals later than the last first one can
 the process early. Documents that agree in all registers of a band are compared exactly.
 
 Groups of copies may hold any share of the corpus, so no pairs within a group are listed. Texts with equal words count
-once. In every bucket the members are compared with one of them: first with the one that shares most
-buckets, then with others, as long as that still joins classes.
+once. In every bucket the members are compared with one of them, the one that shares most buckets. Where that
+leaves several classes in a bucket, their members are dealt again by pairs of bands, which only close texts
+share, and compared with further members.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.components import merged_labels
+from signalframe.llm.components import components, renamed
 from signalframe.llm.tables import ROW, keep_rows, stored, with_row
 from signalframe.llm.words import Words, mix, prefix_sums, run_hash, split_words
 from signalframe.sources.tables import read_table
@@ -29,6 +30,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: 24 bands of 5 registers: a pair at the least similarity shares a band with probability 0.9999.
 BANDS, BAND_REGISTERS = 24, 5
+#: Pairs of bands at these distances make the narrow buckets, 72 a document; a pair at the least similarity shares about 8.
+NARROW = (1, 2, 3)
+#: Comparisons of each member of a narrow bucket: rounds, and members compared with in each.
+ROUNDS, CENTRES = 2, 2
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -128,40 +133,53 @@ def _verified(least: float):
     return verify
 
 
+def _linked(members: DataFrame, ranks: list[Column], sets: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between the first member of each bucket by each of ``ranks`` and the members with other labels."""
+    first = F.array_distinct(F.array(*[F.max(F.struct(rank.alias("rank"), "id", "label")) for rank in ranks])).alias("first")
+    centres = members.groupBy("bucket").agg(first).select("bucket", F.explode("first").alias("centre"))
+    centres = centres.select("bucket", F.col("centre.id").alias("b"), F.col("centre.label").alias("other"))
+    pairs = members.join(centres, "bucket").where("label != other").select(F.col("id").alias("a"), "b").distinct()
+    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return stored(compared.mapInArrow(_verified(least), "a long, b long"), "links")
+
+
+def _divided(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one label."""
+    several = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return members.join(several.select("bucket"), "bucket", "left_semi")
+
+
 def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     """``id`` and ``label`` of the rows (``_row``, ``text``) that have a near or exact duplicate; equal labels mark a class."""
     sketches = stored(rows.mapInArrow(_sketch, f"{ROW} long, w1 long, w2 long, bands array<long>"), "sketches")
-    texts = sketches.groupBy("w1", "w2").agg(F.min(ROW).alias("label"), F.count(F.lit(1)).alias("copies"), F.min_by("bands", ROW).alias("bands"))
-    texts = texts.select("w1", "w2", "label", "copies", "bands")
-    buckets = texts.select(F.col("label").alias("id"), F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(buckets.join(shared, "bucket"), "buckets")
-    fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
-    sets = stored(
-        rows.join(fame.select(F.col("id").alias(ROW)), ROW, "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"), "shingle-sets"
+    texts = stored(
+        sketches.groupBy("w1", "w2").agg(F.min(ROW).alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by("bands", ROW).alias("bands")), "texts"
     )
-    labels = stored(fame.select("id", F.col("id").alias("label")), "labels")
-    members = stored(members.join(fame, "id").select("bucket", "id", "fame"), "buckets")
-    turn = 0
-    while True:
-        placed = members.join(labels, "id")
-        rank = F.col("fame") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
-        centres = placed.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "id", "label")).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
-        centres = centres.where("low != high").select("bucket", F.col("centre.id").alias("b"), F.col("centre.label").alias("other"))
-        pairs = placed.join(centres, "bucket").where("label != other").select(F.col("id").alias("a"), "b").distinct()
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-        links = stored(pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_verified(least), "a long, b long"), "links")
-        if links.isEmpty():
-            break
-        for end in ("a", "b"):
-            links = links.join(labels.select(F.col("id").alias(end), F.col("label").alias(f"_{end}")), end)
-        labels = merged_labels(labels, links.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
-        turn += 1
+    buckets = texts.select("id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(buckets.join(shared, "bucket").withColumn("label", F.col("id")), "buckets")
+    fame = stored(members.groupBy("id").agg(F.sum("size").alias("fame")), "bucket-sums")
+    sets = stored(rows.join(fame.select(F.col("id").alias(ROW)), ROW, "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"), "shingle-sets")
+    members = members.join(fame, "id")
+    labels = components(_linked(members, [F.col("fame")], sets, least))
+
+    left = _divided(members.select("bucket", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")))
+    open_ = left.select("id", "label").distinct().join(texts.select("id", "bands"), "id")
+    narrow = F.flatten(F.array(*[F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i, d=d: F.xxhash64(F.get("bands", i), F.get("bands", (i + d) % BANDS))) for d in NARROW]))
+    members = stored(_divided(open_.select("id", "label", F.explode(narrow).alias("bucket"))), "narrow-buckets")
+    for turn in range(ROUNDS):
+        links = _linked(members, [F.xxhash64("id", "bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)], sets, least)
+        # Both ends were members of narrow buckets; the new links join their labels.
+        ends = members.select("id", "label").distinct()
+        joined = components(renamed(renamed(links, "a", ends), "b", ends))
+        labels = stored(renamed(labels.unionByName(ends).distinct(), "label", joined), "labels")
+        members = stored(_divided(renamed(members, "label", joined)), "narrow-buckets")
     # Back from texts to rows: copies share the label of their text.
-    final = texts.select("w1", "w2", "copies", F.col("label").alias("id")).join(labels, "id", "left")
-    classes = final.select("w1", "w2", F.coalesce("label", "id").alias("label"), ((F.col("copies") > 1) | F.col("label").isNotNull()).alias("linked"))
-    return sketches.select(F.col(ROW).alias("id"), "w1", "w2").join(classes.where("linked"), ["w1", "w2"]).select("id", "label")
+    final = texts.select("w1", "w2", "copies", "id").join(labels, "id", "left").where("copies > 1 OR label IS NOT NULL")
+    classes = final.select("w1", "w2", F.coalesce("label", "id").alias("label"))
+    return sketches.select(F.col(ROW).alias("id"), "w1", "w2").join(classes, ["w1", "w2"]).select("id", "label")
 
 
 def near_duplicates(documents: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
