@@ -175,7 +175,8 @@ def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
         ends = members.select("id", "label").distinct()
         joined = components(renamed(renamed(links, "a", ends), "b", ends))
         labels = stored(renamed(labels.unionByName(ends).distinct(), "label", joined), "labels")
-        members = stored(_divided(renamed(members, "label", joined)), "narrow-buckets")
+        if turn + 1 < ROUNDS:
+            members = stored(_divided(renamed(members, "label", joined)), "narrow-buckets")
     # Back from texts to rows: copies share the label of their text.
     final = texts.select("w1", "w2", "copies", "id").join(labels, "id", "left").where("copies > 1 OR label IS NOT NULL")
     classes = final.select("w1", "w2", F.coalesce("label", "id").alias("label"))
