@@ -26,7 +26,7 @@ from signalframe.sources.tables import read_table
 #: No document is taken more often than this.
 MAX_COPIES = 3
 #: Documents rounded together; a source has as many groups as it needs.
-GROUP = 20_000
+GROUP = 2_000
 #: Newton steps end when every source is within this share of its target.
 TOLERANCE = 1e-9
 MAX_STEPS = 60
