@@ -154,6 +154,11 @@ def _is_imf(new: np.ndarray, old: np.ndarray) -> bool:
 
 def decompose(signal: np.ndarray, max_imf: int = 5) -> list[np.ndarray]:
     """Intrinsic mode functions of ``signal`` followed by the residue (unless it is zero)."""
+    modes, residue = _modes_and_residue(signal, max_imf)
+    return modes if residue is None else [*modes, residue]
+
+
+def _modes_and_residue(signal: np.ndarray, max_imf: int) -> tuple[list[np.ndarray], np.ndarray | None]:
     x = np.asarray(signal, dtype=float)
     modes: list[np.ndarray] = []
     residue = x.copy()
@@ -177,29 +182,31 @@ def decompose(signal: np.ndarray, max_imf: int = 5) -> list[np.ndarray]:
         residue = residue - h
     scale = max(float(np.max(np.abs(x))), 1.0) if x.size else 1.0
     if residue.size and not np.allclose(residue, 0.0, atol=1e-12 * scale):
-        modes.append(residue)
-    return modes
+        return modes, residue
+    return modes, None
 
 
-def _decompose_batch(signals: pd.Series, max_imf: int) -> pd.Series:
+def _decompose_batch(signals: pd.Series, max_imf: int) -> pd.DataFrame:
     out = []
     for s in signals:
         if s is None:
-            out.append(None)
+            out.append((None, False))
             continue
         arr = np.asarray(s, dtype=float)
         if arr.size == 0 or not np.all(np.isfinite(arr)):
-            out.append(None)
+            out.append((None, False))
             continue
-        out.append([m.tolist() for m in decompose(arr, max_imf)])
-    return pd.Series(out, dtype=object)
+        modes, residue = _modes_and_residue(arr, max_imf)
+        rows = modes if residue is None else [*modes, residue]
+        out.append(([m.tolist() for m in rows], residue is not None))
+    return pd.DataFrame(out, columns=["modes", "has_residue"])
 
 
 def _modes_udf(max_imf: int):
-    def run(signals: pd.Series) -> pd.Series:
+    def run(signals: pd.Series) -> pd.DataFrame:
         return _decompose_batch(signals, max_imf)
 
-    return F.pandas_udf(run, "array<array<double>>")
+    return F.pandas_udf(run, "modes array<array<double>>, has_residue boolean")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -212,7 +219,8 @@ def _ids(df: DataFrame, id_cols: Sequence[str] | None, signal: str) -> list[str]
 def _with_modes(df: DataFrame, ids: list[str], signal: str, max_imf: int) -> DataFrame:
     if max_imf < 1:
         raise ValueError("max_imf must be at least 1")
-    return df.select(*ids, _modes_udf(max_imf)(F.col(signal)).alias("_modes"))
+    found = df.select(*ids, _modes_udf(max_imf)(F.col(signal)).alias("_found"))
+    return found.select(*ids, F.col("_found.modes").alias("_modes"), F.col("_found.has_residue").alias("_has_residue"))
 
 
 def emd_modes(
@@ -221,19 +229,14 @@ def emd_modes(
     """Modes and residue, one row per ``(window, imf, idx)``; ``imf`` is 1-based, the residue last."""
     ids = _ids(df, id_cols, signal)
     modes = _with_modes(df, ids, signal, max_imf).where(F.col("_modes").isNotNull())
-    rows = modes.select(*ids, F.size("_modes").alias("_count"), F.posexplode("_modes").alias("_k", "_mode"))
-    is_residue = (F.col("_k") == F.col("_count") - 1) & (F.col("_k") >= F.lit(max_imf))
-    residue_flag = F.when(F.col("_count") > max_imf, is_residue).otherwise(F.lit(False))
+    rows = modes.select(*ids, F.size("_modes").alias("_count"), "_has_residue", F.posexplode("_modes").alias("_k", "_mode"))
+    residue_flag = F.col("_has_residue") & (F.col("_k") == F.col("_count") - 1)
     staged = rows.select(*ids, (F.col("_k") + 1).alias("imf"), residue_flag.alias("is_residue"), "_mode")
     return staged.select(*ids, "imf", "is_residue", F.posexplode("_mode").alias("idx", "value")).select(
         *ids, F.col("imf").cast("int").alias("imf"), "is_residue", F.col("idx").cast("long").alias("idx"), "value"
     )
 
 
-def emd_feature_names(max_imf: int = 5) -> list[str]:
-    return [f"IMF_{i}_{s}" for i in range(1, max_imf + 1) for s in ("mean", "std", "energy")]
-
-
 def emd_features(
     df: DataFrame, max_imf: int = 5, signal: str = "signal", id_cols: Sequence[str] | None = None
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_pop_std, bind, is_constant, usable
 from signalframe.operators.joins import join_null_safe
-from signalframe.operators.windows import spread, work_partitions
+from signalframe.operators.windows import work_partitions
 from signalframe.session import materialize
 
 MIN_LINE = 2
@@ -34,7 +34,6 @@ RQA_COLUMNS = [
     "EntropyDiagonalLines", "Laminarity", "TrappingTime", "LongestVerticalLineLength", "EntropyVerticalLines",
     "AverageWhiteVerticalLineLength", "LongestWhiteVerticalLineLength", "EntropyWhiteVerticalLines",
 ]
-SUMMARY_COLUMNS = ["RecurrenceRate", "Determinism", "Laminarity"]
 
 
 def _check(embedding_dimension: int, time_delay: int) -> None:
@@ -247,19 +246,13 @@ def rqa_features(
 ) -> DataFrame:
     """The thirteen recurrence measures per window; unusable windows keep a row of NULLs.
 
-    When ``columns`` asks only for recurrence rate, determinism and laminarity,
-    they are computed inside each window's row (``recurrence_summary``) and the
-    pair table, with its shuffles, is never built. Otherwise ``method`` picks
-    the plan: ``"arrow"`` measures each window's recurrence matrix with NumPy in
+    ``method`` picks the plan: ``"arrow"`` measures each window's recurrence matrix with NumPy in
     Arrow batches inside the stage that holds the window (no shuffle, one row
     per window throughout); ``"join"`` builds the pair table relationally and
     shuffles it by window. Both give the same measures.
     """
     _check(embedding_dimension, time_delay)
     ids = _ids(df, id_cols, signal)
-    if columns is not None and set(columns) <= set(SUMMARY_COLUMNS):
-        summary = recurrence_summary(df, embedding_dimension, time_delay, radius, signal, ids)
-        return summary.select(*ids, *columns)
     wanted = list(columns) if columns is not None else RQA_COLUMNS
     if method == "arrow":
         return _arrow_measures(df, ids, signal, embedding_dimension, time_delay, radius, wanted)
@@ -311,79 +304,10 @@ def rqa_features(
 
 
 def _arrow_measures(df, ids, signal, embedding_dimension, time_delay, radius, wanted):
-    """Per-window NumPy measures; CPU-bound, so inputs scanned in few tasks are spread out."""
+    """Per-window NumPy measures in the tasks that hold the windows."""
     from signalframe.functions import rqa_arrow
 
-    staged = spread(df.select(*ids, signal)).select(
+    staged = df.select(*ids, signal).select(
         *ids, rqa_arrow.rqa_struct(F.col(signal), embedding_dimension, time_delay, radius).alias("_m")
     )
     return staged.select(*ids, *[F.col(f"_m.{c}").alias(c) for c in wanted])
-
-
-def recurrence_summary(
-    df: DataFrame,
-    embedding_dimension: int = 2,
-    time_delay: int = 1,
-    radius: float | None = None,
-    signal: str = "signal",
-    id_cols: Sequence[str] | None = None,
-) -> DataFrame:
-    """Recurrence rate, determinism and laminarity per window, without a shuffle.
-
-    These three measures only need to know whether a recurrent cell has a
-    recurrent neighbour along its diagonal or its column, not the length of
-    its line, so they are computed inside each window's row: row ``i`` of the
-    recurrence plot is the sorted array of recurrent ``j``, and by symmetry
-    column ``j`` is row ``j``. The work per window is ``M^2`` distance tests in
-    the stage that holds the window; results equal those of ``rqa_features``.
-    """
-    _check(embedding_dimension, time_delay)
-    ids = _ids(df, id_cols, signal)
-    x = F.col(signal)
-    m = vector_count(x, embedding_dimension, time_delay)
-
-    def plot(r2: Column) -> Column:
-        def dist2(i: Column, j: Column) -> Column:
-            terms = [(F.get(x, i + d * time_delay) - F.get(x, j + d * time_delay)) for d in range(embedding_dimension)]
-            total = terms[0] * terms[0]
-            for t in terms[1:]:
-                total = total + t * t
-            return total
-
-        return F.transform(
-            F.sequence(F.lit(0), m - 1), lambda i: F.filter(F.sequence(F.lit(0), m - 1), lambda j: dist2(i, j) < r2)
-        )
-
-    def in_vertical_line(row: Column) -> Column:
-        n = F.size(row)
-        return F.size(F.filter(row, lambda v, p: F.coalesce(F.get(row, p - 1) == v - 1, F.lit(False))
-                               | F.coalesce(F.get(row, F.least(p + 1, n)) == v + 1, F.lit(False))))
-
-    def measures(rows: Column) -> Column:
-        total = F.aggregate(rows, F.lit(0).cast("long"), lambda acc, row: acc + F.size(row))
-        vertical = F.aggregate(rows, F.lit(0).cast("long"), lambda acc, row: acc + in_vertical_line(row))
-        on_main = F.size(F.filter(F.sequence(F.lit(0), m - 1), lambda i: F.array_contains(F.get(rows, i), i)))
-
-        def diagonal_in_row(i: Column) -> Column:
-            row = F.get(rows, i)
-            return F.size(F.filter(row, lambda v: (v != i) & (
-                F.coalesce(F.array_contains(F.get(rows, i - 1), v - 1), F.lit(False))
-                | F.coalesce(F.array_contains(F.get(rows, F.least(i + 1, m)), v + 1), F.lit(False))
-            )))
-
-        diagonal = F.aggregate(
-            F.sequence(F.lit(0), m - 1), F.lit(0).cast("long"), lambda acc, i: acc + diagonal_in_row(i)
-        )
-        off_main = total - on_main
-        md = m.cast("double")
-        return F.struct(
-            (total.cast("double") / (md * md)).alias("RecurrenceRate"),
-            F.when(off_main > 0, diagonal.cast("double") / off_main.cast("double")).alias("Determinism"),
-            F.when(total > 0, vertical.cast("double") / total.cast("double")).alias("Laminarity"),
-        )
-
-    ok = usable(x, 2) & (m >= 1)
-    r = default_radius(x) if radius is None else F.lit(float(radius))
-    out = F.when(ok, bind(bind(r * r, plot), measures))
-    staged = df.select(*ids, out.alias("_s"))
-    return staged.select(*ids, *[F.col(f"_s.{c}").alias(c) for c in SUMMARY_COLUMNS])

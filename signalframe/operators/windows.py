@@ -24,26 +24,17 @@ DEFAULT_BLOCK_ROWS = 8192
 
 
 def work_partitions(spark) -> int:
-    """Partition count for CPU-bound stages.
-
-    The session's shuffle partition setting, capped at four tasks per core so
-    that a default of 200 does not scatter small inputs over idle tasks.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 4 * spark.sparkContext.defaultParallelism))
+    """Partition count for CPU-bound stages: the session's shuffle partition setting."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``partitions`` tasks when its scan yields fewer.
+    """Round-robin ``df`` over ``partitions`` tasks (by default ``work_partitions``).
 
     Row-wise feature work is CPU-bound; a table stored as a few large row
-    groups would otherwise run it in a few tasks. Large inputs already scan in
-    enough partitions and are left alone, so no shuffle is added at scale.
+    groups would otherwise run it in a few tasks.
     """
-    target = partitions or work_partitions(df.sparkSession)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.repartition(partitions or work_partitions(df.sparkSession))
 
 
 def _check(size: int, stride: int) -> None:

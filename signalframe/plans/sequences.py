@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators import sequences as sq
+from signalframe.operators.broadcast import broadcast_if_small
 from signalframe.operators.joins import join_null_safe
 from signalframe.operators.positions import day_bucket, with_positions
 from signalframe.sources.candles import read_clean_candles
@@ -27,32 +28,20 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.join(labels, ["series_id", "open_time"]).select("series_id", "open_time", *FEATURES, "label")
 
 
-SPLIT_BROADCAST_ROWS = 10_000
-
-
 def with_split(spark: SparkSession, tables_dir: str, df: DataFrame, time_col: str) -> DataFrame:
     """Attach the split whose half-open ``[start_time, end_time)`` holds ``time_col``.
 
-    A small split table (size checked) is broadcast and range-joined. A large
-    one is joined on day buckets instead: each range is exploded into the days
-    it covers, rows join on their day, and the exact bounds are checked after
-    the equi-join. Rows outside every range get a NULL split.
+    Each range is exploded into the days it covers; rows join on their day and the exact bounds. Rows outside
+    every range keep a NULL split.
     """
     ranges = read_table(spark, tables_dir, "split_ranges")
-    small = ranges.limit(SPLIT_BROADCAST_ROWS + 1).count() <= SPLIT_BROADCAST_ROWS
-    if small:
-        r = F.broadcast(ranges)
-        cond = (F.col(time_col) >= r["start_time"]) & (F.col(time_col) < r["end_time"])
-        return df.join(r, cond, "left").drop("start_time", "end_time")
     days = ranges.select(
         "split", "start_time", "end_time",
         F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))).alias("_day"),
     )
-    keyed = df.withColumn("_day", F.to_date(time_col))
-    joined = keyed.join(days, ["_day"], "left").where(
-        F.col("split").isNull() | ((F.col(time_col) >= F.col("start_time")) & (F.col(time_col) < F.col("end_time")))
-    )
-    return joined.drop("_day", "start_time", "end_time")
+    day = F.to_date(time_col) == F.col("_day")
+    inside = (F.col(time_col) >= F.col("start_time")) & (F.col(time_col) < F.col("end_time"))
+    return df.join(broadcast_if_small(days), day & inside, "left").drop("_day", "start_time", "end_time")
 
 
 def sequence_samples(spark: SparkSession, tables_dir: str) -> DataFrame:

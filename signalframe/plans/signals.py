@@ -17,7 +17,7 @@ from signalframe.operators.windows import spread
 from signalframe.sources.raw_windows import USABLE_STATUSES, checked_windows
 from signalframe.sources.storage import write_table
 from signalframe.sources.tables import read_table
-from signalframe.session import job_dir
+from signalframe.session import fresh_dir
 
 NLAGS = 10
 TOP_N = 4
@@ -33,10 +33,12 @@ def raw_window_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns all windows with their status; the stored table is partitioned by
     ``quarantined`` so readers of the checked table prune the quarantine.
     """
-    checked = checked_windows(read_table(spark, tables_dir, "raw_windows"))
-    path = f"{job_dir(spark, 'raw_window_ingest')}/windows"
+    raw = read_table(spark, tables_dir, "raw_windows")
+    checked = checked_windows(raw)
+    stored = checked_windows(raw, "signal", "signal_2d")
+    path = f"{fresh_dir(spark, 'raw_window_ingest')}/windows"
     write_table(
-        checked.withColumn("quarantined", ~F.col("status").isin(*USABLE_STATUSES)), path, ["quarantined"]
+        stored.withColumn("quarantined", ~F.col("status").isin(*USABLE_STATUSES)), path, ["quarantined"]
     )
     return spark.read.parquet(path).select(*checked.columns)
 

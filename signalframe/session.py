@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,19 +61,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{job_dir(spark, name)}/run-{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)), exist_ok=True)
-
-
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -169,30 +169,6 @@ def test_recurrence_pairs_and_lines(spark, scale):
         assert lines[w] == hist, w
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_recurrence_summary_matches_line_definitions(spark, scale):
-    sigs = raw(spark, scale)
-    windows = read_table(spark, data_dir(scale), "raw_windows").select("window_id", "signal")
-    fast = {r.window_id: r for r in rq.recurrence_summary(windows, id_cols=["window_id"]).collect()}
-    full = {r.window_id: r for r in rq.rqa_features(windows, id_cols=["window_id"]).collect()}
-    assert set(fast) == set(full) == set(sigs)
-    for w, x in sigs.items():
-        if not usable(x, 2):
-            assert all(fast[w][c] is None for c in rq.SUMMARY_COLUMNS), w
-            continue
-        m, _, rec = recurrence_ref(x)
-        diag = [n for c in range(-(m - 1), m) if c for n in runs(np.diagonal(rec, offset=c))]
-        vert = [n for j in range(m) for n in runs(rec[:, j])]
-        want = {
-            "RecurrenceRate": rec.sum() / m**2,
-            "Determinism": sum(n for n in diag if n >= 2) / sum(diag) if diag else None,
-            "Laminarity": sum(n for n in vert if n >= 2) / sum(vert) if vert else None,
-        }
-        for c, v in want.items():
-            assert close(fast[w][c], v, 1e-12, 1e-12), (w, c, fast[w][c], v)
-            assert close(full[w][c], v, 1e-12, 1e-12), (w, c, full[w][c], v)
-
-
 def test_delay_embedding_and_flatten(spark):
     folder = data_dir("odd")
     sigs = raw(spark, "odd")

@@ -87,15 +87,17 @@ def test_positions_with_null_keys_and_ties_broken_by_order(spark):
     assert sorted((r.k or "", r.signal) for r in got) == [("", [2.0, 1.0]), ("x", [3.0, 4.0])]
 
 
-def test_split_join_fallback_matches_broadcast(spark, monkeypatch):
+def test_times_outside_every_range_keep_a_null_split(spark, tmp_path):
+    from datetime import datetime
+
     from signalframe.plans import sequences
 
-    folder = data_dir("sf0.01")
-    fast = sorted(tuple(r) for r in sequences.split_sequence_counts(spark, folder).collect())
-    monkeypatch.setattr(sequences, "SPLIT_BROADCAST_ROWS", 0)
-    slow_df = sequences.split_sequence_counts(spark, folder)
-    assert "BroadcastNestedLoopJoin" not in plan_text(slow_df)
-    assert sorted(tuple(r) for r in slow_df.collect()) == fast
+    ranges = [("train", datetime(2024, 3, 1, 12), datetime(2024, 3, 2, 6)), ("val", datetime(2024, 3, 2, 6), datetime(2024, 3, 4))]
+    spark.createDataFrame(ranges, "split string, start_time timestamp_ntz, end_time timestamp_ntz").write.parquet(f"{tmp_path}/split_ranges.parquet")
+    times = [(datetime(2024, 3, 1, 5),), (datetime(2024, 3, 1, 12),), (datetime(2024, 3, 2, 6),), (datetime(2024, 3, 4),), (None,)]
+    rows = sequences.with_split(spark, str(tmp_path), spark.createDataFrame(times, "t timestamp_ntz"), "t").collect()
+    assert {r.t: r.split for r in rows} == dict(zip([t for t, in times], [None, "train", "val", None, None]))
+    assert len(rows) == 5
 
 
 def test_hot_series_numbered_exactly_across_hour_buckets(spark):
@@ -128,7 +130,7 @@ def test_recurrence_summary_adds_no_shuffle(spark):
     from signalframe.operators import recurrence as rq
 
     w = read_table(spark, data_dir("sf0.01"), "raw_windows").select("window_id", "signal")
-    fast = rq.rqa_features(w, id_cols=["window_id"], columns=rq.SUMMARY_COLUMNS)
+    fast = rq.rqa_features(w, id_cols=["window_id"], columns=["RecurrenceRate", "Determinism", "Laminarity"])
     assert "Exchange" not in plan_text(fast)
     assert "Exchange" in plan_text(rq.rqa_features(w, id_cols=["window_id"], method="join"))
 
