@@ -105,8 +105,3 @@ def acf_names(nlags: int = 10) -> list[str]:
 
 def pacf_names(nlags: int = 10) -> list[str]:
     return [f"PACF_lag_{k}" for k in range(1, nlags + 1)]
-
-
-def interleaved_names(nlags: int = 10) -> list[str]:
-    """``ACF_lag_1, PACF_lag_1, ACF_lag_2, ...``: the order of the combined table."""
-    return [name for k in range(1, nlags + 1) for name in (f"ACF_lag_{k}", f"PACF_lag_{k}")]

@@ -90,15 +90,6 @@ def frequency(k: Column, n: Column, fs: float = 1.0) -> Column:
     return signed.cast("double") * (F.lit(float(fs)) / n.cast("double"))
 
 
-def magnitudes(x: Column) -> Column:
-    """Two-sided magnitudes of bins ``0 .. n - 1``."""
-    n = F.size(x)
-    return bind(
-        half_magnitudes(x),
-        lambda h: F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.get(h, F.least(k, n - k))),
-    )
-
-
 def spectrum(x: Column, half: Column | None = None) -> Column:
     """``array<struct<bin, frequency, magnitude>>`` over all bins.
 

@@ -166,13 +166,6 @@ def stft_frame_descriptors(
     )
 
 
-STFT_FEATURES = [
-    "spectral_centroid_mean", "spectral_centroid_std",
-    "spectral_bandwidth_mean", "spectral_bandwidth_std",
-    "spectral_entropy_mean", "spectral_entropy_std",
-]
-
-
 def _field_getter(field: str):
     def get(d):
         return d[field]
@@ -279,7 +272,3 @@ def wavelet_features(
             array_sum_squares(band).alias(f"{name}_energy"),
         ]
     return staged.select(*ids, *cols)
-
-
-def wavelet_feature_names(level: int) -> list[str]:
-    return [f"{b}_{s}" for b in wv.band_names(level) for s in ("mean", "std", "max", "min", "energy")]

@@ -6,19 +6,17 @@ folder, partitioned by ``split``.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from signalframe.operators.feature_table import feature_table
 from signalframe.operators.positions import day_bucket
 from signalframe.plans.market import label_pivot
 from signalframe.plans.sequences import with_split
 from signalframe.plans.windows import SIZE, STRIDE
-from signalframe.session import job_dir, materialize
+from signalframe.session import fresh_dir, materialize
 from signalframe.sources.candles import read_clean_candles
 from signalframe.sources.storage import read_features, write_features
 from signalframe.sources.tables import read_table
@@ -36,25 +34,14 @@ def candle_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_split(spark, tables_dir, feats, "window_end")
 
 
-def _table_path(spark: SparkSession, tables_dir: str, name: str = "feature_table") -> str:
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, name)}/tables-{tag}"
-
-
 def store_feature_table(spark: SparkSession, tables_dir: str) -> str:
-    """Build and store the candle feature table by split; returns its path."""
-    path = _table_path(spark, tables_dir)
-    write_features(candle_feature_table(spark, tables_dir).where(F.col("split").isNotNull()), path)
-    return path
+    """Build the candle feature table and store it by split in a folder of its own; returns its path.
 
-
-def stored_feature_table(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the stored table, building it first when it does not exist yet."""
-    path = _table_path(spark, tables_dir)
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        store_feature_table(spark, tables_dir)
+    Every run writes a complete new version: a split that became empty leaves nothing behind, and
+    earlier results stay readable.
+    """
+    path = fresh_dir(spark, "feature_table")
+    write_features(candle_feature_table(spark, tables_dir).where(F.col("split").isNotNull()), path)
     return path
 
 
@@ -75,7 +62,7 @@ def feature_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The train split of the stored feature table with all its columns."""
-    return read_features(spark, stored_feature_table(spark, tables_dir), split="train")
+    return read_features(spark, store_feature_table(spark, tables_dir), split="train")
 
 
 def scalar_feature_columns(df: DataFrame, exclude: list[str]) -> list[str]:
@@ -108,17 +95,17 @@ def normalise(df: DataFrame, columns: list[str], split_col: str = "split", fit_s
 
 def feature_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every split of the stored feature table scaled with train-split statistics, stored and read back."""
-    table = spark.read.parquet(stored_feature_table(spark, tables_dir))
+    table = spark.read.parquet(store_feature_table(spark, tables_dir))
     cols = scalar_feature_columns(table, ID_COLUMNS)
     out = normalise(table, cols)
-    path = _table_path(spark, tables_dir, "feature_table_normalised")
+    path = fresh_dir(spark, "feature_table_normalised")
     write_features(out, path)
     return spark.read.parquet(path)
 
 
 def labelled_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored features with the horizon-1 and horizon-15 labels at each window's last bar."""
-    table = spark.read.parquet(stored_feature_table(spark, tables_dir))
+    table = spark.read.parquet(store_feature_table(spark, tables_dir))
     labels = label_pivot(read_table(spark, tables_dir, "direction_labels")).withColumnRenamed("open_time", "window_end")
     return table.join(labels, ["series_id", "window_end"], "left")
 
@@ -145,7 +132,7 @@ def feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = scalar_feature_columns(table, [*ID_COLUMNS, "label_h1", "label_h15"])
     chosen = select_features(table, cols, "label_h1", SELECTED_FEATURES)
     out = table.select(*ID_COLUMNS, *chosen, "label_h1", "split")
-    path = _table_path(spark, tables_dir, "feature_table_selected")
+    path = fresh_dir(spark, "feature_table_selected")
     write_features(out, path)
     return spark.read.parquet(path)
 

@@ -28,14 +28,7 @@ def write_features(df: DataFrame, path: str, split_col: str | Sequence[str] = "s
     value combinations present in ``df`` are then replaced.
     """
     cols = [split_col] if isinstance(split_col, str) else list(split_col)
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
-    finally:
-        spark.conf.set(key, previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
 
 
 def read_features(

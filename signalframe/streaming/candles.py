@@ -10,6 +10,8 @@ late or revised bars rewrites only the days it touches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,8 +96,9 @@ WINDOW_COLUMNS = ["series_id", "window_id", "window_end", *ACF_COLUMNS]
 
 
 def refresh_window_acf(
-    spark: SparkSession, table_path: str, windows_path: str, changed: DataFrame, with_changes: bool = False
-) -> DataFrame | None:
+    spark: SparkSession, table_path: str, windows_path: str, changed: DataFrame,
+    save_changes: Callable[[DataFrame], None] | None = None,
+) -> None:
     """Rebuild the ACF windows that the changed bars can affect and merge them into the window table.
 
     ``changed`` holds ``series_id, open_time`` of bars whose latest record was
@@ -106,9 +109,9 @@ def refresh_window_acf(
     features are formed only from the first window that can change. Only the
     window blocks from that window's block on are rewritten: each keeps its
     windows before the first changed one and takes the rebuilt ones. With
-    ``with_changes`` the rebuilt windows are compared with the stored ones and
-    every window of a rewritten block is returned with a ``change`` of
-    ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
+    ``save_changes`` the rebuilt windows are compared with the stored ones and
+    every window of a rewritten block is passed to it with a ``change`` of
+    ``inserted``, ``updated``, ``deleted`` or ``unchanged``, before the window table is touched.
     """
     starts = materialize(changed.groupBy("series_id").agg(F.min("open_time").alias("_t_min")))
     clean = read_clean_table(spark, table_path).join(starts, ["series_id"], "left_semi")
@@ -149,13 +152,9 @@ def refresh_window_acf(
     else:
         kept = old_tail = spark.createDataFrame([], rebuilt.schema)
         touched_blocks = None
-    changes = None
-    if with_changes:
-        changes = materialize(
-            classify_changes(old_tail, rebuilt).unionByName(
-                kept.select("series_id", "window_id", "window_end", F.lit("unchanged").alias("change"), *ACF_COLUMNS)
-            )
-        )
+    if save_changes:
+        unchanged = kept.select("series_id", "window_id", "window_end", F.lit("unchanged").alias("change"), *ACF_COLUMNS)
+        save_changes(classify_changes(old_tail, rebuilt).unionByName(unchanged))
     # One tombstone row per rewritten block (every stored block from the first
     # changed one on, and that block itself), so a block left without windows
     # is still replaced; readers skip rows without a window id.
@@ -170,7 +169,6 @@ def refresh_window_acf(
     windows = kept.unionByName(rebuilt).withColumn(WINDOW_BLOCK_COL, window_block(F.col("window_id")))
     merged = materialize(windows.unionByName(tombstones))
     write_features(merged, windows_path, split_col=WINDOW_PARTITION)
-    return changes
 
 
 def classify_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Each delivered batch is applied once: its candles are upserted into the
 latest-record table, the windows of the series it touches are rebuilt and
 compared with the stored ones, the change rows are stored under the batch
-number, and a marker records the batch as applied. Rerunning after a stop
-skips applied batches, so no batch is lost or repeated.
+number before the window table is rewritten, and a marker records the batch as
+applied. Rerunning after a stop skips applied batches and reuses changes that were
+already stored, so no batch is lost or repeated.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.sources.storage import write_table
+from signalframe.sources.storage import write_features, write_table
 from signalframe.streaming.candles import (
-    ACF_COLUMNS, WINDOW_COLUMNS, merge_candle_batch, read_window_acf, refresh_window_acf,
+    ACF_COLUMNS, merge_candle_batch, read_window_acf, refresh_window_acf,
 )
 from signalframe.streaming.tables import read_if_exists
 
@@ -43,10 +44,15 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_no: int, candles: Dat
         return False
     p = _paths(state_dir)
     updates = merge_candle_batch(candles, p["candles"])
-    changes = refresh_window_acf(
-        spark, p["candles"], p["windows"], updates.select("series_id", "open_time"), with_changes=True
+
+    def save(changes: DataFrame) -> None:
+        write_features(changes.withColumn("batch", F.lit(batch_no)), p["changes"], "batch")
+
+    saved = read_if_exists(spark, p["changes"])
+    known = saved is not None and not saved.where(F.col("batch") == batch_no).isEmpty()
+    refresh_window_acf(
+        spark, p["candles"], p["windows"], updates.select("series_id", "open_time"), None if known else save
     )
-    write_table(changes.withColumn("batch", F.lit(batch_no)), p["changes"], ["batch"], mode="append")
     marker = spark.range(1).select(F.lit(batch_no).alias("batch"), F.current_timestamp().alias("applied_at"))
     write_table(marker, p["applied"], ["batch"], mode="append")
     return True
@@ -72,7 +78,3 @@ def run_batches(spark: SparkSession, state_dir: str, batches: Sequence[DataFrame
     for number, batch in enumerate(batches, start=1):
         apply_batch(spark, state_dir, number, batch)
     return batch_changes(spark, state_dir, len(batches))
-
-
-def current_windows(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_window_acf(spark, _paths(state_dir)["windows"]).select(*WINDOW_COLUMNS)

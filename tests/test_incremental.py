@@ -48,3 +48,33 @@ def test_changes_match_two_batch_states(spark, scale, block, tmp_path, monkeypat
             assert r.change == ("unchanged" if same else "updated"), key
         assert r.window_end == after[key][0]
         assert close([r[c] for c in ACF], after[key][1], 1e-12, 1e-12)
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_a_stopped_batch_is_neither_lost_nor_repeated(spark, tmp_path, monkeypatch, writes):
+    """Stop the second batch at each of its writes (candles, changes, windows, marker), then run again."""
+    from signalframe.streaming import incremental, tables
+
+    candles = read_table(spark, data_dir("sf0.001"), "candles")
+    limit = F.lit(CUTOFF).cast("timestamp_ntz")
+    batches = [candles.where(F.col("received_at") < limit), candles.where(F.col("received_at") >= limit)]
+    expected = sorted(map(str, incremental.run_batches(spark, str(tmp_path / "whole"), batches).collect()))
+    state = str(tmp_path / "stopped")
+    incremental.apply_batch(spark, state, 1, batches[0])
+    done = []
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            done.append(write)
+            if len(done) == writes:
+                raise InterruptedError
+            return write(*args, **kwargs)
+
+        return run
+
+    with monkeypatch.context() as m:
+        for module, name in [(incremental, "write_features"), (incremental, "write_table"), (streaming_candles, "write_features"), (tables, "write_features")]:
+            m.setattr(module, name, stopping(getattr(module, name)))
+        with pytest.raises(InterruptedError):
+            incremental.apply_batch(spark, state, 2, batches[1])
+    assert sorted(map(str, incremental.run_batches(spark, state, batches).collect())) == expected
