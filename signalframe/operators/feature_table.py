@@ -83,7 +83,7 @@ def window_features(
     if "wavelet" in families:
         staged.append(bind(x, lambda xs: F.when(usable(xs, 1), wv.wavedec(xs, wavelet, lv))).alias("_bands"))
     if "emd" in families:
-        staged.append(md._modes_udf(max_imf)(x).alias("_modes"))
+        staged.append(md._modes_udf(max_imf)(x)["modes"].alias("_modes"))
     if "rqa" in families:
         staged.append(rqa_arrow.rqa_struct(x, embedding_dimension, time_delay, radius).alias("_rqa"))
     first = w.select(*ids, *staged)
