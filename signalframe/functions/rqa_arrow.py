@@ -14,8 +14,10 @@ Line runs are read off boolean matrices: vertical lines are the runs down the
 columns of ``R``, white vertical lines the runs down the columns of ``not R``
 (a column without a recurrent cell is one white run of length ``M``), and the
 diagonal lines the runs down the columns of ``R`` sheared so that diagonal
-``k`` becomes column ``k``. The main diagonal is left out of diagonal lines
-only and lines shorter than 2 do not count as lines. The module is pickled by
+``k`` becomes column ``k``. Only a band of columns exists at a time, and runs
+are counted by length, so memory grows with ``M`` and not with its square. The
+main diagonal is left out of diagonal lines only and lines shorter than 2 do
+not count as lines. The module is pickled by
 value, so Python workers need only NumPy and pandas.
 """
 
@@ -31,6 +33,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_LINE = 2
+#: Cells of the recurrence matrix held at once.
+BAND_CELLS = 1 << 20
 
 MEASURES = [
     ("RecurrenceRate", "double"),
@@ -60,29 +64,38 @@ def _column_runs(mat: np.ndarray) -> np.ndarray:
     return ends - starts
 
 
-def _sheared(rec: np.ndarray) -> np.ndarray:
-    """``out[i, k] = rec[i, i + k]`` for ``i + k < M``, False below that."""
-    m = rec.shape[0]
-    i = np.arange(m)[:, None]
-    j = i + np.arange(m)[None, :]
-    inside = j < m
-    out = np.zeros((m, m), dtype=bool)
-    out[inside] = rec[np.broadcast_to(i, (m, m))[inside], j[inside]]
-    return out
-
-
-def _line_stats(lengths: np.ndarray, weight: int = 1):
+def line_histograms(x: np.ndarray, radius: float, embedding_dimension: int, time_delay: int) -> tuple[np.ndarray, ...]:
+    """Numbers of diagonal, vertical and white vertical runs, each indexed by their length."""
+    m = x.size - (embedding_dimension - 1) * time_delay
+    coords = [x[d * time_delay : d * time_delay + m] for d in range(embedding_dimension)]
+    # shifted[i, k] = coordinate i + k, NaN past the end, which never recurs.
+    shifted = [np.lib.stride_tricks.sliding_window_view(np.append(c, np.full(m, np.nan)), m)[:m] for c in coords]
+    limit = radius * radius if radius > 0 else 0.0
+
+    def recurrent(others: list[np.ndarray]) -> np.ndarray:
+        return sum((c[:, None] - o) ** 2 for c, o in zip(coords, others)) < limit
+
+    diagonal, vertical, white = (np.zeros(m + 1, dtype=np.int64) for _ in range(3))
+    width = max(1, BAND_CELLS // m)
+    for lo in range(0, m, width):
+        band = recurrent([c[None, lo : lo + width] for c in coords])
+        vertical += np.bincount(_column_runs(band), minlength=m + 1)
+        white += np.bincount(_column_runs(~band), minlength=m + 1)
+        # Diagonals above the main one; those below mirror them and count as well.
+        above = recurrent([s[:, max(lo, 1) : lo + width] for s in shifted])
+        diagonal += 2 * np.bincount(_column_runs(above), minlength=m + 1)
+    return diagonal, vertical, white
+
+
+def _line_stats(counts: np.ndarray):
     """Points, long points, long lines, longest and entropy of a run histogram."""
-    points = weight * int(lengths.sum())
+    lengths = np.flatnonzero(counts)
+    points = int((lengths * counts[lengths]).sum())
     longest = int(lengths.max()) if lengths.size else 0
-    long_runs = lengths[lengths >= MIN_LINE]
-    long_points = weight * int(long_runs.sum())
-    long_lines = weight * int(long_runs.size)
-    if long_lines > 0:
-        counts = weight * np.unique(long_runs, return_counts=True)[1].astype(float)
-        entropy = math.log(long_lines) - float(np.sum(counts * np.log(counts))) / long_lines
-    else:
-        entropy = 0.0
+    lengths = lengths[lengths >= MIN_LINE]
+    long_points, long_lines = int((lengths * counts[lengths]).sum()), int(counts[lengths].sum())
+    held = counts[lengths].astype(float)
+    entropy = math.log(long_lines) - float(np.sum(held * np.log(held))) / long_lines if long_lines else 0.0
     return points, long_points, long_lines, longest, entropy
 
 
@@ -92,18 +105,10 @@ def _ratio(num: float, den: float):
 
 def window_measures(x, radius: float, embedding_dimension: int, time_delay: int) -> list:
     """The thirteen measures of one usable window, in ``MEASURES`` order."""
-    x = np.asarray(x, dtype=float)
-    m = x.size - (embedding_dimension - 1) * time_delay
-    dist2 = np.zeros((m, m))
-    for d in range(embedding_dimension):
-        coord = x[d * time_delay: d * time_delay + m]
-        diff = coord[:, None] - coord[None, :]
-        dist2 = dist2 + diff * diff
-    rec = dist2 < radius * radius if radius > 0 else np.zeros((m, m), dtype=bool)
-    # Upper-triangle diagonals; the lower triangle mirrors them, hence weight 2.
-    d_pts, d_long_pts, d_long, d_max, d_ent = _line_stats(_column_runs(_sheared(rec)[:, 1:]), weight=2)
-    v_pts, v_long_pts, v_long, v_max, v_ent = _line_stats(_column_runs(rec))
-    _, w_long_pts, w_long, w_max, w_ent = _line_stats(_column_runs(~rec))
+    histograms = line_histograms(np.asarray(x, dtype=float), radius, embedding_dimension, time_delay)
+    (d_pts, d_long_pts, d_long, d_max, d_ent), (v_pts, v_long_pts, v_long, v_max, v_ent), white = map(_line_stats, histograms)
+    _, w_long_pts, w_long, w_max, w_ent = white
+    m = len(histograms[0]) - 1
     return [
         v_pts / float(m * m),
         _ratio(d_long_pts, d_pts),
@@ -140,6 +145,22 @@ def _measurable(x, embedding_dimension: int, time_delay: int):
     return arr
 
 
+def _histogram_batch(embedding_dimension: int, time_delay: int, radius: float | None):
+    def count(signals: pd.Series) -> pd.Series:
+        out = []
+        for x in signals:
+            arr = _measurable(x, embedding_dimension, time_delay)
+            if arr is None:
+                out.append(None)
+                continue
+            r = default_radius(arr) if radius is None else float(radius)
+            found = zip(("diagonal", "vertical", "white_vertical"), line_histograms(arr, r, embedding_dimension, time_delay))
+            out.append([{"kind": kind, "length": n, "count": int(h[n])} for kind, h in found for n in np.flatnonzero(h).tolist()])
+        return pd.Series(out, dtype=object)
+
+    return count
+
+
 def _batch(embedding_dimension: int, time_delay: int, radius: float | None):
     names = [n for n, _ in MEASURES]
 
@@ -160,6 +181,12 @@ def _batch(embedding_dimension: int, time_delay: int, radius: float | None):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def line_counts(x: Column, embedding_dimension: int, time_delay: int, radius: float | None = None) -> Column:
+    """``array<struct<kind, length, count>>`` of each window's runs; NULL where it cannot be measured."""
+    run = _histogram_batch(embedding_dimension, time_delay, radius)
+    return F.pandas_udf(run, "array<struct<kind string, length bigint, count bigint>>")(x)
+
+
 def rqa_struct(x: Column, embedding_dimension: int, time_delay: int, radius: float | None = None) -> Column:
     """Struct of the thirteen measures of each window; all fields NULL where it cannot be measured."""
     if embedding_dimension < 1:

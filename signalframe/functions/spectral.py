@@ -1,4 +1,4 @@
-"""Fourier magnitudes, dominant bins and short-time spectra as array expressions.
+"""Fourier magnitudes, dominant bins and descriptors of short-time spectra as array expressions.
 
 The direct DFT is evaluated per bin with ``aggregate``; angles use
 ``(k * t) mod n`` so that large products keep full precision. For a real signal
@@ -18,20 +18,6 @@ from signalframe.functions.arrays import bind
 
 TWO_PI = 2.0 * math.pi
 
-# Cosine-sum coefficients a_0, a_1, ... of periodic tapers:
-# g[t] = sum_m (-1)^m * a_m * cos(2 * pi * m * t / P).
-COSINE_TAPERS: dict[str, list[float]] = {
-    "boxcar": [1.0],
-    "hann": [0.5, 0.5],
-    "hamming": [0.54, 0.46],
-    "blackman": [0.42, 0.5, 0.08],
-    "blackmanharris": [0.35875, 0.48829, 0.14128, 0.01168],
-    "nuttall": [0.3635819, 0.4891775, 0.1365995, 0.0106411],
-    "flattop": [0.21557895, 0.41663158, 0.277263158, 0.083578947, 0.006947368],
-}
-
-TAPER_NAMES = sorted([*COSINE_TAPERS, "bartlett"])
-
 
 def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
@@ -139,80 +125,6 @@ def dominant_bins(x: Column, top_n: int, half: Column | None = None) -> Column:
     return bind(bind(half if half is not None else half_magnitudes(x), pick), describe)
 
 
-def taper(name: str | list[float], length: Column) -> Column:
-    """Periodic taper of ``length`` samples, as an ``array<double>``."""
-    if isinstance(name, (list, tuple)):
-        return F.array(*[F.lit(float(v)) for v in name])
-    p = length.cast("double")
-    if name == "bartlett":
-        return F.transform(
-            F.sequence(F.lit(0), length - 1), lambda t: F.lit(1.0) - F.abs(F.lit(2.0) * t / p - F.lit(1.0))
-        )
-    if name not in COSINE_TAPERS:
-        raise ValueError(f"unknown taper {name!r}; use one of {TAPER_NAMES} or give the weights")
-    coeffs = COSINE_TAPERS[name]
-
-    def value(t: Column) -> Column:
-        total = F.lit(coeffs[0])
-        for m, a in enumerate(coeffs[1:], start=1):
-            sign = -1.0 if m % 2 else 1.0
-            total = total + F.lit(sign * a) * F.cos(F.lit(TWO_PI * m) * t / p)
-        return total
-
-    return F.transform(F.sequence(F.lit(0), length - 1), value)
-
-
-def stft_frames(
-    x: Column,
-    fs: float = 1.0,
-    window: str | list[float] = "hann",
-    nperseg: int = 256,
-    noverlap: int | None = None,
-) -> Column:
-    """Short-time magnitude spectra: ``struct(P, H, frames)``.
-
-    ``P = min(nperseg, n)``; overlap defaults to ``P // 2``; the signal gets
-    ``P // 2`` zeros at each end and zeros on the right to fill the last frame.
-    ``frames`` is ``array<array<double>>`` of one-sided magnitudes
-    ``|DFT(g * frame)[k]| / sum(g)`` for ``k = 0 .. P // 2``.
-    """
-    if nperseg < 1:
-        raise ValueError("nperseg must be positive")
-    n = F.size(x)
-    p = F.least(F.lit(nperseg), n)
-    overlap = F.floor(p / 2).cast("int") if noverlap is None else F.least(F.lit(noverlap), p - 1)
-    if noverlap is not None and noverlap < 0:
-        raise ValueError("noverlap must not be negative")
-    hop = p - overlap
-    half = F.floor(p / 2).cast("int")
-    frames = (F.ceil((n + 2 * half - p) / hop) + 1).cast("int")
-    total = (frames - 1) * hop + p
-    padded = F.concat(
-        F.array_repeat(F.lit(0.0), half), x, F.array_repeat(F.lit(0.0), total - n - half)
-    )
-
-    def with_taper(ctx: Column) -> Column:
-        g, tw, pad = ctx["g"], ctx["tw"], ctx["pad"]
-        gsum = _sum(g)
-
-        def frame(j: Column) -> Column:
-            seg = F.zip_with(F.slice(pad, j * hop + 1, p), g, lambda a, b: a * b)
-            return bind(
-                seg,
-                lambda sg: F.transform(
-                    F.sequence(F.lit(0), F.floor(p / 2).cast("int")),
-                    lambda k: bin_magnitude(sg, p, k, tw) / gsum,
-                ),
-            )
-
-        return F.struct(
-            p.alias("P"), hop.alias("H"), F.transform(F.sequence(F.lit(0), frames - 1), frame).alias("frames")
-        )
-
-    context = F.struct(taper(window, p).alias("g"), twiddles(p).alias("tw"), padded.alias("pad"))
-    return bind(context, with_taper)
-
-
 def frame_descriptors(mags: Column, p: Column, fs: float = 1.0) -> Column:
     """Spectral centroid, bandwidth and entropy (bits) of one frame's magnitudes."""
     eps = F.lit(1e-12)
@@ -233,46 +145,28 @@ def frame_descriptors(mags: Column, p: Column, fs: float = 1.0) -> Column:
     return bind(bind(_sum(mags) + eps, lambda total: F.transform(mags, lambda m: m / total)), from_weights)
 
 
-def stft_descriptors(
-    x: Column,
-    fs: float = 1.0,
-    window: str | list[float] = "hann",
-    nperseg: int = 256,
-    noverlap: int | None = None,
-) -> Column:
-    """Per-frame ``struct(centroid, bandwidth, entropy)`` array of the short-time spectrum.
-
-    The spectrum is bound once as a lambda variable, so the frame length used
-    by every bin's frequency is read from it instead of being recomputed.
-    """
-    return bind(
-        stft_frames(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap),
-        lambda s: F.transform(s["frames"], lambda m: frame_descriptors(m, s["P"], fs)),
-    )
+def stft_descriptors(frames: Column, x: Column, nperseg: int, fs: float = 1.0) -> Column:
+    """Per-frame ``struct(centroid, bandwidth, entropy)`` array of the short-time magnitudes ``frames`` of ``x``."""
+    p = F.least(F.lit(nperseg), F.size(x))
+    return F.transform(frames, lambda m: frame_descriptors(m, p, fs))
 
 
-def stft_cells(
-    x: Column,
-    fs: float = 1.0,
-    window: str | list[float] = "hann",
-    nperseg: int = 256,
-    noverlap: int | None = None,
-) -> Column:
-    """``array<struct<frame, bin, time, frequency, magnitude>>`` of the whole spectrogram."""
-    def cells(s: Column) -> Column:
-        per_frame = F.transform(
-            s["frames"],
+def stft_cells(frames: Column, x: Column, nperseg: int, noverlap: int | None = None, fs: float = 1.0) -> Column:
+    """``array<struct<frame, bin, time, frequency, magnitude>>`` of the short-time magnitudes ``frames`` of ``x``."""
+    p = F.least(F.lit(nperseg), F.size(x))
+    hop = p - (F.floor(p / 2).cast("int") if noverlap is None else F.least(F.lit(noverlap), p - 1))
+    return F.flatten(
+        F.transform(
+            frames,
             lambda mags, j: F.transform(
                 mags,
                 lambda m, k: F.struct(
                     j.cast("long").alias("frame"),
                     k.cast("long").alias("bin"),
-                    (j * s["H"] / F.lit(float(fs))).cast("double").alias("time"),
-                    (k * F.lit(float(fs)) / s["P"]).cast("double").alias("frequency"),
+                    (j * hop / F.lit(float(fs))).cast("double").alias("time"),
+                    (k * F.lit(float(fs)) / p).cast("double").alias("frequency"),
                     m.alias("magnitude"),
                 ),
             ),
         )
-        return F.flatten(per_frame)
-
-    return bind(stft_frames(x, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap), cells)
+    )

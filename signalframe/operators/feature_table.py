@@ -1,10 +1,9 @@
 """One wide feature row per window for a chosen set of families.
 
-Windows are formed once and checkpointed; the array families (ACF/PACF,
-dominant frequencies, short-time spectrum, wavelets, empirical modes) are
-projected together in one stage from that table. The recurrence measures are
-part of the same projection (NumPy over Arrow batches), so the wide row needs
-no join back on the window identity.
+Windows are formed once, and all families (ACF/PACF, dominant frequencies,
+short-time spectrum, wavelets, empirical modes, recurrence) are projected
+together in the stage that forms them, so the wide row needs neither a stored
+window table nor a join back on the window identity.
 """
 
 from __future__ import annotations
@@ -18,22 +17,15 @@ from signalframe.functions import autocorrelation as ac
 from signalframe.functions import fft_arrow, rqa_arrow
 from signalframe.functions import spectral as sp
 from signalframe.functions import wavelets as wv
-from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, bind, usable
+from signalframe.functions.arrays import bind, usable
+from signalframe.operators import features as fe
 from signalframe.operators import modes as md
 from signalframe.operators import recurrence as rq
 from signalframe.operators.windows import signal_windows
-from signalframe.session import materialize
 
 FAMILIES = ("acf_pacf", "fft", "stft", "wavelet", "emd", "rqa")
 
 
-def _field_getter(field: str):
-    def get(d):
-        return d[field]
-
-    return get
-
-
 def window_features(
     w: DataFrame,
     id_cols: Sequence[str],
@@ -70,15 +62,8 @@ def window_features(
         w = w.withColumn("_half", half)
         staged.append(F.when(usable(x, 2), sp.dominant_bins(x, top_n_frequencies, F.col("_half"))).alias("_fft"))
     if "stft" in families:
-        staged.append(
-            bind(
-                x,
-                lambda xs: F.when(
-                    usable(xs, 2),
-                    sp.stft_descriptors(xs, fs=fs, window=stft_window, nperseg=nperseg, noverlap=noverlap),
-                ),
-            ).alias("_stft")
-        )
+        w = w.withColumn("_frames", fft_arrow.short_time_magnitudes(x, stft_window, nperseg, noverlap))
+        staged.append(sp.stft_descriptors(F.col("_frames"), x, nperseg, fs).alias("_stft"))
     lv = level if level is not None else wv.max_level(size, len(wv.filters(wavelet)[0]))
     if "wavelet" in families:
         staged.append(bind(x, lambda xs: F.when(usable(xs, 1), wv.wavedec(xs, wavelet, lv))).alias("_bands"))
@@ -96,27 +81,11 @@ def window_features(
         cols += [F.col("_fft.frequencies").alias("frequencies"), F.col("_fft.magnitudes").alias("magnitudes"),
                  F.col("_fft.periods").alias("periods")]
     if "stft" in families:
-        for field in ("centroid", "bandwidth", "entropy"):
-            values = F.transform("_stft", _field_getter(field))
-            cols += [
-                F.when(F.col("_stft").isNotNull(), array_mean(values)).alias(f"spectral_{field}_mean"),
-                F.when(F.col("_stft").isNotNull(), array_pop_std(values)).alias(f"spectral_{field}_std"),
-            ]
+        cols += fe.descriptor_columns("_stft")
     if "wavelet" in families:
-        for i, name in enumerate(wv.band_names(lv)):
-            band = F.get(F.col("_bands"), i)
-            cols += [
-                array_mean(band).alias(f"{name}_mean"), array_pop_std(band).alias(f"{name}_std"),
-                F.array_max(band).alias(f"{name}_max"), F.array_min(band).alias(f"{name}_min"),
-                array_sum_squares(band).alias(f"{name}_energy"),
-            ]
+        cols += fe.band_columns("_bands", lv)
     if "emd" in families:
-        for i in range(max_imf):
-            comp = F.get(F.col("_modes"), i)
-            cols += [
-                array_mean(comp).alias(f"IMF_{i + 1}_mean"), array_pop_std(comp).alias(f"IMF_{i + 1}_std"),
-                array_sum_squares(comp).alias(f"IMF_{i + 1}_energy"),
-            ]
+        cols += md.mode_columns("_modes", max_imf)
     if "rqa" in families:
         cols += [F.col(f"_rqa.{c}").alias(c) for c in rq.RQA_COLUMNS]
     return first.select(*ids, *cols)
@@ -138,6 +107,6 @@ def feature_table(
     Returns ``keys…, window_id, start_pos, end_pos, window_start, window_end``
     followed by the feature columns of the chosen families.
     """
-    w = materialize(signal_windows(df, keys, order, value, size, stride, bucket=bucket))
+    w = signal_windows(df, keys, order, value, size, stride, bucket=bucket)
     ids = [*keys, "window_id", "start_pos", "end_pos", "window_start", "window_end"]
     return window_features(w, ids, size, families, **params)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import autocorrelation as ac
+from signalframe.functions import fft_arrow
 from signalframe.functions import spectral as sp
 from signalframe.functions import wavelets as wv
 from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares, bind, usable
@@ -64,8 +65,6 @@ def _with_half(df: DataFrame, ids: list[str], signal: str, method: str) -> DataF
     if method == "native":
         return df.select(*ids, signal)
     if method == "arrow":
-        from signalframe.functions import fft_arrow
-
         return df.select(*ids, signal, fft_arrow.half_magnitudes(F.col(signal)).alias("_half"))
     raise ValueError("method must be 'native' or 'arrow'")
 
@@ -134,9 +133,15 @@ def stft_spectrogram(
     """Short-time magnitude spectrogram: one row per ``(window, frame, bin)`` with time and frequency."""
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
-    return df.where(usable(x, 2)).select(
-        *ids, F.inline(bind(x, lambda xs: sp.stft_cells(xs, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)))
-    )
+    staged = df.select(*ids, signal, fft_arrow.short_time_magnitudes(x, window, nperseg, noverlap).alias("_frames"))
+    return staged.select(*ids, F.inline(sp.stft_cells(F.col("_frames"), x, nperseg, noverlap, fs)))
+
+
+def _described(df: DataFrame, ids: list[str], signal: str, fs: float, window: str | list[float], nperseg: int, noverlap: int | None) -> DataFrame:
+    """``_desc``, the descriptors of every frame; NULL for windows without a spectrum."""
+    x = F.col(signal)
+    staged = df.select(*ids, signal, fft_arrow.short_time_magnitudes(x, window, nperseg, noverlap).alias("_frames"))
+    return staged.select(*ids, sp.stft_descriptors(F.col("_frames"), x, nperseg, fs).alias("_desc"))
 
 
 def stft_frame_descriptors(
@@ -150,13 +155,7 @@ def stft_frame_descriptors(
 ) -> DataFrame:
     """Spectral centroid, bandwidth and entropy of every frame, one row per ``(window, frame)``."""
     ids = _ids(df, id_cols, signal)
-    x = F.col(signal)
-    desc = df.where(usable(x, 2)).select(
-        *ids,
-        bind(x, lambda xs: sp.stft_descriptors(xs, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)).alias(
-            "_desc"
-        ),
-    )
+    desc = _described(df, ids, signal, fs, window, nperseg, noverlap)
     return desc.select(*ids, F.posexplode("_desc").alias("frame", "_d")).select(
         *ids,
         F.col("frame").cast("long").alias("frame"),
@@ -173,6 +172,16 @@ def _field_getter(field: str):
     return get
 
 
+def descriptor_columns(desc: str) -> list[Column]:
+    """Mean and population standard deviation over the frames of each descriptor in the array column ``desc``."""
+    cols = []
+    for field in ("centroid", "bandwidth", "entropy"):
+        values = F.transform(desc, _field_getter(field))
+        cols.append(F.when(F.col(desc).isNotNull(), array_mean(values)).alias(f"spectral_{field}_mean"))
+        cols.append(F.when(F.col(desc).isNotNull(), array_pop_std(values)).alias(f"spectral_{field}_std"))
+    return cols
+
+
 def stft_features(
     df: DataFrame,
     fs: float = 1.0,
@@ -187,22 +196,7 @@ def stft_features(
     Unusable windows keep their row with NULL features.
     """
     ids = _ids(df, id_cols, signal)
-    x = F.col(signal)
-    desc = df.select(
-        *ids,
-        bind(
-            x,
-            lambda xs: F.when(
-                usable(xs, 2), sp.stft_descriptors(xs, fs=fs, window=window, nperseg=nperseg, noverlap=noverlap)
-            ),
-        ).alias("_desc"),
-    )
-    cols = []
-    for field in ("centroid", "bandwidth", "entropy"):
-        values = F.transform("_desc", _field_getter(field))
-        cols.append(F.when(F.col("_desc").isNotNull(), array_mean(values)).alias(f"spectral_{field}_mean"))
-        cols.append(F.when(F.col("_desc").isNotNull(), array_pop_std(values)).alias(f"spectral_{field}_std"))
-    return desc.select(*ids, *cols)
+    return _described(df, ids, signal, fs, window, nperseg, noverlap).select(*ids, *descriptor_columns("_desc"))
 
 
 def wavelet_coefficients(
@@ -248,6 +242,21 @@ def resolve_level(df: DataFrame, wavelet, level: int | None, size: int | None, s
     return wv.max_level(int(size), len(lo))
 
 
+def band_columns(bands: str, level: int) -> list[Column]:
+    """Mean, population std, max, min and energy of every band in the array column ``bands``."""
+    cols = []
+    for i, name in enumerate(wv.band_names(level)):
+        band = F.get(F.col(bands), i)
+        cols += [
+            array_mean(band).alias(f"{name}_mean"),
+            array_pop_std(band).alias(f"{name}_std"),
+            F.array_max(band).alias(f"{name}_max"),
+            F.array_min(band).alias(f"{name}_min"),
+            array_sum_squares(band).alias(f"{name}_energy"),
+        ]
+    return cols
+
+
 def wavelet_features(
     df: DataFrame,
     wavelet: str | tuple = "db4",
@@ -261,14 +270,4 @@ def wavelet_features(
     ids = _ids(df, id_cols, signal)
     x = F.col(signal)
     staged = df.select(*ids, bind(x, lambda xs: F.when(usable(xs, 1), wv.wavedec(xs, wavelet, lv))).alias("_bands"))
-    cols = []
-    for i, name in enumerate(wv.band_names(lv)):
-        band = F.get(F.col("_bands"), i)
-        cols += [
-            array_mean(band).alias(f"{name}_mean"),
-            array_pop_std(band).alias(f"{name}_std"),
-            F.array_max(band).alias(f"{name}_max"),
-            F.array_min(band).alias(f"{name}_min"),
-            array_sum_squares(band).alias(f"{name}_energy"),
-        ]
-    return staged.select(*ids, *cols)
+    return staged.select(*ids, *band_columns("_bands", lv))

@@ -12,7 +12,8 @@ Algorithm (Huang et al. 1998, with the stopping rules of Rilling et al. 2003):
    is a trend and decomposition stops.
 2. Envelopes are cubic splines (not-a-knot; natural for three knots) through
    the maxima and through the minima, with two extrema of each kind mirrored
-   past each end about the end sample.
+   past each end: about the extremum nearest to the end, or about the end
+   sample where that lies beyond the next extremum.
 3. The envelope mean is subtracted. A candidate is accepted when its extrema
    and zero crossings differ by at most one, no maximum is negative, no
    minimum is positive, its energy is at least 1e-10, and the change is small
@@ -35,7 +36,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions.arrays import array_mean, array_pop_std, array_sum_squares
@@ -74,6 +75,35 @@ def _value_at(h: np.ndarray, t: np.ndarray) -> np.ndarray:
     return h[lo]
 
 
+def _curvatures(h: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Second derivatives of the spline at its knots, from the knots' distances and the slopes between them.
+
+    The two end conditions are solved for the outer knots, which leaves a
+    tridiagonal system for the inner ones: one pass up and one down.
+    """
+    diag = 2 * (h[:-1] + h[1:])
+    lower, upper = h[:-1].copy(), h[1:].copy()
+    right = 6 * np.diff(slope)
+    if h.size > 2:  # the third derivative is continuous at the second knot and at the last but one
+        diag[0] += h[0] * (h[0] + h[1]) / h[1]
+        upper[0] -= h[0] ** 2 / h[1]
+        diag[-1] += h[-1] * (h[-2] + h[-1]) / h[-2]
+        lower[-1] -= h[-1] ** 2 / h[-2]
+    diag, lower, upper, right = diag.tolist(), lower.tolist(), upper.tolist(), right.tolist()
+    for i in range(1, len(diag)):
+        w = lower[i] / diag[i - 1]
+        diag[i] -= w * upper[i - 1]
+        right[i] -= w * right[i - 1]
+    inner = [right[-1] / diag[-1]]
+    for i in range(len(diag) - 2, -1, -1):
+        inner.append((right[i] - upper[i] * inner[-1]) / diag[i])
+    m = np.array([0.0, *reversed(inner), 0.0])
+    if h.size > 2:
+        m[0] = ((h[0] + h[1]) * m[1] - h[0] * m[2]) / h[1]
+        m[-1] = ((h[-2] + h[-1]) * m[-2] - h[-1] * m[-3]) / h[-2]
+    return m
+
+
 def _spline(knots_t: np.ndarray, knots_y: np.ndarray, t: np.ndarray) -> np.ndarray:
     """Cubic spline through the knots evaluated at ``t`` (not-a-knot; natural for 3 knots)."""
     order = np.argsort(knots_t, kind="stable")
@@ -86,20 +116,7 @@ def _spline(knots_t: np.ndarray, knots_y: np.ndarray, t: np.ndarray) -> np.ndarr
     if k == 2:
         return yk[0] + (yk[1] - yk[0]) * (t - tk[0]) / (tk[1] - tk[0])
     hs = np.diff(tk)
-    a = np.zeros((k, k))
-    b = np.zeros(k)
-    for i in range(1, k - 1):
-        a[i, i - 1] = hs[i - 1]
-        a[i, i] = 2 * (hs[i - 1] + hs[i])
-        a[i, i + 1] = hs[i]
-        b[i] = 6 * ((yk[i + 1] - yk[i]) / hs[i] - (yk[i] - yk[i - 1]) / hs[i - 1])
-    if k == 3:
-        a[0, 0] = 1.0
-        a[k - 1, k - 1] = 1.0
-    else:
-        a[0, 0], a[0, 1], a[0, 2] = hs[1], -(hs[0] + hs[1]), hs[0]
-        a[k - 1, k - 3], a[k - 1, k - 2], a[k - 1, k - 1] = hs[k - 2], -(hs[k - 3] + hs[k - 2]), hs[k - 3]
-    m = np.linalg.lstsq(a, b, rcond=None)[0]
+    m = _curvatures(hs, np.diff(yk) / hs)
     seg = np.clip(np.searchsorted(tk, t, side="right") - 1, 0, k - 2)
     t0, t1, h = tk[seg], tk[seg + 1], hs[seg]
     m0, m1, y0, y1 = m[seg], m[seg + 1], yk[seg], yk[seg + 1]
@@ -111,23 +128,33 @@ def _spline(knots_t: np.ndarray, knots_y: np.ndarray, t: np.ndarray) -> np.ndarr
     )
 
 
-def _mirrored(idx: np.ndarray, vals: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Knots with two extrema of the kind mirrored past each end about the end sample."""
-    left_t = -idx[:2][::-1]
-    left_y = vals[:2][::-1]
-    right_t = 2 * (n - 1) - idx[-2:][::-1]
-    right_y = vals[-2:][::-1]
-    return np.concatenate((left_t, idx, right_t)), np.concatenate((left_y, vals, right_y))
+def _past_start(first: float, maxima: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maxima and minima mirrored past time 0; rows are ``(time, value)``, in time order."""
+    peak = maxima[0, 0] < minima[0, 0]
+    near, far = (maxima, minima) if peak else (minima, maxima)
+    if (first > far[0, 1]) if peak else (first < far[0, 1]):
+        about, near_knots, far_knots = near[0, 0], near[1:3], far[:2]
+    else:  # the first sample is itself an extremum of the other kind
+        about, near_knots, far_knots = 0.0, near[:2], np.vstack(([[0.0, first]], far[:1]))
+    if any(not len(k) or 2 * about > k[-1, 0] for k in (near_knots, far_knots)):  # they would not reach past the start
+        about, near_knots, far_knots = 0.0, near[:2], far[:2]
+    near_knots, far_knots = (np.column_stack((2 * about - k[::-1, 0], k[::-1, 1])) for k in (near_knots, far_knots))
+    return (near_knots, far_knots) if peak else (far_knots, near_knots)
 
 
 def _envelope_mean(h: np.ndarray) -> np.ndarray | None:
-    maxima, minima = _extrema(h)
-    if maxima.size + minima.size <= 2 or maxima.size == 0 or minima.size == 0:
+    found = _extrema(h)
+    if found[0].size + found[1].size <= 2 or not found[0].size or not found[1].size:
         return None
     t = np.arange(h.size, dtype=float)
-    upper = _spline(*_mirrored(maxima, _value_at(h, maxima), h.size), t)
-    lower = _spline(*_mirrored(minima, _value_at(h, minima), h.size), t)
-    return (upper + lower) / 2.0
+    knots = [np.column_stack((at, _value_at(h, at))) for at in found]
+    turned = [np.column_stack((h.size - 1 - k[::-1, 0], k[::-1, 1])) for k in knots]
+    before, after = _past_start(h[0], *knots), _past_start(h[-1], *turned)
+    total = np.zeros(h.size)
+    for left, inside, right in zip(before, knots, after):
+        right = np.column_stack((h.size - 1 - right[:, 0], right[:, 1]))
+        total += _spline(*np.vstack((left, inside, right)).T, t)
+    return total / 2.0
 
 
 def _is_imf(new: np.ndarray, old: np.ndarray) -> bool:
@@ -237,18 +264,23 @@ def emd_modes(
     )
 
 
-def emd_features(
-    df: DataFrame, max_imf: int = 5, signal: str = "signal", id_cols: Sequence[str] | None = None
-) -> DataFrame:
-    """Mean, population std and energy of the first ``max_imf`` components (NULL when absent)."""
-    ids = _ids(df, id_cols, signal)
-    modes = _with_modes(df, ids, signal, max_imf)
+def mode_columns(modes: str, max_imf: int) -> list[Column]:
+    """Mean, population std and energy of the first ``max_imf`` components of the array column ``modes``."""
     cols = []
     for i in range(max_imf):
-        comp = F.get(F.col("_modes"), i)
+        comp = F.get(F.col(modes), i)
         cols += [
             array_mean(comp).alias(f"IMF_{i + 1}_mean"),
             array_pop_std(comp).alias(f"IMF_{i + 1}_std"),
             array_sum_squares(comp).alias(f"IMF_{i + 1}_energy"),
         ]
-    return modes.select(*ids, *cols)
+    return cols
+
+
+def emd_features(
+    df: DataFrame, max_imf: int = 5, signal: str = "signal", id_cols: Sequence[str] | None = None
+) -> DataFrame:
+    """Mean, population std and energy of the first ``max_imf`` components (NULL when absent)."""
+    ids = _ids(df, id_cols, signal)
+    modes = _with_modes(df, ids, signal, max_imf)
+    return modes.select(*ids, *mode_columns("_modes", max_imf))

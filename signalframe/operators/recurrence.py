@@ -154,10 +154,16 @@ def recurrence_lines(
     signal: str = "signal",
     id_cols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Histogram ``(window, kind, length, count)`` of diagonal, vertical and white vertical runs."""
+    """Histogram ``(window, kind, length, count)`` of diagonal, vertical and white vertical runs.
+
+    All runs of a window are counted in one pass, in the task that holds it.
+    """
+    from signalframe.functions import rqa_arrow
+
     _check(embedding_dimension, time_delay)
     ids = _ids(df, id_cols, signal)
-    return _lines(materialize(_prepared(df, ids, signal, embedding_dimension, time_delay, radius)), ids)
+    counted = df.select(*ids, rqa_arrow.line_counts(F.col(signal), embedding_dimension, time_delay, radius).alias("_lines"))
+    return counted.select(*ids, F.inline("_lines"))
 
 
 def _partial_lines(pairs: DataFrame, ids: list[str]) -> DataFrame:
@@ -195,22 +201,6 @@ def _recurrent_pairs(prep: DataFrame, ids: list[str]) -> DataFrame:
     return pairs.repartition(n, *ids) if ids else pairs.repartition(n)
 
 
-def _lines(prep: DataFrame, ids: list[str]) -> DataFrame:
-    pairs = _recurrent_pairs(prep, ids)
-    partial = _partial_lines(pairs, ids)
-    used = pairs.groupBy(*ids).agg(F.countDistinct("j").alias("_cols"))
-    # Columns without any recurrent cell are one white run of length M each.
-    empty_cols = join_null_safe(prep.select(*ids, "M"), used, ids, "left").select(
-        *ids,
-        F.col("M").alias("length"),
-        (F.col("M") - F.coalesce(F.col("_cols"), F.lit(0))).alias("count"),
-        F.lit("white_vertical").alias("kind"),
-    ).where(F.col("count") > 0)
-    return partial.unionByName(empty_cols).select(
-        *ids, "kind", F.col("length").cast("long").alias("length"), F.col("count").cast("long").alias("count")
-    )
-
-
 def _measures(kind: str, prefix: str):
     is_kind = F.col("kind") == kind
     long_line = is_kind & (F.col("length") >= MIN_LINE)

@@ -12,7 +12,9 @@ def build_session(master: str = "local[*]", app_name: str = "signalframe", **con
     """Return a session configured the way the jobs expect.
 
     AQE is on so that shuffle partition counts follow the data; the session
-    time zone is UTC because every table carries zone-less timestamps.
+    time zone is UTC because every table carries zone-less timestamps. Spark
+    deletes checkpoints that nothing refers to any more, which keeps
+    long-running streams from filling the shared folder.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -21,6 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "signalframe", **con
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():

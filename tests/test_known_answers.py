@@ -242,3 +242,42 @@ def test_wide_feature_rows_reject_bad_embedding(spark):
     for bad in ({"embedding_dimension": 0}, {"time_delay": 0}):
         with pytest.raises(ValueError):
             ft.window_features(df, ["window_id"], 3, families=["rqa"], **bad)
+
+
+def test_splines_reproduce_cubics():
+    def cubic(t):
+        return t**3 - 2 * t**2 + t - 1
+
+    for knots in ([-3.0, -1, 0, 2], [-3.0, -1, 0, 2, 5, 6, 9]):
+        t = np.linspace(knots[0], knots[-1], 40)
+        assert np.allclose(md._spline(np.array(knots), cubic(np.array(knots)), t), cubic(t))
+
+
+def test_extrema_are_mirrored_about_the_nearest_one_or_the_end_sample():
+    maxima, minima = np.array([[2.0, 5], [6, 4], [9, 6]]), np.array([[4.0, -1], [8, -2]])
+    # The first sample lies above the next minimum: about the maximum at 2.
+    above = md._past_start(0.0, maxima, minima)
+    assert [k.tolist() for k in above] == [[[-5, 6], [-2, 4]], [[-4, -2], [0, -1]]]
+    # It lies below: it is a minimum itself.
+    below = md._past_start(-3.0, maxima, minima)
+    assert [k.tolist() for k in below] == [[[-6, 4], [-2, 5]], [[-4, -1], [0, -3]]]
+    # One maximum only, so nothing is left to mirror about it: about the first sample.
+    few = md._past_start(0.0, maxima[:1], minima)
+    assert [k.tolist() for k in few] == [[[-2, 5]], [[-8, -2], [-4, -1]]]
+
+
+def test_recurrence_in_bands_equals_the_whole_matrix(monkeypatch):
+    from signalframe.functions import rqa_arrow
+
+    x = np.random.default_rng(5).normal(size=90)
+    whole = rqa_arrow.window_measures(x, 0.6, 2, 3)
+    monkeypatch.setattr(rqa_arrow, "BAND_CELLS", 700)
+    assert rqa_arrow.window_measures(x, 0.6, 2, 3) == whole
+
+
+def test_taper_weights_must_fit_the_segments(spark):
+    df = spark.createDataFrame([(0, [float(v) for v in range(8)])], "window_id int, signal array<double>")
+    with pytest.raises(ValueError, match="taper weights"):
+        fe.stft_features(df, window=[1.0] * 3, nperseg=4)
+    boxcar = fe.stft_features(df, window="boxcar", nperseg=4).first()
+    assert fe.stft_features(df, window=[1.0] * 4, nperseg=4).first() == boxcar

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalframe.operators.positions import day_bucket, hour_bucket, with_positions
 from signalframe.operators.windows import signal_windows
-from signalframe.plans import signals, windows
+from signalframe.plans import candle_features, signals, windows
 from signalframe.sources.storage import read_features, write_features
 from signalframe.sources.tables import read_table
 from tests.conftest import data_dir
@@ -33,7 +33,7 @@ def test_native_features_have_no_python_node(spark):
 
     from signalframe.operators import recurrence as rq
 
-    for job in (signals.acf_pacf_features, signals.stft_features):
+    for job in (signals.acf_pacf_features, candle_features.wavelet_features):
         text = plan_text(job(spark, data_dir("sf0.001")))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
     raw = read_table(spark, data_dir("sf0.001"), "raw_windows").select("window_id", "signal")
@@ -41,6 +41,7 @@ def test_native_features_have_no_python_node(spark):
     assert "ArrowEvalPython" not in joined and "BatchEvalPython" not in joined
     batched = plan_text(signals.rqa_features(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" in batched and "BatchEvalPython" not in batched
+    assert "Join" not in plan_text(rq.recurrence_lines(raw, id_cols=["window_id"]))
     native = plan_text(fe.dominant_frequencies(raw, 4, method="native"))
     assert "ArrowEvalPython" not in native
     assert "ArrowEvalPython" in plan_text(fe.dominant_frequencies(raw, 4, method="arrow"))
