@@ -9,7 +9,7 @@ the process early. Documents that agree in all registers of a band are compared
 Groups of copies may hold any share of the corpus, so no pairs within a group are listed. Texts with equal words count
 once. In every bucket the members are compared with one of them, the one that shares most buckets. Where that
 leaves several classes in a bucket, their members are dealt again by pairs of bands, which only close texts
-share, and compared with further members.
+share, and compared with further members until that finds no more links.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 24, 5
 #: Pairs of bands at these distances make the narrow buckets, 72 a document; a pair at the least similarity shares about 8.
 NARROW = (1, 2, 3)
-#: Comparisons of each member of a narrow bucket: rounds, and members compared with in each.
-ROUNDS, CENTRES = 2, 2
+#: Members of a narrow bucket that all others are compared with in each round; rounds end when one finds no link.
+CENTRES = 2
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -169,14 +169,15 @@ def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     open_ = left.select("id", "label").distinct().join(texts.select("id", "bands"), "id")
     narrow = F.flatten(F.array(*[F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i, d=d: F.xxhash64(F.get("bands", i), F.get("bands", (i + d) % BANDS))) for d in NARROW]))
     members = stored(_divided(open_.select("id", "label", F.explode(narrow).alias("bucket"))), "narrow-buckets")
-    for turn in range(ROUNDS):
-        links = _linked(members, [F.xxhash64("id", "bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)], sets, least)
+    turn = 0
+    # Every link joins two labels, so there are fewer of them after each round.
+    while not (links := _linked(members, [F.xxhash64("id", "bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)], sets, least)).isEmpty():
         # Both ends were members of narrow buckets; the new links join their labels.
         ends = members.select("id", "label").distinct()
         joined = components(renamed(renamed(links, "a", ends), "b", ends))
         labels = stored(renamed(labels.unionByName(ends).distinct(), "label", joined), "labels")
-        if turn + 1 < ROUNDS:
-            members = stored(_divided(renamed(members, "label", joined)), "narrow-buckets")
+        members = stored(_divided(renamed(members, "label", joined)), "narrow-buckets")
+        turn += 1
     # Back from texts to rows: copies share the label of their text.
     final = texts.select("w1", "w2", "copies", "id").join(labels, "id", "left").where("copies > 1 OR label IS NOT NULL")
     classes = final.select("w1", "w2", F.coalesce("label", "id").alias("label"))
