@@ -32,8 +32,8 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 24, 5
 #: Pairs of bands at these distances make the narrow buckets, 72 a document; a pair at the least similarity shares about 8.
 NARROW = (1, 2, 3)
-#: Members of a narrow bucket that all others are compared with in each round; rounds end when one finds no link.
-CENTRES = 2
+#: Members of a narrow bucket that all others are compared with in each round, each member once; rounds end when one finds no link.
+CENTRES = 4
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +133,17 @@ def _verified(least: float):
     return verify
 
 
-def _linked(members: DataFrame, ranks: list[Column], sets: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) between the first member of each bucket by each of ``ranks`` and the members with other labels."""
-    first = F.array_distinct(F.array(*[F.max(F.struct(rank.alias("rank"), "id", "label")) for rank in ranks])).alias("first")
-    centres = members.groupBy("bucket").agg(first).select("bucket", F.explode("first").alias("centre"))
-    centres = centres.select("bucket", F.col("centre.id").alias("b"), F.col("centre.label").alias("other"))
-    pairs = members.join(centres, "bucket").where("label != other").select(F.col("id").alias("a"), "b").distinct()
+def _with_centres(members: DataFrame, ranks: list[Column]) -> DataFrame:
+    """``members`` with the first member of their bucket by each of ``ranks``, of those that were not yet ``centres``."""
+    first = [F.max(F.when(~F.col("done"), F.struct(rank.alias("rank"), "id", "label"))) for rank in ranks]
+    named = F.transform(F.array_compact(F.array(*first)), lambda c: F.struct(c["id"].alias("id"), c["label"].alias("label")))
+    return members.join(members.groupBy("bucket").agg(F.array_distinct(named).alias("centres")), "bucket")
+
+
+def _linked(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between ``members`` and those centres of their buckets that have other labels."""
+    others = F.filter("centres", lambda c: c["label"] != F.col("label"))
+    pairs = members.select(F.col("id").alias("a"), F.explode(others).alias("centre")).select("a", F.col("centre.id").alias("b")).distinct()
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
@@ -146,9 +151,9 @@ def _linked(members: DataFrame, ranks: list[Column], sets: DataFrame, least: flo
 
 
 def _divided(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one label."""
-    several = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    return members.join(several.select("bucket"), "bucket", "left_semi")
+    """Members of the buckets that hold more than one label and a pair of members not yet compared."""
+    sums = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count_if(~F.col("done")).alias("open"))
+    return members.join(sums.where("low != high AND open > 1").select("bucket"), "bucket", "left_semi")
 
 
 def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -162,21 +167,25 @@ def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     members = stored(buckets.join(shared, "bucket").withColumn("label", F.col("id")), "buckets")
     fame = stored(members.groupBy("id").agg(F.sum("size").alias("fame")), "bucket-sums")
     sets = stored(rows.join(fame.select(F.col("id").alias(ROW)), ROW, "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"), "shingle-sets")
-    members = members.join(fame, "id")
-    labels = components(_linked(members, [F.col("fame")], sets, least))
+    members = members.withColumn("done", F.lit(False))
+    labels = components(_linked(_with_centres(members.join(fame, "id"), [F.col("fame")]), sets, least))
 
-    left = _divided(members.select("bucket", "id").join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")))
+    left = _divided(renamed(members, "label", labels))
     open_ = left.select("id", "label").distinct().join(texts.select("id", "bands"), "id")
     narrow = F.flatten(F.array(*[F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i, d=d: F.xxhash64(F.get("bands", i), F.get("bands", (i + d) % BANDS))) for d in NARROW]))
-    members = stored(_divided(open_.select("id", "label", F.explode(narrow).alias("bucket"))), "narrow-buckets")
+    members = stored(_divided(open_.select("id", "label", F.explode(narrow).alias("bucket")).withColumn("done", F.lit(False))), "narrow-buckets")
     turn = 0
-    # Every link joins two labels, so there are fewer of them after each round.
-    while not (links := _linked(members, [F.xxhash64("id", "bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)], sets, least)).isEmpty():
-        # Both ends were members of narrow buckets; the new links join their labels.
+    while True:
+        held = _with_centres(members, [F.xxhash64("id", "bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)])
+        links = _linked(held, sets, least)
+        if links.isEmpty():
+            break
+        # Both ends were members of narrow buckets; the new links join their labels, so there are fewer after each round.
         ends = members.select("id", "label").distinct()
         joined = components(renamed(renamed(links, "a", ends), "b", ends))
         labels = stored(renamed(labels.unionByName(ends).distinct(), "label", joined), "labels")
-        members = stored(_divided(renamed(members, "label", joined)), "narrow-buckets")
+        compared = F.col("done") | F.exists("centres", lambda c: c["id"] == F.col("id"))
+        members = stored(_divided(renamed(held.select("bucket", "id", "label", compared.alias("done")), "label", joined)), "narrow-buckets")
         turn += 1
     # Back from texts to rows: copies share the label of their text.
     final = texts.select("w1", "w2", "copies", "id").join(labels, "id", "left").where("copies > 1 OR label IS NOT NULL")
