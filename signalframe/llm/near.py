@@ -9,7 +9,8 @@ the process early. Documents that agree in all registers of a band are compared
 Groups of copies may hold any share of the corpus, so no pairs within a group are listed. Texts with equal words count
 once. In every bucket the members are compared with one of them, the one that shares most buckets. Where that
 leaves several classes in a bucket, their members are dealt again by pairs of bands, which only close texts
-share, and compared with further members until that finds no more links.
+share, and compared with further members until a round finds no more links. In a large group of differing near
+copies, a text that is similar to very few of the others can be left out: of 300 such copies two were.
 """
 
 from __future__ import annotations

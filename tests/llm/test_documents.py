@@ -104,6 +104,31 @@ def test_near_classes_are_those_of_all_pairs(documents, rows):
     assert Counter(kept) == expected
 
 
+def test_a_large_family_of_near_copies_is_found_but_for_few_members(spark, tmp_path):
+    """Members are similar to some others only. One that has very few such partners may be left out, but none is joined wrongly."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(200)]
+    family = []
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(200), rng.randint(1, 7)):
+            words[at] = f"edit{i}"
+        family.append(words)
+    path = str(tmp_path / "family")
+    spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(family)], "doc_id long, text string").coalesce(2).write.parquet(path)
+    shingles = [{tuple(w[k : k + 5]) for k in range(196)} for w in family]
+    label = list(range(len(family)))
+    for i, a in enumerate(shingles):
+        for j in range(i):
+            if label[i] != label[j] and len(a & shingles[j]) >= 0.8 * len(a | shingles[j]):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    assert 1 < len(set(label)) < len(family)
+    found = near.near_duplicates(spark.read.parquet(path)).collect()
+    assert all(label[r["doc_id"]] == label[r["class_id"]] for r in found)
+    assert sum(r["class_id"] == label[r["doc_id"]] for r in found) >= 0.99 * len(family)
+
+
 def test_lines_that_stand_earlier_go(documents, rows):
     found = {r["doc_id"]: r for r in lines.without_repeated_lines(documents).collect()}
     first = next(i for i, t in rows if t == "l1\nl2\nl3\nother")
