@@ -7,10 +7,10 @@ Jaccard similarity of their shingles. Arrivals later than the last first one can
 the process early. Documents that agree in all registers of a band are compared exactly.
 
 Groups of copies may hold any share of the corpus, so no pairs within a group are listed. Texts with equal words count
-once. In every bucket the members are compared with one of them, the one that shares most buckets. Where that
-leaves several classes in a bucket, their members are dealt again by pairs of bands, which only close texts
-share, and compared with further members until a round finds no more links. In a large group of differing near
-copies, a text that is similar to very few of the others can be left out: of 300 such copies two were.
+once. In every bucket the members are first compared with one of them, the one that shares most buckets. Where that
+leaves several classes among the others, every pair of members of different classes is compared inside the tasks,
+which return one link for each two classes they join. So all pairs that share a bucket are either compared or in one
+class already. The comparisons grow with the members outside a bucket's largest class times all its members.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.components import components, renamed
@@ -31,10 +31,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: 24 bands of 5 registers: a pair at the least similarity shares a band with probability 0.9999.
 BANDS, BAND_REGISTERS = 24, 5
-#: Pairs of bands at these distances make the narrow buckets, 72 a document; a pair at the least similarity shares about 8.
-NARROW = (1, 2, 3)
-#: Members of a narrow bucket that all others are compared with in each round, each member once; rounds end when one finds no link.
-CENTRES = 4
+#: Bytes of shingles in a block of bucket members; a task compares two blocks at a time.
+BLOCK_BYTES = 2_000_000
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +119,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             cuts = np.searchsorted(doc, np.arange(len(words.offsets))) * 4
             data = small.tobytes()
             sets = pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch[ROW].slice(words.first, len(sets)), sets], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch[ROW].slice(words.first, len(sets)), pa.array(np.diff(cuts)), sets], names=["id", "bytes", "shingles"])
 
 
 def _verified(least: float):
@@ -134,27 +132,72 @@ def _verified(least: float):
     return verify
 
 
-def _with_centres(members: DataFrame, ranks: list[Column]) -> DataFrame:
-    """``members`` with the first member of their bucket by each of ``ranks``, of those that were not yet ``centres``."""
-    first = [F.max(F.when(~F.col("done"), F.struct(rank.alias("rank"), "id", "label"))) for rank in ranks]
-    named = F.transform(F.array_compact(F.array(*first)), lambda c: F.struct(c["id"].alias("id"), c["label"].alias("label")))
-    return members.join(members.groupBy("bucket").agg(F.array_distinct(named).alias("centres")), "bucket")
-
-
-def _linked(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) between ``members`` and those centres of their buckets that have other labels."""
-    others = F.filter("centres", lambda c: c["label"] != F.col("label"))
-    pairs = members.select(F.col("id").alias("a"), F.explode(others).alias("centre")).select("a", F.col("centre.id").alias("b")).distinct()
+def _linked(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are similar."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     compared = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
     return stored(compared.mapInArrow(_verified(least), "a long, b long"), "links")
 
 
-def _divided(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one label and a pair of members not yet compared."""
-    sums = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count_if(~F.col("done")).alias("open"))
-    return members.join(sums.where("low != high AND open > 1").select("bucket"), "bucket", "left_semi")
+def joining_links(labels: np.ndarray, sets: list[np.ndarray], least: float) -> list[tuple[int, int]]:
+    """Pairs of labels to join so that all similar ``sets`` have one label; each pair of sets with different labels is compared."""
+    n, held = len(sets), np.array([len(s) for s in sets])
+    doc, item, weight = weighted(np.repeat(np.arange(n), held), np.concatenate(sets))
+    code = np.unique(item, return_inverse=True)[1]
+    holders = np.argsort(code, kind="stable")
+    first = np.concatenate(([0], np.cumsum(np.bincount(code))))
+    distinct, share = np.bincount(doc, minlength=n), weight / held[doc]
+    edges, repeats = np.concatenate(([0], np.cumsum(distinct))), distinct < held
+    names, counts = np.unique(labels, return_counts=True)
+    now, links = labels.copy(), []
+    for a in np.flatnonzero(labels != names[counts.argmax()]):
+        own = slice(edges[a], edges[a + 1])
+        start, size = first[code[own]], first[code[own] + 1] - first[code[own]]
+        at = holders[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+        both = np.bincount(doc[at], minlength=n)
+        other = now != now[a]
+        similar = other & (both / (distinct[a] + distinct - both) >= least)
+        if repeats.any():
+            # Probability Jaccard is at most the sum of the smaller shares.
+            bound = np.bincount(doc[at], np.minimum(np.repeat(share[own], size), share[at]), n)
+            for b in np.flatnonzero(other & ~similar & (repeats | repeats[a]) & (bound >= least - 1e-9)):
+                similar[b] = similarity(sets[a], sets[b]) >= least
+        joined = np.unique(now[similar])
+        links += [(int(now[a]), int(label)) for label in joined]
+        now[np.isin(now, joined)] = now[a]
+    return links
+
+
+def _compared(least: float):
+    def compare(block: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s, np.uint32) for s in block["shingles"].to_pylist()]
+        links = joining_links(block["label"].to_numpy(), sets, least)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return compare
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``members`` (``bucket``, ``id``, ``label``, ``bytes``) of buckets with several labels, in pairs of blocks ``i`` and ``j``.
+
+    Any two members of a bucket meet in a pair of blocks, except those of the largest label of a bucket of several blocks.
+    """
+    labels = members.groupBy("bucket", "label").agg(F.sum("bytes").alias("bytes"))
+    sums = labels.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("labels"), F.sum("bytes").alias("all"), F.max("bytes").alias("most"), F.max(F.struct("bytes", "label"))["label"].alias("largest")
+    )
+    whole = F.col("all") <= BLOCK_BYTES
+    rest = F.when(whole, 1).otherwise(F.ceil((F.col("all") - F.col("most")) / BLOCK_BYTES))
+    count = F.when(whole, 1).otherwise(rest + F.ceil(F.col("most") / BLOCK_BYTES))
+    plan = sums.where("labels > 1").select("bucket", "largest", rest.alias("rest"), count.alias("count"))
+    chance, large = F.xxhash64("id", "bucket"), (F.col("label") == F.col("largest")) & (F.col("count") > 1)
+    block = F.when(large, F.col("rest") + F.pmod(chance, F.col("count") - F.col("rest"))).otherwise(F.pmod(chance, F.col("rest")))
+    dealt = members.join(plan, "bucket").withColumn("block", block)
+    others = F.sequence(F.lit(0).cast("long"), F.when(large, F.col("rest")).otherwise(F.col("count")).cast("long") - 1)
+    met = F.filter(others, lambda other: (other != F.col("block")) | (F.col("count") == 1))
+    pairs = dealt.select("bucket", "id", "label", "block", F.explode(met).alias("other"))
+    return pairs.select("bucket", "id", "label", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
 
 def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
@@ -165,29 +208,22 @@ def near_classes(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
     )
     buckets = texts.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(buckets.join(shared, "bucket").withColumn("label", F.col("id")), "buckets")
+    members = stored(buckets.join(shared, "bucket"), "buckets")
     fame = stored(members.groupBy("id").agg(F.sum("size").alias("fame")), "bucket-sums")
-    sets = stored(rows.join(fame.select(F.col("id").alias(ROW)), ROW, "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"), "shingle-sets")
-    members = members.withColumn("done", F.lit(False))
-    labels = components(_linked(_with_centres(members.join(fame, "id"), [F.col("fame")]), sets, least))
-
-    left = _divided(renamed(members, "label", labels))
-    open_ = left.select("id", "label").distinct().join(texts.select("id", "bands"), "id")
-    narrow = F.flatten(F.array(*[F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i, d=d: F.xxhash64(F.get("bands", i), F.get("bands", (i + d) % BANDS))) for d in NARROW]))
-    members = stored(_divided(open_.select("id", "label", F.explode(narrow).alias("bucket")).withColumn("done", F.lit(False))), "narrow-buckets")
-    turn = 0
-    while True:
-        held = _with_centres(members, [F.xxhash64("id", "bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)])
-        links = _linked(held, sets, least)
-        if links.isEmpty():
-            break
-        # Both ends were members of narrow buckets; the new links join their labels, so there are fewer after each round.
-        ends = members.select("id", "label").distinct()
-        joined = components(renamed(renamed(links, "a", ends), "b", ends))
-        labels = stored(renamed(labels.unionByName(ends).distinct(), "label", joined), "labels")
-        compared = F.col("done") | F.exists("centres", lambda c: c["id"] == F.col("id"))
-        members = stored(_divided(renamed(held.select("bucket", "id", "label", compared.alias("done")), "label", joined)), "narrow-buckets")
-        turn += 1
+    sets = stored(
+        rows.join(fame.select(F.col("id").alias(ROW)), ROW, "left_semi").mapInArrow(_shingle_sets, "id long, bytes long, shingles binary"), "shingle-sets"
+    )
+    centres = members.join(fame, "id").groupBy("bucket").agg(F.max(F.struct("fame", "id"))["id"].alias("centre"))
+    others = stored(members.join(centres, "bucket").where("id != centre").select("bucket", "id", "centre"), "bucket-members")
+    labels = components(_linked(others.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), sets, least))
+
+    # The centres have been compared with all members of their buckets; what is left are pairs of others.
+    named = renamed(others.select("bucket", "id", F.col("id").alias("label")), "label", labels)
+    blocks = stored(_blocks(named.join(sets.select("id", "bytes"), "id")), "blocks")
+    compared = blocks.join(sets.select("id", "shingles"), "id").groupBy("bucket", "i", "j").applyInArrow(_compared(least), "a long, b long")
+    links = stored(compared, "links")
+    if not links.isEmpty():
+        labels = components(labels.select(F.col("id").alias("a"), F.col("label").alias("b")).unionByName(links))
     # Back from texts to rows: copies share the label of their text.
     final = texts.select("w1", "w2", "copies", "id").join(labels, "id", "left").where("copies > 1 OR label IS NOT NULL")
     classes = final.select("w1", "w2", F.coalesce("label", "id").alias("label"))

@@ -104,8 +104,10 @@ def test_near_classes_are_those_of_all_pairs(documents, rows):
     assert Counter(kept) == expected
 
 
-def test_a_large_family_of_near_copies_is_found_but_for_few_members(spark, tmp_path):
-    """Members are similar to some others only. One that has very few such partners may be left out, but none is joined wrongly."""
+@pytest.mark.parametrize("block_bytes", [near.BLOCK_BYTES, 20_000])
+def test_a_large_family_of_near_copies_is_found_whole(spark, tmp_path, monkeypatch, block_bytes):
+    """Members are similar to some others only, a few to a single one; small blocks spread a bucket over many tasks."""
+    monkeypatch.setattr(near, "BLOCK_BYTES", block_bytes)
     rng = random.Random(9)
     base = [f"w{i}" for i in range(200)]
     family = []
@@ -125,8 +127,7 @@ def test_a_large_family_of_near_copies_is_found_but_for_few_members(spark, tmp_p
                 label = [new if x == old else x for x in label]
     assert 1 < len(set(label)) < len(family)
     found = near.near_duplicates(spark.read.parquet(path)).collect()
-    assert all(label[r["doc_id"]] == label[r["class_id"]] for r in found)
-    assert sum(r["class_id"] == label[r["doc_id"]] for r in found) >= 0.99 * len(family)
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(label))
 
 
 def test_lines_that_stand_earlier_go(documents, rows):
