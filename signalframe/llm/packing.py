@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalframe.llm.tables import stored
-from signalframe.llm.tokens import coder, shared_ranks, tokenizer_file
+from signalframe.llm.tokens import coder, shared_file, tokenizer_file
 from signalframe.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -110,17 +110,23 @@ def packing_plan(counts: np.ndarray) -> np.ndarray:
     return np.array(sorted(places), dtype=np.int64).reshape(-1, 4)
 
 
-def token_pieces(documents: DataFrame, ranks_path: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, ranks_path: str | None = None, most: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None
+) -> DataFrame:
     """The pieces of every document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``ids`` (32-bit little-endian).
 
     A document is its text's ids and a final ``END_ID``; NULL is an empty text. Only documents of more than
-    ``most`` tokens are cut, into pieces of ``most``; what is over is the first piece.
+    ``most`` tokens are cut, into pieces of ``most``; what is over is the first piece. The tokenizer file names the added
+    tokens; a vocabulary given without one has none.
     """
-    ranks = shared_ranks(documents.sparkSession, ranks_path)
+    if ranks_path is None:
+        ranks_path, tokenizer_path = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_path or tokenizer_file("byte_bpe_50k.json")
+    ranks = shared_file(documents.sparkSession, ranks_path)
+    tokenizer = shared_file(documents.sparkSession, tokenizer_path) if tokenizer_path else None
     ids_type = dict(documents.dtypes)["doc_id"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = coder(ranks.value)
+        tokens = coder(ranks.value, tokenizer and tokenizer.value)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)
@@ -177,19 +183,19 @@ def packed(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.select(*columns, "_rank").mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def packed_documents(documents: DataFrame, ranks_path: str | None = None, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of every document stands in the packed sequences, without the ids themselves.
 
     Repeated rows are packed as documents of their own; an empty table gives an empty result; columns
     other than ``doc_id`` and ``text`` are ignored.
     """
-    pieces = token_pieces(documents, ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = token_pieces(documents, ranks_path, tokenizer_path=tokenizer_path)
     return packed(pieces.drop("ids"))
 
 
-def packed_sequences(documents: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def packed_sequences(documents: DataFrame, ranks_path: str | None = None, tokenizer_path: str | None = None) -> DataFrame:
     """The packed sequences themselves: ``sequence_id`` and ``ids`` (32-bit little-endian, at most 2048 ids)."""
-    placed = packed(token_pieces(documents, ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")))
+    placed = packed(token_pieces(documents, ranks_path, tokenizer_path=tokenizer_path))
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts, F.lit(b""), lambda a, p: F.concat(a, p["ids"]))
     return placed.groupBy("sequence_id").agg(joined.alias("ids"))

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 #: Pre-tokenization of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words remembered by a worker; with their ids about 80 MB.
 REMEMBERED = 300_000
 
-_coders: dict[int, "TokenCoder"] = {}
+_coders: dict[tuple[int, int], "TokenCoder"] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,16 +31,20 @@ class TokenCoder:
 
     A space between two visible characters always starts a new pre-token, so the words between such
     spaces are encoded one by one and looked up when they return. Texts with other runs of white
-    space next to a space are encoded in one piece.
+    space next to a space are encoded in one piece. Texts that contain an added token of the tokenizer
+    file, such as ``<|endoftext|>``, are encoded by the tokenizer itself, which gives that token its own id.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, tokenizer: bytes | None = None):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
         self.width = np.zeros(max(table.values()) + 1, dtype=np.int64)
         for token, rank in table.items():
             self.width[rank] = len(token)
         self.known: dict[str, bytes | None] = {}
+        self.tokenizer = Tokenizer.from_str(tokenizer.decode()) if tokenizer else None
+        added = json.loads(tokenizer)["added_tokens"] if tokenizer else []
+        self.added = re.compile("|".join(re.escape(token["content"]) for token in added) or r"(?!)")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
@@ -56,6 +63,7 @@ class TokenCoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
+        special = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if self.added.search(t)}
         parts = [t.split(" ") for t in texts]
         new = set(chain.from_iterable(parts)) - self.known.keys()
         if len(self.known) + len(new) > REMEMBERED:
@@ -63,21 +71,24 @@ class TokenCoder:
             new = set(chain.from_iterable(parts))
         self._learn(new)
         out = []
-        for text, words in zip(texts, parts):
+        for i, (text, words) in enumerate(zip(texts, parts)):
+            if i in special:
+                out.append(np.array(special[i], dtype="<u4").tobytes())
+                continue
             ids = [self.known[w] for w in words[1:]]
             out.append(self._ids(text).tobytes() if None in ids else self._ids(words[0]).tobytes() + b"".join(ids))
         return out
 
 
-def coder(ranks: bytes) -> TokenCoder:
-    """The worker's coder for a vocabulary, built once."""
-    key = hash(ranks)
+def coder(ranks: bytes, tokenizer: bytes | None = None) -> TokenCoder:
+    """The worker's coder for a vocabulary and its tokenizer file, built once."""
+    key = hash(ranks), hash(tokenizer)
     if key not in _coders:
-        _coders[key] = TokenCoder(ranks)
+        _coders[key] = TokenCoder(ranks, tokenizer)
     return _coders[key]
 
 
-def shared_ranks(spark: SparkSession, path: str):
-    """The vocabulary file (under 1 MB), read once by the driver program and sent to the executors."""
+def shared_file(spark: SparkSession, path: str):
+    """A vocabulary or tokenizer file (a few MB), read once by the driver program and sent to the executors."""
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())

@@ -13,9 +13,9 @@ from signalframe.llm import chat, packing, quotient_filter, tokens, warc
 
 
 def test_ids_equal_the_tokenizer_library():
-    texts = ["", " ", "a  b", " a\n b \n\nc\t d", "it's 12,5 % café x  ", "word " * 50 + "\n", "日本 語 \r\n x"]
-    with open(tokens.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
-        found = tokens.TokenCoder(file.read()).encode(texts)
+    texts = ["", " ", "a  b", " a\n b \n\nc\t d", "it's 12,5 % café x  ", "word " * 50 + "\n", "日本 語 \r\n x", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n"]
+    with open(tokens.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks, open(tokens.tokenizer_file("byte_bpe_50k.json"), "rb") as tokenizer:
+        found = tokens.TokenCoder(ranks.read(), tokenizer.read()).encode(texts)
     whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
@@ -51,6 +51,11 @@ def test_sequences_hold_all_ids(spark):
     assert packing.packed_documents(documents.limit(0)).count() == 0
 
 
+def test_added_tokens_keep_their_own_id_in_pieces(spark):
+    piece = packing.token_pieces(spark.createDataFrame([(1, "a <|endoftext|> b")], "doc_id long, text string")).first()
+    assert 50256 in np.frombuffer(piece["ids"], "<u4") and piece["length"] == 5
+
+
 def test_conversations_come_back(spark):
     """Made-up turns, full of strings that look like the template's own."""
     odd = ["<|end|>", "<\\|turn|>x<", "|>", "", None, "a\nb é\U0001f600", "</turn> ### Assistant:"]
