@@ -116,9 +116,10 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataF
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     sizes = stored(with_row(documents, "doc_id", "text", "source").select(ROW, "doc_id", "source", words.cast("long").alias("size")), "document-sizes")
     lengths = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "source-lengths")
-    found = lengths.groupBy("source").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("size")).alias("words")).collect()  # one row a source
-    totals = {r["source"]: (r["n"], r["words"]) for r in found}
-    targets = source_targets({s: words for s, (_, words) in totals.items()}, weights)
+    # One row a source. Sources without any words have their place in the order of weights too.
+    found = sizes.groupBy("source").agg(F.count_if(F.col("size") > 0).alias("n"), F.sum("size").alias("words")).collect()
+    targets = source_targets({r["source"]: r["words"] for r in found}, weights)
+    totals = {r["source"]: (r["n"], r["words"]) for r in found if r["words"]}
     rates = balanced_rates(lengths, totals, targets)
     rows = [(s, totals[s][1], targets[s], *rates.get(s, (-math.inf, 0.0)), totals[s][1] / totals[s][0], -(-totals[s][0] // GROUP)) for s in totals]
     schema = "name string, source_size long, target double, a double, b double, mean double, groups long"

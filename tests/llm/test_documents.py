@@ -188,6 +188,17 @@ def test_mix_meets_its_targets(spark):
         assert all(r["taken"] <= 3 * r["size"] for r in own)
 
 
+def test_sources_without_words_keep_their_place_in_the_order(spark, tmp_path):
+    rows = [(0, "", "a"), (1, None, "a"), *[(i, "x y z", "bc"[i % 2]) for i in range(2, 202)]]
+    path = str(tmp_path / "sources")
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(path)
+    found = mixing.mixed(spark.read.parquet(path)).collect()
+    targets = {r["doc_id"]: r["target"] for r in found}
+    assert len(found) == len(rows)
+    assert (targets[0], targets[1]) == (0, 0)
+    assert (targets[2], targets[3]) == pytest.approx((600 * 2 / 5, 600 * 3 / 5))
+
+
 def test_targets_stop_at_three_times_the_source():
     targets = mixing.source_targets({"a": 900, "b": 10, None: 90})
     assert targets["b"] == 30
