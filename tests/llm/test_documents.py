@@ -130,6 +130,31 @@ def test_a_large_family_of_near_copies_is_found_whole(spark, tmp_path, monkeypat
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(label))
 
 
+def test_pairs_at_the_least_similarity_are_found_among_less_similar_texts(spark, tmp_path):
+    """Templates with 30 pairs each: 0.8 within a pair, less between pairs. At most one pair in 3,000 may share no bucket."""
+    rng = random.Random(5)
+    rows = []
+    for template in range(100):
+        used: set[tuple[int, ...]] = set()
+        while len(used) < 60:
+            places = rng.sample(range(2, 36), 4)
+            halves = [tuple(sorted(places[:2])), tuple(sorted(places[2:]))]
+            if used.isdisjoint(halves):
+                used.update(halves)
+                for half in halves:
+                    words = [f"t{template}w{i}" for i in range(184)]
+                    for at in (0, 1):
+                        words[5 * at + 4] = f"pair{len(used)}"
+                    for at in half:
+                        words[5 * at + 4] = f"text{len(rows)}"
+                    rows.append((len(rows), " ".join(words)))
+    path = str(tmp_path / "templates")
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(4).write.parquet(path)
+    found = {r["doc_id"]: r["class_id"] for r in near.near_duplicates(spark.read.parquet(path)).collect()}
+    assert all(c in (i, i - i % 2) for i, c in found.items())
+    assert sum(found[i] != found[i + 1] for i in range(0, len(rows), 2)) <= 1
+
+
 def test_lines_that_stand_earlier_go(documents, rows):
     found = {r["doc_id"]: r for r in lines.without_repeated_lines(documents).collect()}
     first = next(i for i, t in rows if t == "l1\nl2\nl3\nother")
