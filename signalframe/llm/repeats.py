@@ -1,10 +1,10 @@
-"""Passages of 35 words or more that stand in the corpus more than once, by relative Lempel-Ziv parsing.
+"""Passages of 35 words or more that stand in the corpus more than once, by fingerprints of blocks and windows.
 
-The reference of the parse is the corpus itself. It is indexed as overlapping blocks, each around an anchor: a run of 18 words whose
+The corpus is indexed as overlapping blocks, each around an anchor: a run of 18 words whose
 fingerprint is the least of a 35-word window. What is an anchor depends on the words alone, so a
 repeated passage has the same anchors, and the same blocks, wherever it stands, and looking a block up
-by its fingerprints compares a document with the whole reference at once. A document is factored
-greedily into runs of blocks that the reference holds elsewhere. Only at the edges of such a run, in
+by its fingerprints compares a document with the whole corpus at once. Blocks that stand elsewhere
+too are repeated as a whole. Only in
 blocks whose anchor is known but whose whole is not, are single windows compared.
 """
 
