@@ -4,7 +4,8 @@ Every source gets a target number of words. Documents get repetition rates of
 the form ``exp(a + b * length)`` with ``a`` and ``b`` of their source: among all rates that
 meet the source's constraints these are nearest to taking each document once, in
 relative entropy. The constraints are the source's target of words and, so that
-hitting it favours neither short nor long documents, its mean document length.
+hitting it favours neither short nor long documents, its mean document length. Equal
+rates within a source meet both, so ``b`` is 0 in the solution.
 The dual problem is convex and smooth; Newton's method solves it for all sources at
 once, with gradients and Hessians summed by Spark.
 
