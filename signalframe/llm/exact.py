@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm import quotient_filter
-from signalframe.llm.tables import ROW, keep_rows, stored, with_row
+from signalframe.llm.tables import ROW, held_rows, keep_rows, numbered, opened, stored
+from signalframe.operators.broadcast import broadcast_if_small
 from signalframe.sources.tables import read_table
 
 
@@ -59,22 +60,26 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     Returns one row for each input row: its row number, ``doc_id``, ``keep_id`` (the
     largest ``doc_id`` of the group), ``group_size``, ``kept`` and ``text_sha256`` (of the
     text in lower case). Exactly one row of a group is kept; among rows that repeat the largest
-    ``doc_id`` it is the last one read. A NULL text counts as empty, a NULL ``doc_id`` as the smallest.
+    ``doc_id`` it is the last one in the order of reading. A NULL text counts as empty, a NULL ``doc_id`` as the smallest.
     Other columns are ignored; an empty table gives an empty result.
     """
-    ids = dict(documents.dtypes)["doc_id"]
-    source = documents.select("doc_id", "text")
+    return copy_groups(numbered(documents, "doc_id", "text"))
+
+
+def copy_groups(rows: DataFrame) -> DataFrame:
+    """``exact_duplicates`` of rows with stored numbers (``_row``, ``doc_id``, ``text``)."""
+    ids = dict(rows.dtypes)["doc_id"]
     prints = stored(
-        with_row(source).mapInArrow(
+        rows.mapInArrow(
             lambda batches: _digests(batches, False), f"{ROW} long, doc_id {ids}, fingerprint long, text_sha256 string"
         ),
         "text-digests",
     )
-    suspects = repeated_fingerprints(prints)
-    texts = source.select("text").mapInArrow(lambda batches: _digests(batches, True), "fingerprint long, text_sha256 string, bytes binary")
+    suspects = broadcast_if_small(stored(repeated_fingerprints(prints).select("fingerprint"), "repeated-fingerprints"))
+    texts = rows.select("text").mapInArrow(lambda batches: _digests(batches, True), "fingerprint long, text_sha256 string, bytes binary")
     # Grouping by the bytes themselves is the verification; copies are counted before they are moved.
     verified = (
-        texts.join(suspects.select("fingerprint"), "fingerprint", "left_semi")
+        texts.join(suspects, "fingerprint", "left_semi")
         .groupBy("text_sha256", "bytes")
         .agg(F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
@@ -94,7 +99,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row left of each group of equal texts; columns stay as they are."""
-    return keep_rows(documents, exact_duplicates(documents).where("kept"))
+    rows = held_rows(documents)
+    return keep_rows(rows, copy_groups(opened(rows, "doc_id", "text")).where("kept"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

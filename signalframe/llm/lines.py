@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.tables import ROW, with_row
+from signalframe.llm.tables import ROW, numbered
 from signalframe.sources.tables import read_table
 
 WINDOW = 3
@@ -21,7 +21,7 @@ def _lines(text: Column) -> Column:
 
 def _inked(lines: Column) -> Column:
     """Places and fingerprints of the lines with a visible character; white space at their ends doesn't count."""
-    placed = F.transform(lines, lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("at")))
+    placed = F.transform(lines, lambda line, i: F.struct(F.btrim(line, F.lit(" \t\r\x0b\x0c")).alias("line"), i.alias("at")))
     inked = F.filter(placed, lambda x: x["line"].rlike(r"\S"))
     return F.transform(inked, lambda x: F.struct(F.xxhash64(x["line"]).alias("a"), F.xxhash64(x["line"], F.lit(1)).alias("b"), x["at"].alias("at")))
 
@@ -34,7 +34,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     window goes, blank lines stay where they are. Blank lines are skipped when windows are formed; texts with
     fewer than three other lines are left alone. A NULL text comes back as empty. Extra columns are ignored.
     """
-    source = with_row(documents, "doc_id", "text")
+    source = numbered(documents, "doc_id", "text")
     windows = (
         source.select(ROW, "doc_id", _inked(_lines(F.col("text"))).alias("x"))
         .where(F.size("x") >= WINDOW)

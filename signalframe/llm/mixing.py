@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.tables import ROW, stored, with_row
+from signalframe.llm.tables import HELD, ROW, held_rows, opened, stored, with_row
 from signalframe.sources.tables import read_table
 
 #: No document is taken more often than this.
@@ -111,11 +111,16 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataF
     Returns for every input row its row number, ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its source, in
     words), ``copies`` and ``taken`` (words). A source's taken words miss its target by less than a short document for
     every ``GROUP`` of its documents. NULL is a source like others; documents without words are never taken. Repeated
-    rows count as documents of their own. Runs over the same files agree. Other columns are ignored.
+    rows count as documents of their own. Runs over the same rows agree, however these are read. Other columns are ignored.
     """
-    ids = dict(documents.dtypes)["doc_id"]
+    return row_copies(with_row(documents, "doc_id", "text", "source"), weights)
+
+
+def row_copies(source: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
+    """``mixed`` for numbered rows (``_row``, ``doc_id``, ``text``, ``source``), which are read once."""
+    ids = dict(source.dtypes)["doc_id"]
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    sizes = stored(with_row(documents, "doc_id", "text", "source").select(ROW, "doc_id", "source", words.cast("long").alias("size")), "document-sizes")
+    sizes = stored(source.select(ROW, "doc_id", "source", words.cast("long").alias("size")), "document-sizes")
     lengths = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "source-lengths")
     # One row a source. Sources without any words have their place in the order of weights too.
     found = sizes.groupBy("source").agg(F.count_if(F.col("size") > 0).alias("n"), F.sum("size").alias("words")).collect()
@@ -129,8 +134,9 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataF
         ROW, "doc_id", "source", "size",
         F.coalesce("source_size", F.lit(0).cast("long")).alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.coalesce(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), F.lit(0.0)).alias("rate"),
-        F.pmod(F.xxhash64("doc_id", ROW), F.coalesce("groups", F.lit(1).cast("long"))).alias("part"),
+        # Rounded, since sums in another order differ in their last digits; groups and ranks don't depend on row numbers.
+        F.round(F.coalesce(F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")), F.lit(0.0)), 9).alias("rate"),
+        F.pmod(F.xxhash64("doc_id", "size"), F.coalesce("groups", F.lit(1).cast("long"))).alias("part"),
     )
     copies = rated.groupBy("source", "part").applyInPandas(
         _rounded, f"{ROW} long, doc_id {ids}, size long, source_size long, target double, copies int"
@@ -140,10 +146,10 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataF
 
 def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """``documents`` as the mix takes them: each row as often as it has copies, or not at all."""
-    copies = mixed(documents, weights).where("copies > 0").select(ROW, "copies")
-    taken = with_row(documents).join(copies, ROW)
-    repeated = taken.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return repeated.select(*documents.columns)
+    rows = held_rows(documents)
+    copies = row_copies(opened(rows, "doc_id", "text", "source"), weights).where("copies > 0").select(ROW, "copies")
+    repeated = rows.join(copies, ROW).select(HELD, F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(f"{HELD}.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.llm.components import components, renamed
-from signalframe.llm.tables import ROW, keep_rows, stored, with_row
+from signalframe.llm.tables import ROW, held_rows, keep_rows, numbered, opened, stored
 from signalframe.llm.words import Words, mix, prefix_sums, run_hash, split_words
 from signalframe.sources.tables import read_table
 
@@ -238,8 +238,13 @@ def near_duplicates(documents: DataFrame, least: float = MIN_SIMILARITY) -> Data
     kept: that with the smallest ``doc_id`` (NULL last), and the first read of those. Texts without words, NULL
     included, are classes of their own. Other columns are ignored; an empty table gives an empty result.
     """
-    ids = with_row(documents, "doc_id")
-    classes = stored(near_classes(with_row(documents, "text"), least), "near-classes")
+    return near_groups(numbered(documents, "doc_id", "text"), least)
+
+
+def near_groups(rows: DataFrame, least: float = MIN_SIMILARITY) -> DataFrame:
+    """``near_duplicates`` of rows with stored numbers (``_row``, ``doc_id``, ``text``)."""
+    ids = rows.select(ROW, "doc_id")
+    classes = stored(near_classes(rows.select(ROW, "text"), least), "near-classes")
     named = classes.withColumnRenamed("id", ROW).join(ids, ROW)
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", ROW)
     groups = named.groupBy("label").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("class_size"))
@@ -255,7 +260,8 @@ def near_duplicates(documents: DataFrame, least: float = MIN_SIMILARITY) -> Data
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row left of each class of near duplicates; columns stay as they are."""
-    return keep_rows(documents, near_duplicates(documents).where("kept"))
+    rows = held_rows(documents)
+    return keep_rows(rows, near_groups(opened(rows, "doc_id", "text")).where("kept"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.tables import ROW, keep_rows, stored, with_row
+from signalframe.llm.tables import ROW, held_rows, keep_rows, opened, stored, with_row
 from signalframe.operators.broadcast import broadcast_if_small
 from signalframe.sources.tables import read_table
 
@@ -198,13 +198,19 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Repeated rows are judged alike; an empty table gives an empty result; columns other
     than ``doc_id``, ``text`` and ``lang`` are ignored.
     """
-    measures = stored(measured(with_row(documents, "doc_id", "text", "lang")), "text-measures")
+    return row_verdicts(with_row(documents, "doc_id", "text", "lang"), labels)
+
+
+def row_verdicts(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``quality_verdicts`` of numbered rows (``_row``, ``doc_id``, ``text``, ``lang``), which are read once."""
+    measures = stored(measured(rows), "text-measures")
     return judged(measures, certified_cutoffs(measures, labels))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that pass every rule; columns stay as they are."""
-    return keep_rows(documents, quality_verdicts(documents, labels).where("kept"))
+    rows = held_rows(documents)
+    return keep_rows(rows, row_verdicts(opened(rows, "doc_id", "text", "lang"), labels).where("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.tables import ROW, stored, with_row
+from signalframe.llm.tables import ROW, numbered, stored
 from signalframe.llm.words import Words, mix, prefix_sums, run_hash, split_words
 from signalframe.sources.tables import read_table
 
@@ -155,8 +155,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     ignored; an empty table gives an empty result.
     """
     ids = dict(documents.dtypes)["doc_id"]
-    factors = repeated_factors(with_row(documents, "text")).groupBy(ROW).agg(F.collect_list(F.struct("first", "last")).alias("factors"))
-    rows = with_row(documents, "doc_id", "text").join(factors, ROW, "left").select("doc_id", "text", "factors")
+    source = numbered(documents, "doc_id", "text")
+    factors = repeated_factors(source.select(ROW, "text")).groupBy(ROW).agg(F.collect_list(F.struct("first", "last")).alias("factors"))
+    rows = source.join(factors, ROW, "left").select("doc_id", "text", "factors")
     return rows.mapInArrow(_cleaned, f"doc_id {ids}, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 

@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 
 #: Pre-tokenization of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer runs of white space overflow the stack of tiktoken's pattern matcher; the tokenizer encodes their texts.
+LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 #: Words remembered by a worker; with their ids about 80 MB.
 REMEMBERED = 300_000
 
@@ -32,7 +34,8 @@ class TokenCoder:
     A space between two visible characters always starts a new pre-token, so the words between such
     spaces are encoded one by one and looked up when they return. Texts with other runs of white
     space next to a space are encoded in one piece. Texts that contain an added token of the tokenizer
-    file, such as ``<|endoftext|>``, are encoded by the tokenizer itself, which gives that token its own id.
+    file, such as ``<|endoftext|>``, are encoded by the tokenizer itself, which gives that token its own id; so are texts with
+    thousands of white space characters in a row.
     """
 
     def __init__(self, ranks: bytes, tokenizer: bytes | None = None):
@@ -47,12 +50,14 @@ class TokenCoder:
         self.added = re.compile("|".join(re.escape(token["content"]) for token in added) or r"(?!)")
 
     def _ids(self, text: str) -> np.ndarray:
+        if self.tokenizer and LONG_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, each with the space before it, in one call."""
-        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        self.known.update(dict.fromkeys(words))  # white space at a word's edge: no lookup for its text
+        plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace() and not (len(w) > 10000 and LONG_SPACE.search(w))]
+        self.known.update(dict.fromkeys(words))  # white space at a word's edge, or much of it: no lookup for its text
         ids = self._ids("".join(f" {w}" for w in plain))
         ends = np.cumsum([len(w.encode()) + 1 for w in plain], dtype=np.int64)
         cuts = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.tables import ROW, stored, with_row
+from signalframe.llm.tables import ROW, numbered, stored
 from signalframe.operators.broadcast import broadcast_if_small
 from signalframe.session import fresh_dir
 from signalframe.sources.tables import read_table
@@ -130,10 +130,11 @@ def archived(pages: DataFrame, folder: str) -> DataFrame:
     the payload. A task that is run again writes new files; the result lists only those that count.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = with_row(pages, "page_id", "html").select(ROW, "page_id", F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).alias("_n"))
+    source = numbered(pages, "page_id", "url", "html")
+    digests = source.select(ROW, "page_id", F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).alias("_n"))
     first = digests.where(F.col("_n") >= MIN_REVISIT_BYTES).groupBy("payload_digest").agg(F.count(F.lit(1)).alias("_copies"), F.min(F.struct("page_id", ROW)).alias("_first"))
     repeated = broadcast_if_small(stored(first.where("_copies > 1").select("payload_digest", "_first"), "repeated-payloads"))
-    rows = with_row(pages, "page_id", "url", "html").select(
+    rows = source.select(
         "*", F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes")
     )
     rows = rows.join(repeated, "payload_digest", "left").select(

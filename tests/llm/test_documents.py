@@ -163,6 +163,12 @@ def test_lines_that_stand_earlier_go(documents, rows):
     assert (found[later]["text"], found[later]["n_removed"]) == ("m\n", 3)
 
 
+def test_white_space_at_line_ends_does_not_matter(spark):
+    rows = [(1, "one\ntwo\nthree"), (2, "one\r\n two\t\r\nthree \r\nfour"), (3, "one\ntwo\nfour")]
+    found = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: "one\ntwo\nthree", 2: "four", 3: "one\ntwo\nfour"}
+
+
 def test_quality_measures(spark, documents, rows):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 1)], "doc_id long, quality int")
     expected = Counter()

@@ -14,6 +14,7 @@ from signalframe.llm import chat, packing, quotient_filter, tokens, warc
 
 def test_ids_equal_the_tokenizer_library():
     texts = ["", " ", "a  b", " a\n b \n\nc\t d", "it's 12,5 % café x  ", "word " * 50 + "\n", "日本 語 \r\n x", "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n"]
+    texts += [" " * 1_500_000, "a b" + "\n" * 1_500_000 + "c d", "x y\t" + "\n " * 5_000 + "z"]
     with open(tokens.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks, open(tokens.tokenizer_file("byte_bpe_50k.json"), "rb") as tokenizer:
         found = tokens.TokenCoder(ranks.read(), tokenizer.read()).encode(texts)
     whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
