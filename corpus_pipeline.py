@@ -15,7 +15,8 @@ from signalframe.llm.mixing import mix_documents
 from signalframe.llm.near import drop_near_duplicates
 from signalframe.llm.packing import packed_documents
 from signalframe.llm.quality import drop_low_quality
-from signalframe.llm.tables import stored
+from signalframe.llm.tables import remove_stored, temporary_tables
+from signalframe.session import fresh_dir
 from signalframe.sources.tables import read_table
 
 
@@ -54,8 +55,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``sf_dir``; returns the places in the packed sequences."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the ``documents`` table of ``sf_dir``; returns the places in the packed sequences.
+
+    A stage's intermediate tables, and the result it read, are deleted once its own result is written.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if last:
+            remove_stored(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs
