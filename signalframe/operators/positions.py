@@ -6,6 +6,10 @@ Instead the rows are cut into ordered buckets (for example days), the small
 table of per-bucket counts is prefix-summed, and each row's position is its
 bucket offset plus its row number within the bucket. Only the bucket counts
 are ever grouped by series.
+
+Where the order has no natural buckets, Spark samples it and cuts the sorted
+table into ranges of about equal size (``ranged_positions``), so a series of any
+order column, or with one very busy hour, is numbered by many tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signalframe.operators.broadcast import broadcast_if_small
+from signalframe.session import materialize
 
 
 def day_bucket(c: Column | str) -> Column:
@@ -35,12 +41,8 @@ def hour_bucket(c: Column | str) -> Column:
     return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
 
 
-def default_bucket(df: DataFrame, order: Sequence[str | Column]) -> Column:
-    """The hour of the first order column when it is a timestamp, its day when it is a date, else one bucket.
-
-    With one bucket a series is numbered by a single task; pass a bucket for
-    other order types when series can be long.
-    """
+def default_bucket(df: DataFrame, order: Sequence[str | Column]) -> Column | None:
+    """The hour of the first order column when it is a timestamp, its day when it is a date, else none."""
     first = order[0] if order else None
     if isinstance(first, str) and first in df.columns:
         kind = df.schema[first].dataType
@@ -48,7 +50,41 @@ def default_bucket(df: DataFrame, order: Sequence[str | Column]) -> Column:
             return hour_bucket(first)
         if isinstance(kind, T.DateType):
             return day_bucket(first)
-    return F.lit(0).cast("long")
+    return None
+
+
+def ranged_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    pos_col: str = "pos",
+    count_col: str = "series_rows",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``with_positions`` for any order columns: the table is sorted in sampled ranges of series and order.
+
+    A series spreads over as many ranges as its share of the rows. The sorted rows are stored once; a row's
+    position is its place in its range, plus the rows of its series in earlier ranges. That
+    takes one row for each range and series, which is all that is grouped by series.
+    """
+    series = F.struct(*keys) if keys else F.lit(0)
+    staged = df.withColumn("_series", series)
+    order_cols = ["_series", *[F.col(o) if isinstance(o, str) else o for o in order]]
+    ranges = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(
+        staged.repartitionByRange(ranges, *order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumn("_at", F.monotonically_increasing_id())
+        .withColumn("_range", F.expr("shiftright(_at, 33)"))
+    )
+    parts = placed.groupBy("_series", "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    own = Window.partitionBy("_series")
+    before = F.sum("_n").over(own.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select(
+        "_series", "_range", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_offset"), F.sum("_n").over(own).alias(count_col)
+    )
+    joined = placed.join(broadcast_if_small(offsets), ["_series", "_range"])
+    return joined.withColumn(pos_col, F.col("_at") + F.col("_offset")).drop("_series", "_range", "_at", "_offset")
 
 
 def with_positions(
@@ -63,8 +99,8 @@ def with_positions(
     """Add ``pos`` (0-based rank by ``order`` within ``keys``) and the series row count.
 
     ``bucket`` must be non-decreasing in ``order`` within a series (a NULL
-    bucket sorts first); by default it is ``default_bucket``. The order must be total within a series, otherwise
-    positions of tied rows are arbitrary.
+    bucket sorts first); by default it is ``default_bucket``, and ``ranged_positions`` does the work where that
+    has none. The order must be total within a series, otherwise positions of tied rows are arbitrary.
     Rows are shuffled once, by series and bucket, and numbered there; the
     per-bucket counts come from the numbered rows, so the input is read once.
 
@@ -77,6 +113,8 @@ def with_positions(
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     if bucket is None:
         bucket = default_bucket(df, order)
+    if bucket is None:
+        return ranged_positions(df.dropDuplicates() if distinct_rows else df, keys, order, pos_col, count_col)
     columns = list(df.columns)
     # The series is keyed by a struct of its keys: struct equality treats NULL
     # fields as equal, so NULL keys form a series without a null-safe join,
