@@ -271,3 +271,28 @@ def wavelet_features(
     x = F.col(signal)
     staged = df.select(*ids, bind(x, lambda xs: F.when(usable(xs, 1), wv.wavedec(xs, wavelet, lv))).alias("_bands"))
     return staged.select(*ids, *band_columns("_bands", lv))
+
+
+def wavelet_band_statistics(
+    df: DataFrame,
+    wavelet: str | tuple = "db4",
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row for each window and band, every window decomposed to the automatic depth of its own length.
+
+    Returns the ids, ``band``, ``level`` (the window's depth), ``mean``, ``std``, ``max``, ``min`` and ``energy``. A window too short for one
+    level gives a single band ``A``, the signal itself. Windows whose signal is unusable give no rows.
+    """
+    ids = _ids(df, id_cols, signal)
+    level = wv.own_level(F.col(signal), len(wv.filters(wavelet)[0]))
+    staged = df.where(usable(F.col(signal), 1)).select(*ids, signal, level.alias("_level"))
+    split = staged.select(*ids, "_level", F.posexplode(bind(F.col(signal), lambda xs: wv.wavedec(xs, wavelet, F.col("_level")))).alias("_at", "_band"))
+    band = F.col("_band")
+    return split.select(
+        *ids,
+        F.when(F.col("_at") == 0, F.lit("A")).otherwise(F.concat(F.lit("D"), F.col("_at"))).alias("band"),
+        F.col("_level").alias("level"),
+        array_mean(band).alias("mean"), array_pop_std(band).alias("std"), F.array_max(band).alias("max"),
+        F.array_min(band).alias("min"), array_sum_squares(band).alias("energy"),
+    )

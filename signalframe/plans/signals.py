@@ -75,6 +75,17 @@ def stft_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.stft_features(_signals(spark, tables_dir), id_cols=["window_id"])
 
 
+def stft_features_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of the short-time spectral descriptors of windows of 1024 samples and more."""
+    long = spread(read_table(spark, tables_dir, "long_windows").select("window_id", "signal"))
+    return fe.stft_features(long, id_cols=["window_id"])
+
+
+def wavelet_auto_level_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of the db4 bands of every window, each decomposed as deep as its own length allows."""
+    return fe.wavelet_band_statistics(_signals(spark, tables_dir), id_cols=["window_id"])
+
+
 def flatten_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-major 1-D signal of every nested window."""
     raw = spread(read_table(spark, tables_dir, "raw_windows").where(F.col("signal_2d").isNotNull()))

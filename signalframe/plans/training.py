@@ -6,13 +6,15 @@ folder, partitioned by ``split``.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from signalframe.operators import sequences as sq
+from signalframe.operators.distributions import distribution_distances
 from signalframe.operators.feature_table import feature_table
 from signalframe.operators.positions import day_bucket
+from signalframe.operators.scaling import correlations, fitted_scaling, scaled
 from signalframe.plans.market import label_pivot
 from signalframe.plans.sequences import with_split
 from signalframe.plans.windows import SIZE, STRIDE
@@ -113,14 +115,11 @@ def labelled_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_features(df: DataFrame, columns: list[str], label: str, keep: int, fit_split: str = "train") -> list[str]:
     """The ``keep`` columns with the largest absolute train-split correlation to ``label``.
 
-    One aggregate pass computes every correlation; only that single row of
-    statistics reaches the driver.
+    Columns without any spread on train are never chosen.
     """
     fit = df.where((F.col("split") == fit_split) & F.col(label).isNotNull())
-    row = fit.agg(*[F.corr(F.col(c).cast("double"), F.col(label).cast("double")).alias(c) for c in columns]).first()
-    scored = [(abs(row[c]), c) for c in columns if row[c] is not None and row[c] == row[c]]
-    scored.sort(key=lambda t: (-t[0], t[1]))
-    return [c for _, c in scored[:keep]]
+    found = correlations(fit, columns, label)
+    return sorted(found, key=lambda c: (-abs(found[c]), c))[:keep]
 
 
 SELECTED_FEATURES = 24
@@ -137,6 +136,61 @@ def feature_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SEQUENCE_WINDOWS = 8
+
+
+def store_feature_scaling(spark: SparkSession, table: DataFrame) -> str:
+    """Choose features and fit their scaling on the train rows of a labelled feature table; returns the stored path."""
+    chosen = select_features(table, scalar_feature_columns(table, [*ID_COLUMNS, "label_h1", "label_h15"]), "label_h1", SELECTED_FEATURES)
+    path = fresh_dir(spark, "feature_scaling")
+    fitted_scaling(table.where(F.col("split") == "train"), chosen).write.parquet(path)
+    return path
+
+
+def training_sequence_dataset(spark: SparkSession, tables_dir: str, scaling_path: str | None = None) -> DataFrame:
+    """Selected, scaled features of 8 consecutive labelled windows of a series, stored by split and read back.
+
+    Features and scaling follow from the train split alone. ``scaling_path`` names the stored scaling of an earlier
+    run, so that later data is prepared exactly as the model's own was; without it a new one is fitted and stored.
+    """
+    table = labelled_feature_table(spark, tables_dir)
+    scaling = spark.read.parquet(scaling_path or store_feature_scaling(spark, table))
+    rows, features = scaled(table.where(F.col("label_h1").isNotNull()), scaling)
+    samples = sq.sequence_samples(rows, ["series_id", "split"], ["window_end"], features, "label_h1", SEQUENCE_WINDOWS)
+    path = fresh_dir(spark, "training_sequences")
+    write_features(samples, path)
+    columns = ["series_id", "split", "idx", "end_time", "sequence", "label"]
+    return spark.read.schema(samples.select(*columns).schema).parquet(path).select(*columns)
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature's values in val and test are from those in train.
+
+    One row for each scalar feature and split: numbers of values, share of missing ones, shift of the mean in standard deviations
+    of train, and the Kolmogorov-Smirnov distance of the values, rounded to 9 decimals.
+    """
+    table = spark.read.parquet(store_feature_table(spark, tables_dir))
+    features = scalar_feature_columns(table, ID_COLUMNS)
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
+    values = table.select("split", F.inline(pairs))
+    stats = values.groupBy("feature", "split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
+    )
+    stats = materialize(stats)  # one row for each feature and split
+    ks = distribution_distances(values.withColumn("value", F.round("value", 9)), "feature", "value", "split", "train", SPLITS[1:])
+    train = stats.where("split = 'train'").select("feature", F.col("n").alias("n_train"), F.col("mean").alias("_mean"), F.col("std").alias("_std"))
+    wanted = spark.createDataFrame([(c, s) for c in features for s in SPLITS[1:]], "feature string, split string")
+    found = wanted.join(stats, ["feature", "split"], "left").join(train, ["feature"], "left").join(ks, ["feature", "split"], "left")
+    return found.select(
+        "feature", "split",
+        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_split"),
+        (1 - F.col("n") / F.col("rows")).alias("null_share"),
+        F.try_divide(F.col("mean") - F.col("_mean"), F.col("_std")).alias("mean_shift"),
+        "ks",
+    )
+
+
 def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic-regression direction model: fit on train, pick regularisation on val, score test.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.operators.asof import as_of_join
 from signalframe.operators.features import acf_features
 from signalframe.operators.positions import day_bucket, hour_bucket, with_positions
 from signalframe.operators.windows import signal_windows, window_rows
@@ -56,6 +57,37 @@ def candle_return_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return return_windows(read_clean_candles(spark, tables_dir))
 
 
+#: A live forecast runs so many seconds after a window's last bar has closed.
+DECISION_DELAY_S = 5
+
+
+def window_lookahead_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose closes a live forecast could not have known: bars that came late, or were revised later.
+
+    Every bar of a window is compared with the record of that bar that was the latest received when the forecast had to be made.
+    ``usable_live`` marks windows whose closes were all there and are still the same.
+    """
+    positioned = with_positions(read_clean_candles(spark, tables_dir), ["series_id"], ["open_time"], day_bucket("open_time"))
+    fields = {"open_time": "open_time", "close": "close", "interval_s": "interval_s"}
+    last = F.col("rows")[SIZE - 1]
+    windows = window_rows(positioned, ["series_id"], SIZE, STRIDE, fields).select(
+        "series_id", "window_id", last["open_time"].alias("window_end"), last["interval_s"].alias("_interval"), "rows"
+    )
+    decision = F.expr(f"window_end + make_dt_interval(0, 0, 0, _interval + {DECISION_DELAY_S})")
+    bars = windows.select("series_id", "window_id", "window_end", decision.alias("decision_time"), F.explode("rows").alias("_bar")).select(
+        "series_id", "window_id", "window_end", "decision_time", F.col("_bar.open_time").alias("open_time"), F.col("_bar.close").alias("close")
+    )
+    records = read_table(spark, tables_dir, "candles").select("series_id", "open_time", "received_at", "candle_id", "close")
+    # A bar has a handful of records and is in four windows, so its rows are few.
+    found = as_of_join(bars, records, ["series_id", "open_time"], "decision_time", "received_at", ["candle_id"], long_keys=False)
+    missing = F.col("known").isNull()
+    counted = found.groupBy("series_id", "window_id", "window_end", "decision_time").agg(
+        F.count_if(missing).cast("int").alias("missing_bars"),
+        F.count_if(~missing & ~F.col("known.close").eqNullSafe(F.col("close"))).cast("int").alias("changed_bars"),
+    )
+    return counted.withColumn("usable_live", (F.col("missing_bars") == 0) & (F.col("changed_bars") == 0))
+
+
 def return_window_acf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Autocorrelation at lags 1-10 of log returns over 64-return windows."""
     w = candle_return_windows(spark, tables_dir)
