@@ -4,7 +4,7 @@ Words are compared through an index of grams of different lengths. A gram is ext
 it is frequent among the words, so lists of words with a common gram stay short. One edit touches only the grams
 that lie over it. How many that can be at most follows from a word's own grams (its bound); two words one edit apart share
 all others. Of any ``bound + 1`` grams of a word at least one is therefore untouched, and the rarest are looked up: the
-lists of those are merged by a join on gram, place and length, and each pair found is verified.
+lists of those with equal gram, place and length are merged inside the tasks, and each likely pair is verified.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -32,6 +33,10 @@ FREQUENT = 50
 FREQUENT_GRAMS = 200_000
 #: A word's form is at least so many times as common.
 FORM_RATIO = 10
+#: First letters of a word that are compared before the words themselves.
+SIGNED = 12
+#: Pairs of one list compared at once.
+MERGED_PAIRS = 2_000_000
 #: Distinct words counted together before they leave a task.
 HELD_WORDS = 200_000
 
@@ -94,6 +99,56 @@ def looked_up(grams: list[tuple[str, int]], frequent: dict[str, int]) -> list[tu
     return sorted(grams, key=lambda g: (frequent.get(g[0], 0), g))[: bound + 1]
 
 
+def _alike(short: np.ndarray, other: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Whether words may be one edit apart, from 5 bits for each of their first letters: they must agree again after the first difference."""
+    differs = short ^ other
+    first = np.full(len(short), SIGNED)
+    some = differs != 0
+    first[some] = np.log2((differs[some] & -differs[some]).astype(np.float64)).astype(np.int64) // 5
+    left = 5 * np.maximum(SIGNED - 1 - first, 0)
+    rest = (short >> np.minimum(5 * (first + ~longer), 63)) ^ (other >> np.minimum(5 * (first + 1), 63))
+    return rest & ((np.int64(1) << left) - 1) == 0
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely pairs among the rows with equal keys, which follow each other: words of one length, and those with one letter more."""
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        key, letters, longer = (table[c].to_numpy() for c in ("key", "letters", "longer"))
+        own = np.flatnonzero(~longer)
+        first = np.searchsorted(key[own], key, side="left")
+        # Words of one length meet once: each with those before it.
+        last = np.where(longer, np.searchsorted(key[own], key, side="right"), np.cumsum(~longer) - 1)
+        sums = np.concatenate(([0], np.cumsum(last - first)))
+        at = 0
+        while at < len(key):
+            end = max(at + 1, int(np.searchsorted(sums, sums[at] + MERGED_PAIRS, side="right")) - 1)
+            n = (last - first)[at:end]
+            b = np.repeat(np.arange(at, end), n)
+            a = own[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[at:end], n)]
+            good = _alike(letters[a], letters[b], longer[b])
+            left, right = (table.select(["word", "n"]).take(pa.array(x[good])) for x in (a, b))
+            found = pa.table([left["word"], left["n"], right["word"], right["n"]], names=["word", "n", "other", "other_n"])
+            yield from found.combine_chunks().to_batches()
+            at = end
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = batch["key"].to_numpy()
+        cut = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
+        if held and (cut or held[-1]["key"][-1].as_py() != key[-1]):
+            yield from pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = []
+        elif cut:
+            yield from pairs(pa.Table.from_batches([batch.slice(0, cut)]))
+        held.append(batch.slice(cut))
+    if held:
+        yield from pairs(pa.Table.from_batches(held))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (``word``, ``n``) that differ by one inserted, deleted or replaced character, in both directions.
 
@@ -106,8 +161,8 @@ def near_words(words: DataFrame) -> DataFrame:
             rows, keys, places, letters = [], [], [], []
             for i, word in enumerate(batch["word"].to_pylist()):
                 sign = 0
-                for letter in word:
-                    sign ^= 1 << (ord(letter) * 37 % 63)
+                for letter in reversed(word[:SIGNED]):
+                    sign = sign << 5 | (ord(letter) % 31 + 1)
                 found = looked_up(word_grams(word, frequent.value), frequent.value)
                 rows += [i] * len(found)
                 letters += [sign] * len(found)
@@ -121,17 +176,18 @@ def near_words(words: DataFrame) -> DataFrame:
 
     grams = stored(words.mapInArrow(index, "word string, n long, gram long, at int, letters long"), "word-grams")
     size = F.length("word")
-    own = grams.select("word", "n", "letters", F.xxhash64("gram", "at", size).alias("key"))
     # In a word longer by one character an untouched gram stands at the same place or one further on.
-    longer = grams.select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("letters").alias("other_letters"),
-        F.explode(F.array(F.xxhash64("gram", "at", size), F.xxhash64("gram", "at", size - 1), F.xxhash64("gram", F.col("at") - 1, size - 1))).alias("key"),
+    places = F.array(
+        F.struct(F.lit(False).alias("longer"), F.xxhash64("gram", "at", size).alias("key")),
+        F.struct(F.lit(True).alias("longer"), F.xxhash64("gram", "at", size - 1).alias("key")),
+        F.struct(F.lit(True).alias("longer"), F.xxhash64("gram", F.col("at") - 1, size - 1).alias("key")),
     )
-    # One edit changes the parity of two letters at most, which is quick to test.
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2
-    once = (F.length("word") < F.length("other")) | (F.col("word") < F.col("other"))
-    one_edit = F.levenshtein("word", "other", 1) == 1
-    pairs = own.join(longer, (own["key"] == longer["key"]) & alike & once & one_edit).select("word", "n", "other", "other_n").distinct()
+    lists = grams.select("word", "n", "letters", F.inline(places)).repartition("key").sortWithinPartitions("key")
+    likely = lists.mapInArrow(_merged, "word string, n long, other string, other_n long")
+    near = likely.where(F.levenshtein("word", "other", 1) == 1)
+    # A pair may share several grams, and its words come in any order.
+    ends = F.array_sort(F.array(F.struct("word", "n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"))))
+    pairs = near.select(ends.alias("ends")).select(F.col("ends")[0]["word"].alias("word"), F.col("ends")[0]["n"].alias("n"), F.col("ends")[1]["word"].alias("other"), F.col("ends")[1]["n"].alias("other_n")).distinct()
     both = F.array(
         F.struct("word", F.col("other").alias("near"), F.col("other_n").alias("near_n")),
         F.struct(F.col("other").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")),
