@@ -35,8 +35,8 @@ FREQUENT_GRAMS = 200_000
 FORM_RATIO = 10
 #: First letters of a word that are compared before the words themselves.
 SIGNED = 12
-#: Pairs of one list compared at once.
-MERGED_PAIRS = 2_000_000
+#: Pairs compared at once: few enough for a core's cache.
+MERGED_PAIRS = 50_000
 #: Distinct words counted together before they leave a task.
 HELD_WORDS = 200_000
 
@@ -121,17 +121,20 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words of one length meet once: each with those before it.
         last = np.where(longer, np.searchsorted(key[own], key, side="right"), np.cumsum(~longer) - 1)
         sums = np.concatenate(([0], np.cumsum(last - first)))
-        at = 0
+        at, likely = 0, []
         while at < len(key):
             end = max(at + 1, int(np.searchsorted(sums, sums[at] + MERGED_PAIRS, side="right")) - 1)
             n = (last - first)[at:end]
             b = np.repeat(np.arange(at, end), n)
             a = own[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[at:end], n)]
             good = _alike(letters[a], letters[b], longer[b])
-            left, right = (table.select(["word", "n"]).take(pa.array(x[good])) for x in (a, b))
+            likely.append((a[good], b[good]))
+            at = end
+        a, b = (np.concatenate(x) for x in zip(*likely)) if likely else ([], [])
+        for first in range(0, len(a), MERGED_PAIRS):
+            left, right = (table.select(["word", "n"]).take(pa.array(x[first : first + MERGED_PAIRS])) for x in (a, b))
             found = pa.table([left["word"], left["n"], right["word"], right["n"]], names=["word", "n", "other", "other_n"])
             yield from found.combine_chunks().to_batches()
-            at = end
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
