@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.wavelets import filters
 from signalframe.operators.asof import as_of_join
 from signalframe.operators.distributions import distribution_distances
-from signalframe.plans import market, signals, training, windows
+from signalframe.plans import candle_features, market, signals, training, windows
 from signalframe.sources.candles import read_clean_candles
 from signalframe.sources.tables import read_table
 from tests.conftest import close, data_dir
@@ -193,3 +193,33 @@ def test_active_markets_are_within_five_percent(spark):
         assert set(got) == set(exact.index)
         for key, (size, distinct) in exact.iterrows():
             assert got[key][0] == size and abs(got[key][1] - distinct) <= 0.05 * distinct
+
+
+@pytest.mark.parametrize("name", ["sym4", "coif1", "db4", "haar"])
+def test_named_filters_are_orthonormal(name):
+    lo = np.array(filters(name)[0])
+    assert sum(lo) == pytest.approx(math.sqrt(2))
+    assert [float(np.dot(lo[k:], lo[: len(lo) - k])) for k in range(0, len(lo), 2)] == pytest.approx([1.0] + [0.0] * (len(lo) // 2 - 1), abs=1e-9)
+
+
+def test_wavelet_choice(spark):
+    expected: dict = {}
+    for r in windows.candle_close_windows(spark, data_dir("sf0.01")).collect():
+        for name in ("haar", "db4", "sym4", "coif1"):
+            x, (lo, hi), detail = r["signal"], filters(name), 0.0
+            for _ in range(3):
+                n = len(x)
+                reach = [[x[min(i % (2 * n), 2 * n - 1 - i % (2 * n))] for i in range(2 * o + 1, 2 * o + 1 - len(lo), -1)] for o in range((n + len(lo) - 1) // 2)]
+                detail += float(np.square(np.dot(reach, hi)).sum())
+                x = np.dot(reach, lo).tolist()
+            own = expected.setdefault(r["series_id"], {}).setdefault(name, [0, 0.0, 0.0])
+            own[0] += 1
+            own[1] += detail
+            own[2] += detail + float(np.square(x).sum())
+    found = candle_features.wavelet_choice(spark, data_dir("sf0.01")).collect()
+    assert len(found) == 4 * len(expected) > 0
+    for r in found:
+        n, detail, every = expected[r["series_id"]][r["wavelet"]]
+        assert r["windows"] == n and r["detail_share"] == pytest.approx(detail / every, rel=1e-6)
+        shares = sorted((d / e, w) for w, (_, d, e) in expected[r["series_id"]].items())
+        assert shares[r["rank"] - 1][1] == r["wavelet"]
