@@ -50,7 +50,7 @@ class TokenCoder:
         self.added = re.compile("|".join(re.escape(token["content"]) for token in added) or r"(?!)")
 
     def _ids(self, text: str) -> np.ndarray:
-        if self.tokenizer and LONG_SPACE.search(text):
+        if self.tokenizer and len(text) >= 10000 and LONG_SPACE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4")
 
