@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.llm.tables import stored
@@ -71,8 +71,11 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     total = marked.agg(F.sum("size")).first()[0] or 0
     # Fewer than total / limit grams of a length can each have more than limit places.
     limit = max(FREQUENT, math.ceil(len(lengths) * total / FREQUENT_GRAMS))
-    places = [F.transform(F.sequence(F.lit(1), F.col("size") + 3 - q), lambda i, q=q: F.substring("word", i, F.lit(q))) for q in lengths]
-    grams = marked.select(F.explode(F.concat(*places)).alias("gram")).groupBy("gram").count()
+
+    def of_length(q: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.col("size") + 3 - q), lambda i: F.substring("word", i, F.lit(q)))
+
+    grams = marked.select(F.explode(F.concat(*map(of_length, lengths))).alias("gram")).groupBy("gram").count()
     return dict(grams.where(F.col("count") > limit).collect())
 
 

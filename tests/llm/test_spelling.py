@@ -86,5 +86,13 @@ def test_an_untouched_gram_is_always_looked_up():
         assert a & (b | {(g, at - 1) for g, at in b if len(short) < len(long)}), (word, other, frequent)
 
 
+def test_frequent_grams_are_those_of_many_words(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "FREQUENT", 2)
+    words = ["running", "runners", "ringing", "singing", "singers"]
+    counts = Counter(f"^{w}$"[i : i + q] for w in words for q in (3, 4, 5) for i in range(len(w) + 3 - q))
+    found = spelling.frequent_grams(spark.createDataFrame([(w, 2) for w in words], "word string, n long"))
+    assert found == {g: n for g, n in counts.items() if n > 2} and "ing" in found
+
+
 def test_an_empty_table_has_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], SCHEMA)).count() == 0
