@@ -30,14 +30,21 @@ COSINE_TAPERS: dict[str, list[float]] = {
     "flattop": [0.21557895, 0.41663158, 0.277263158, 0.083578947, 0.006947368],
 }
 
-TAPER_NAMES = sorted([*COSINE_TAPERS, "bartlett"])
+TAPER_NAMES = sorted([*COSINE_TAPERS, "bartlett", "bohman", "cosine", "tukey"])
 
 
 def taper(name: str, length: int) -> np.ndarray:
-    """Periodic taper of ``length`` samples."""
+    """Periodic taper of ``length`` samples; ``tukey`` is flat over its middle half."""
     t = np.arange(length) / length
+    from_middle = np.abs(2.0 * t - 1.0)
     if name == "bartlett":
-        return 1.0 - np.abs(2.0 * t - 1.0)
+        return 1.0 - from_middle
+    if name == "bohman":
+        return (1.0 - from_middle) * np.cos(np.pi * from_middle) + np.sin(np.pi * from_middle) / np.pi
+    if name == "cosine":
+        return np.sin(np.pi * (np.arange(length) + 0.5) / (length + 1))
+    if name == "tukey":
+        return np.where(from_middle < 0.5, 1.0, 0.5 - 0.5 * np.cos(4.0 * np.pi * t))
     return sum((-1) ** m * a * np.cos(2 * np.pi * m * t) for m, a in enumerate(COSINE_TAPERS[name]))
 
 

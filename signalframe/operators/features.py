@@ -199,6 +199,24 @@ def stft_features(
     return _described(df, ids, signal, fs, window, nperseg, noverlap).select(*ids, *descriptor_columns("_desc"))
 
 
+def stft_taper_features(
+    df: DataFrame,
+    tapers: Sequence[str],
+    fs: float = 1.0,
+    nperseg: int = 256,
+    noverlap: int | None = None,
+    signal: str = "signal",
+    id_cols: Sequence[str] | None = None,
+) -> DataFrame:
+    """``stft_features`` under each of the named ``tapers``: one row per window and ``taper``, from one pass over the windows."""
+    ids = _ids(df, id_cols, signal)
+    x = F.col(signal)
+    frames = {name: f"_frames_{name}" for name in tapers}
+    staged = df.select(*ids, signal, *[fft_arrow.short_time_magnitudes(x, t, nperseg, noverlap).alias(c) for t, c in frames.items()])
+    rows = [F.struct(F.lit(t).alias("taper"), sp.stft_descriptors(F.col(c), x, nperseg, fs).alias("_desc")) for t, c in frames.items()]
+    return staged.select(*ids, F.inline(F.array(*rows))).select(*ids, "taper", *descriptor_columns("_desc"))
+
+
 def wavelet_coefficients(
     df: DataFrame,
     wavelet: str | tuple = "db4",

@@ -81,6 +81,11 @@ def stft_features_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.stft_features(long, id_cols=["window_id"])
 
 
+def stft_taper_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short-time spectral features of every window under three tapers that end more or less softly, to choose one."""
+    return fe.stft_taper_features(_signals(spark, tables_dir), ["cosine", "bohman", "tukey"], id_cols=["window_id"])
+
+
 def wavelet_auto_level_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the db4 bands of every window, each decomposed as deep as its own length allows."""
     return fe.wavelet_band_statistics(_signals(spark, tables_dir), id_cols=["window_id"])

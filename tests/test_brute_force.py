@@ -72,7 +72,11 @@ def test_dominant_frequencies(spark, scale):
         assert r.periods == [int(1 / abs(f)) for f in r.frequencies]
 
 
-def stft_ref(x):
+def hann(t, p):
+    return 0.5 - 0.5 * np.cos(2 * np.pi * t / p)
+
+
+def stft_ref(x, taper=hann):
     n = len(x)
     p = min(256, n)
     hop = p - p // 2
@@ -80,7 +84,7 @@ def stft_ref(x):
     frames = math.ceil((n + 2 * half - p) / hop) + 1
     total = (frames - 1) * hop + p
     padded = np.concatenate([np.zeros(half), np.asarray(x, float), np.zeros(total - n - half)])
-    g = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(p) / p)
+    g = np.array([taper(t, p) for t in range(p)])
     out = []
     for j in range(frames):
         seg = padded[j * hop: j * hop + p] * g
@@ -118,6 +122,32 @@ def test_stft_features(spark, scale):
         assert close(have, [float(v) for v in want], 1e-7, 1e-9), w
 
 
+def bohman(t, p):
+    u = abs(2 * t / p - 1)
+    return (1 - u) * math.cos(math.pi * u) + math.sin(math.pi * u) / math.pi
+
+
+TAPERS = {
+    "cosine": lambda t, p: math.sin(math.pi * (t + 0.5) / (p + 1)),
+    "bohman": bohman,
+    "tukey": lambda t, p: 1.0 if abs(2 * t / p - 1) < 0.5 else 0.5 - 0.5 * math.cos(4 * math.pi * t / p),
+}
+
+
+def test_taper_comparison(spark):
+    sigs = raw(spark, "odd")
+    rows = signals.stft_taper_comparison(spark, data_dir("odd")).collect()
+    got = {(r.window_id, r.taper): [*r][2:] for r in rows}
+    assert set(got) == {(w, t) for w in sigs for t in TAPERS} and len(got) == len(rows)
+    for (w, taper), have in got.items():
+        if not usable(sigs[w], 2):
+            assert have == [None] * 6
+        elif w % 5 == 0:  # the direct transform is slow
+            p, frames = stft_ref(sigs[w], TAPERS[taper])
+            d = np.array([descriptors(p, m) for m in frames])
+            assert close(have, [float(v) for c in range(3) for v in (d[:, c].mean(), d[:, c].std())], 1e-7, 1e-9), (w, taper)
+
+
 def recurrence_ref(x):
     v = np.stack([np.asarray(x[:-1], float), np.asarray(x[1:], float)], axis=1)
     m = len(v)

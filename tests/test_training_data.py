@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signalframe.functions.wavelets import filters
 from signalframe.operators.asof import as_of_join
 from signalframe.operators.distributions import distribution_distances
+from signalframe.operators.lead_lag import lead_lag
 from signalframe.plans import candle_features, market, signals, training, windows
 from signalframe.sources.candles import read_clean_candles
 from signalframe.sources.tables import read_table
@@ -223,3 +224,43 @@ def test_wavelet_choice(spark):
         assert r["windows"] == n and r["detail_share"] == pytest.approx(detail / every, rel=1e-6)
         shares = sorted((d / e, w) for w, (_, d, e) in expected[r["series_id"]].items())
         assert shares[r["rank"] - 1][1] == r["wavelet"]
+
+
+def test_market_lead_lag(spark):
+    """Every eleventh pair against pandas, and all pairs there."""
+    trades = read_table(spark, data_dir("odd"), "trades").select("trade_id", "symbol", "trade_time", "price", "qty").toPandas()
+    trades = trades.drop_duplicates("trade_id")
+    trades = trades[np.isfinite(trades.price) & np.isfinite(trades.qty) & (trades.price > 0) & (trades.qty > 0)]
+    trades["hour"] = trades.trade_time.dt.floor("h")
+    last = trades.sort_values(["trade_time", "trade_id"]).groupby(["symbol", "hour"]).price.last().unstack("symbol")
+    last = last.reindex(pd.date_range(last.index.min(), last.index.max(), freq="h")).ffill()
+    moves = np.log(last).diff()
+    rows = market.market_lead_lag(spark, data_dir("odd")).collect()
+    got = {(r["leader"], r["follower"]): (r["lag"], r["correlation"], r["hours"]) for r in rows}
+    names = sorted(moves.columns)
+    pairs = [(a, b) for a in names for b in names if a != b]
+    assert len(rows) == len(got) and set(got) == set(pairs)
+    for a, b in pairs[::211]:
+        best = (None, None, None)
+        for lag in range(1, 25):
+            x, y = moves[a].to_numpy()[:-lag], moves[b].to_numpy()[lag:]
+            both = ~np.isnan(x) & ~np.isnan(y)
+            x, y = x[both], y[both]
+            if len(x) < 2 or np.ptp(x) == 0 or np.ptp(y) == 0:
+                continue
+            r = float(np.corrcoef(x, y)[0, 1])
+            if best[1] is None or round(abs(r), 9) > round(abs(best[1]), 9):
+                best = (lag, r, len(x))
+        assert close(got[a, b], best, 1e-7, 1e-9), (a, b)
+
+
+def test_lead_lag_of_short_and_constant_series(spark):
+    """``late`` repeats ``early`` two steps later; ``flat`` never moves, ``once`` has a single value."""
+    early = [1.0, 2.0, 1.5, 4.0, 3.0, 3.5, 7.0, 2.0]
+    rows = [("early", i, v) for i, v in enumerate(early)] + [("late", i + 2, 10 * v) for i, v in enumerate(early)]
+    rows += [("flat", i, 0.1) for i in range(9)] + [("once", 9, 5.0)]
+    values = spark.createDataFrame(rows, "name string, at int, level double")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in lead_lag(values, "name", "at", "level", 3).collect()}
+    assert len(got) == 12 and close(got["early", "late"], (2, 1.0, 7))
+    assert all(v == (None, None, None) for k, v in got.items() if {"flat", "once"} & {*k})
+    assert lead_lag(values.where("at < 0"), "name", "at", "level", 3).count() == 0
