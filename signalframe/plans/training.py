@@ -1,7 +1,7 @@
 """Feature tables for training: build, store by split, read, normalise, select and model.
 
-The stored table lives below the session's shared folder, one table per input
-folder, partitioned by ``split``.
+The stored table lives below the session's shared folder, partitioned by ``split``. Jobs
+that only read it share one version until its input changes.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from signalframe.plans.windows import SIZE, STRIDE
 from signalframe.session import fresh_dir, materialize
 from signalframe.sources.candles import read_clean_candles
 from signalframe.sources.storage import read_features, write_features
-from signalframe.sources.tables import read_table
+from signalframe.sources.tables import read_table, table_path
+from signalframe.sources.versions import current_version
 
 SPLITS = ["train", "val", "test"]
 ID_COLUMNS = ["series_id", "window_id", "start_pos", "end_pos", "window_start", "window_end"]
@@ -47,6 +48,12 @@ def store_feature_table(spark: SparkSession, tables_dir: str) -> str:
     return path
 
 
+def current_feature_table(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the stored candle feature table; it is built only if candles or split ranges have changed since the last time."""
+    inputs = [table_path(tables_dir, name) for name in ("candles", "split_ranges")]
+    return current_version(spark, f"feature_table_{SIZE}_{STRIDE}", inputs, lambda: store_feature_table(spark, tables_dir))
+
+
 def window_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide feature table, written by split and read back."""
     return spark.read.parquet(store_feature_table(spark, tables_dir))
@@ -64,7 +71,7 @@ def feature_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_table_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The train split of the stored feature table with all its columns."""
-    return read_features(spark, store_feature_table(spark, tables_dir), split="train")
+    return read_features(spark, current_feature_table(spark, tables_dir), split="train")
 
 
 def scalar_feature_columns(df: DataFrame, exclude: list[str]) -> list[str]:
@@ -97,7 +104,7 @@ def normalise(df: DataFrame, columns: list[str], split_col: str = "split", fit_s
 
 def feature_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every split of the stored feature table scaled with train-split statistics, stored and read back."""
-    table = spark.read.parquet(store_feature_table(spark, tables_dir))
+    table = spark.read.parquet(current_feature_table(spark, tables_dir))
     cols = scalar_feature_columns(table, ID_COLUMNS)
     out = normalise(table, cols)
     path = fresh_dir(spark, "feature_table_normalised")
@@ -107,7 +114,7 @@ def feature_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored features with the horizon-1 and horizon-15 labels at each window's last bar."""
-    table = spark.read.parquet(store_feature_table(spark, tables_dir))
+    table = spark.read.parquet(current_feature_table(spark, tables_dir))
     labels = label_pivot(read_table(spark, tables_dir, "direction_labels")).withColumnRenamed("open_time", "window_end")
     return table.join(labels, ["series_id", "window_end"], "left")
 
@@ -169,7 +176,7 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row for each scalar feature and split: numbers of values, share of missing ones, shift of the mean in standard deviations
     of train, and the Kolmogorov-Smirnov distance of the values, rounded to 9 decimals.
     """
-    table = spark.read.parquet(store_feature_table(spark, tables_dir))
+    table = spark.read.parquet(current_feature_table(spark, tables_dir))
     features = scalar_feature_columns(table, ID_COLUMNS)
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
     values = table.select("split", F.inline(pairs))

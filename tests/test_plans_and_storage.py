@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from signalframe.operators.positions import day_bucket, hour_bucket, with_positions
 from signalframe.operators.windows import signal_windows
-from signalframe.plans import candle_features, signals, windows
+from signalframe.plans import candle_features, signals, training, windows
+from signalframe.session import fresh_dir
 from signalframe.sources.storage import read_features, write_features
 from signalframe.sources.tables import read_table
+from signalframe.sources.versions import current_version
 from tests.conftest import data_dir
 
 
@@ -160,3 +162,41 @@ def test_numbering_reads_and_shuffles_rows_once(spark):
     assert plan.count("FileScan") == 1, plan
     assert "ReusedExchange" in plan
     assert "SortMergeJoin" in plan
+
+
+def test_a_stored_table_is_built_again_only_for_changed_input(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(5).write.parquet(source)
+    built = []
+
+    def build() -> str:
+        built.append(fresh_dir(spark, "doubled"))
+        spark.read.parquet(source).selectExpr("2 * id AS id").write.parquet(built[-1])
+        return built[-1]
+
+    first = current_version(spark, f"doubled_{tmp_path.name}", [source], build)
+    assert current_version(spark, f"doubled_{tmp_path.name}", [source], build) == first and len(built) == 1
+    spark.range(5, 7).write.mode("append").parquet(source)
+    second = current_version(spark, f"doubled_{tmp_path.name}", [source], build)
+    assert built == [first, second]
+    assert spark.read.parquet(first).count() == 5 and spark.read.parquet(second).count() == 7
+
+
+def test_a_failed_build_leaves_no_version(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+
+    def fail() -> str:
+        raise RuntimeError("lost")
+
+    with pytest.raises(RuntimeError, match="lost"):
+        current_version(spark, f"failed_{tmp_path.name}", [source], fail)
+    assert current_version(spark, f"failed_{tmp_path.name}", [source], lambda: source) == source
+
+
+def test_jobs_share_the_stored_feature_table(spark, monkeypatch):
+    path = training.current_feature_table(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(training, "store_feature_table", lambda *_: pytest.fail("built again"))
+    assert training.current_feature_table(spark, data_dir("sf0.001")) == path
+    table = training.feature_table_read(spark, data_dir("sf0.001"))
+    assert table.where("split <> 'train'").count() == 0

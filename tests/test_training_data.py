@@ -86,7 +86,7 @@ def feature_table(spark):
     """The stored feature table, built once for all tests."""
     path = training.store_feature_table(spark, data_dir("sf0.01"))
     patch = pytest.MonkeyPatch()
-    patch.setattr(training, "store_feature_table", lambda *_: path)
+    patch.setattr(training, "current_feature_table", lambda *_: path)
     yield path
     patch.undo()
 
@@ -147,7 +147,7 @@ def test_train_sequences_follow_from_train_rows_alone(spark, feature_table, monk
         return sorted(map(str, found.collect()))
 
     before = train_samples()
-    monkeypatch.setattr(training, "store_feature_table", lambda *_: str(tmp_path / "altered"))
+    monkeypatch.setattr(training, "current_feature_table", lambda *_: str(tmp_path / "altered"))
     assert train_samples() == before != []
 
 
