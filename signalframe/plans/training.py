@@ -198,29 +198,27 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logistic-regression direction model: fit on train, pick regularisation on val, score test.
-
-    Features are z-scored with train statistics (missing values become the
-    train mean). Returns the scored test windows with the chosen
-    regularisation and its validation AUC.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+def model_rows(table: DataFrame) -> DataFrame:
+    """Labelled feature rows as a model takes them: z-scored with train statistics, missing values at the train mean."""
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    table = labelled_feature_table(spark, tables_dir).where(F.col("label_h1").isNotNull())
+    table = table.where(F.col("label_h1").isNotNull())
     cols = scalar_feature_columns(table, [*ID_COLUMNS, "label_h1", "label_h15"])
     scaled = normalise(table, cols).fillna(0.0, subset=cols)
-    data = materialize(
+    return materialize(
         VectorAssembler(inputCols=cols, outputCol="features").transform(
             scaled.withColumn("label", F.col("label_h1").cast("double"))
         ).select("series_id", "window_id", "window_end", "label_h1", "label", "features", "split")
     )
+
+
+def fit_direction_model(data: DataFrame):
+    """The logistic regression fitted on train whose regularisation does best on val, with that setting and its validation AUC."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
     train = data.where(F.col("split") == "train")
     val = data.where(F.col("split") == "val")
-    test = data.where(F.col("split") == "test")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     best = None
     for reg in (0.0, 0.01, 0.1):
@@ -229,10 +227,26 @@ def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         if best is None or (auc == auc and (best[1] != best[1] or auc > best[1])):
             best = (reg, auc, model)
     reg, auc, model = best
-    scored = model.transform(test)
-    return scored.select(
+    return model, reg, auc
+
+
+def scored_directions(model, data: DataFrame) -> DataFrame:
+    """Windows with the probability that the next close is higher."""
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(data).select(
         "series_id", "window_id", "window_end", F.col("label_h1").alias("label"),
         vector_to_array("probability")[1].alias("probability_up"),
         F.col("prediction").cast("int").alias("prediction"),
-        F.lit(reg).alias("reg_param"), F.lit(auc).alias("val_auc"),
     )
+
+
+def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic-regression direction model: fit on train, pick regularisation on val, score test.
+
+    Returns the scored test windows with the chosen regularisation and its validation AUC.
+    """
+    data = model_rows(labelled_feature_table(spark, tables_dir))
+    model, reg, auc = fit_direction_model(data)
+    scored = scored_directions(model, data.where(F.col("split") == "test"))
+    return scored.withColumns({"reg_param": F.lit(reg), "val_auc": F.lit(auc)})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.operators.asof import as_of_join
@@ -61,6 +61,11 @@ def candle_return_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 DECISION_DELAY_S = 5
 
 
+def decision_time(window_end: str, interval_s: str) -> Column:
+    """When a live forecast on the window that ends with the bar at ``window_end`` is made."""
+    return F.expr(f"{window_end} + make_dt_interval(0, 0, 0, {interval_s} + {DECISION_DELAY_S})")
+
+
 def window_lookahead_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows whose closes a live forecast could not have known: bars that came late, or were revised later.
 
@@ -73,8 +78,7 @@ def window_lookahead_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = window_rows(positioned, ["series_id"], SIZE, STRIDE, fields).select(
         "series_id", "window_id", last["open_time"].alias("window_end"), last["interval_s"].alias("_interval"), "rows"
     )
-    decision = F.expr(f"window_end + make_dt_interval(0, 0, 0, _interval + {DECISION_DELAY_S})")
-    bars = windows.select("series_id", "window_id", "window_end", decision.alias("decision_time"), F.explode("rows").alias("_bar")).select(
+    bars = windows.select("series_id", "window_id", "window_end", decision_time("window_end", "_interval").alias("decision_time"), F.explode("rows").alias("_bar")).select(
         "series_id", "window_id", "window_end", "decision_time", F.col("_bar.open_time").alias("open_time"), F.col("_bar.close").alias("close")
     )
     records = read_table(spark, tables_dir, "candles").select("series_id", "open_time", "received_at", "candle_id", "close")
