@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Two fixed rules reject very short and very repetitive texts. Further rules
-compare a measure of the text with a cutoff. A cutoff is used for a language
-only if labelled good documents prove, by an exact binomial test, that it
-rejects at most a set share of them; the tests' level is divided by their
-number, so all certified cutoffs hold together with the set confidence.
+compare a measure of the text with a cutoff. All rules are tightened together,
+step by step. For each language, labelled good documents must prove, by an
+exact binomial test at every step, that the rules together reject at most a set share
+of them; the first step that fails ends the language's tests. Tests in a fixed
+order need no correction among each other, so their level is only divided by the number of
+languages, and all certified cutoffs hold together with the set confidence.
 
 Everything here is DataFrame expressions; no text leaves the JVM.
 """
@@ -28,11 +30,13 @@ REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Measures that may get a cutoff: values above it reject. Cutoffs from strict to lax.
+#: Measures that may get a cutoff: values above it reject. One cutoff for each step, from lax to strict.
 RULES: dict[str, tuple[float, ...]] = {
-    "symbols_per_word": (0.01, 0.02, 0.05, 0.1, 0.2, 0.4, 0.8),
-    "duplicate_line_share": (0.1, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9),
+    "symbols_per_word": (0.8, 0.4, 0.2, 0.1, 0.05, 0.02, 0.01),
+    "duplicate_line_share": (0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.1),
+    "capital_share": (0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
 }
+STEPS = 7
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -107,7 +111,7 @@ def measured(documents: DataFrame) -> DataFrame:
     """Counts over the whole text of every document, and whether a fixed rule rejects it.
 
     Adds ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
-    (lines with a word that equal an earlier line), ``n_repeat_words`` and ``base_failed``.
+    (lines with a word that equal an earlier line), ``n_repeat_words``, ``n_lines`` (lines with a word), ``n_capitals`` and ``base_failed``.
     A NULL text has no words. ``documents`` needs the columns ``doc_id``, ``text`` and ``lang``.
     """
     text = F.coalesce("text", F.lit(""))
@@ -116,21 +120,29 @@ def measured(documents: DataFrame) -> DataFrame:
         _word_measures(text).alias("w"),
         _line_measures(text).alias("l"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        counted.select(ROW, "doc_id", "lang", "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines")
+        counted.select(ROW, "doc_id", "lang", "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines", "n_capitals")
         .withColumn("base_failed", failed)
     )
 
 
-def _measures() -> Column:
-    """The measures of ``RULES`` as a map of the rule's name to its value."""
-    values = {
+def _measures() -> dict[str, Column]:
+    """The measures of ``RULES`` by the rule's name."""
+    return {
         "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+        "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
     }
-    return F.create_map(*[x for name in RULES for x in (F.lit(name), values[name])])
+
+
+def _first_rejecting_step() -> Column:
+    """The laxest step, from 0, at which any rule rejects the document; ``STEPS`` where none does."""
+    values = _measures()
+    passed = [F.size(F.filter(F.array(*map(F.lit, cutoffs)), lambda c: values[name] <= c)) for name, cutoffs in RULES.items()]
+    return F.least(*passed)
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
@@ -155,26 +167,28 @@ def certified_cutoffs(measures: DataFrame, labels: DataFrame, max_false_rejectio
     """One row for each language and rule with a cutoff: ``lang``, ``rule``, ``cutoff``.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad; NULL is skipped, and so are documents whose
-    labels disagree). Among the cutoffs that pass the test, the one that rejects most bad documents is taken, and the
-    laxest of equals; a cutoff that rejects no more bad than good documents is never used. With probability of at least
-    ``1 - risk``, no cutoff rejects more than ``max_false_rejection`` of its language's good documents.
+    labels disagree). Among the steps that a language's tests certify, the one that rejects most bad documents is taken, and the
+    laxest of equals; a step that rejects no more bad than good documents is never used. With probability of at least
+    ``1 - risk``, the cutoffs of no language together reject more than ``max_false_rejection`` of its good documents.
     """
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
     known = known.where("quality = other").select("doc_id", (F.col("quality") > 0).alias("good"))
-    holdout = measures.where(~F.col("base_failed")).join(known, "doc_id").select("lang", "good", F.explode(_measures()).alias("rule", "value"))
-    grid = F.create_map(*[x for name, cutoffs in RULES.items() for x in (F.lit(name), F.array(*map(F.lit, cutoffs)))])
-    cell = holdout.select("lang", "rule", "good", "value", F.explode(grid[F.col("rule")]).alias("cutoff"))
-    rejected = F.col("value") > F.col("cutoff")
-    counts = cell.groupBy("lang", "rule", "cutoff").agg(
-        F.count_if("good").alias("n_good"),
-        F.count_if(F.col("good") & rejected).alias("good_rejected"),
-        F.count_if(~F.col("good") & rejected).alias("bad_rejected"),
+    holdout = measures.where(~F.col("base_failed")).join(known, "doc_id").select("lang", "good", _first_rejecting_step().alias("first"))
+    counts = holdout.groupBy("lang", "first").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    # One row for each language: the numbers of documents by the first step that rejects them.
+    by_lang = counts.groupBy("lang").agg(F.sum("good").alias("n_good"), F.collect_list(F.struct("first", "good", "bad")).alias("counts"))
+    rejected = lambda side: F.aggregate(
+        F.filter("counts", lambda c: c["first"] <= F.col("step")), F.lit(0).cast("long"), lambda total, c: total + c[side]
     )
-    tests = counts.agg(F.count(F.lit(1)).alias("tests"))
-    useful = counts.where("bad_rejected > good_rejected").crossJoin(F.broadcast(tests))  # one row
-    passed = useful.where(binomial_tail(F.col("good_rejected"), F.col("n_good"), max_false_rejection) <= risk / F.col("tests"))
-    best = F.max(F.struct("bad_rejected", "cutoff"))
-    return passed.groupBy("lang", "rule").agg(best["cutoff"].alias("cutoff"))
+    tests = by_lang.agg(F.count(F.lit(1)).alias("languages"))
+    steps = by_lang.crossJoin(F.broadcast(tests)).withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))))  # one row
+    tried = steps.select("lang", "step", "n_good", "languages", rejected("good").alias("good_rejected"), rejected("bad").alias("bad_rejected"))
+    # A stricter step rejects all that a laxer one does, so each step that passes comes before the first that fails.
+    passed = tried.where(binomial_tail(F.col("good_rejected"), F.col("n_good"), max_false_rejection) <= risk / F.col("languages"))
+    best = F.max(F.struct("bad_rejected", -F.col("step")))["col2"]
+    chosen = passed.where("bad_rejected > good_rejected").groupBy("lang").agg((-best).alias("step"))
+    cutoffs = [F.struct(F.lit(name).alias("rule"), F.get(F.array(*map(F.lit, values)), F.col("step")).alias("cutoff")) for name, values in RULES.items()]
+    return chosen.select("lang", F.inline(F.array(*cutoffs)))
 
 
 def judged(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -210,6 +210,27 @@ def test_cutoffs_reject_junk_and_keep_held_out_good_documents(spark):
     assert kept == {i for i in range(4000, 8000) if i % 8}
 
 
+def test_cutoffs_are_certified_by_language_for_all_rules_together(spark):
+    """Few labels certify nothing; where two rules share the bad documents, both reject; a rule that hits good documents stops the steps."""
+    rows = []
+    for lang, n in (("aa", 600), ("bb", 100), ("cc", 600)):
+        for i in range(n):
+            words = ["w%d" % (7 * i + k) for k in range(40)]
+            bad = i % 10 == 0
+            if bad:
+                words = [w + "###" for w in words] if i % 20 else ["W" * 9 + w[1:] for w in words]
+            elif lang == "cc" and i % 10 == 1:
+                words[:12] = [w + "#" for w in words[:12]]  # 0.3 symbols a word in good documents
+            rows.append((len(rows), " ".join(words), lang, int(not bad)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    measures = quality.measured(table.selectExpr("*", "doc_id AS _row"))
+    found = {(r["lang"], r["rule"]): r["cutoff"] for r in quality.certified_cutoffs(measures, table.select("doc_id", "quality")).collect()}
+    assert {lang for lang, _ in found} == {"aa", "cc"}
+    assert found["cc", "symbols_per_word"] >= 0.3
+    kept = {r["doc_id"] for r in quality.quality_verdicts(table, table.select("doc_id", "quality")).where("kept").collect()}
+    assert kept == {i for i, _, lang, good in rows if good or lang == "bb"}
+
+
 def test_mix_meets_its_targets(spark):
     table = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     found = mixing.mixed(table).join(table.select("doc_id", "source"), "doc_id").collect()
