@@ -122,6 +122,36 @@ def test_stft_features(spark, scale):
         assert close(have, [float(v) for v in want], 1e-7, 1e-9), w
 
 
+def test_stft_frame_descriptors(spark):
+    sigs = {w: x for w, x in raw(spark, "sf0.01").items() if usable(x, 2)}
+    got = {(r["window_id"], r["frame"]): tuple(r)[2:] for r in signals.stft_frame_descriptors(spark, data_dir("sf0.01")).collect()}
+    count = 0
+    for w, x in sigs.items():
+        p, frames = stft_ref(x)
+        count += len(frames)
+        for j, mags in enumerate(frames):
+            assert close(got[w, j], descriptors(p, mags), 1e-7, 1e-9), (w, j)
+    assert len(got) == count > 0
+
+
+def test_modes_add_up_to_the_signal(spark):
+    """Each usable window is the sum of at most five modes and one residue, the last component."""
+    sigs = {w: x for w, x in raw(spark, "sf0.01").items() if usable(x, 1)}
+    parts: dict = {}
+    for r in signals.emd_modes(spark, data_dir("sf0.01")).collect():
+        parts.setdefault(r["window_id"], {}).setdefault((r["imf"], r["is_residue"]), {})[r["idx"]] = r["value"]
+    assert parts and parts.keys() <= sigs.keys()
+    assert all(not np.any(sigs[w]) for w in sigs.keys() - parts.keys())
+    for w, found in parts.items():
+        x = np.asarray(sigs[w], float)
+        order = sorted(found)
+        assert [imf for imf, _ in order] == list(range(1, len(order) + 1))
+        assert not any(residue for _, residue in order[:-1])
+        assert sum(not residue for _, residue in order) <= 5
+        total = np.sum([[found[k][i] for i in range(len(x))] for k in order], axis=0)
+        assert np.allclose(total, x, rtol=1e-9, atol=1e-9 * max(1, np.abs(x).max())), w
+
+
 def bohman(t, p):
     u = abs(2 * t / p - 1)
     return (1 - u) * math.cos(math.pi * u) + math.sin(math.pi * u) / math.pi
