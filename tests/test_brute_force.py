@@ -72,6 +72,23 @@ def test_dominant_frequencies(spark, scale):
         assert r.periods == [int(1 / abs(f)) for f in r.frequencies]
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_nested_window_spectrum(spark, scale):
+    nested = read_table(spark, data_dir(scale), "raw_windows").where("signal_2d IS NOT NULL").select("window_id", "signal_2d").collect()
+    got = {r["window_id"]: r for r in signals.nested_window_spectrum(spark, data_dir(scale)).collect()}
+    assert got.keys() == {r["window_id"] for r in nested} and got
+    for w, rows in nested:
+        x = None if any(row is None for row in rows) else [v for row in rows for v in row]
+        if not usable(x, 2):
+            assert got[w]["frequencies"] is None and got[w]["magnitudes"] is None and got[w]["periods"] is None
+            continue
+        size = float(np.sum(np.abs(x)))
+        strongest = np.sort(np.abs(np.fft.fft(x))[1:])[-4:]
+        assert got[w]["n"] == len(x)
+        assert close(list(got[w]["magnitudes"]), strongest.tolist(), 1e-9, 1e-9 * size + 1e-9)
+        assert got[w]["periods"] == [int(1 / abs(f)) for f in got[w]["frequencies"]]
+
+
 def hann(t, p):
     return 0.5 - 0.5 * np.cos(2 * np.pi * t / p)
 

@@ -185,6 +185,23 @@ def test_wavelet_bands_of_every_windows_own_depth(spark):
         assert close(r["energy"], values[4], 1e-6, scale * scale * 1e6 + 1e-12)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_trade_size_quantiles_are_near_their_ranks(spark, scale):
+    """Each quantile is a size of that symbol, at most one hundredth of the trades away from its exact rank."""
+    trades = read_table(spark, data_dir(scale), "trades").dropDuplicates(["trade_id"]).toPandas()
+    good = trades[np.isfinite(trades["price"]) & (trades["price"] > 0) & np.isfinite(trades["qty"]) & (trades["qty"] > 0)]
+    sizes = {symbol: np.sort(group.to_numpy()) for symbol, group in good.groupby("symbol")["qty"]}
+    got = {r["symbol"]: tuple(r)[1:] for r in market.trade_size_quantiles_approx(spark, data_dir(scale)).collect()}
+    assert got.keys() == sizes.keys()
+    for symbol, (n, *found) in got.items():
+        own = sizes[symbol]
+        assert n == len(own)
+        for q, value in zip((0.5, 0.9, 0.99), found):
+            first, last = np.searchsorted(own, value) + 1, np.searchsorted(own, value, side="right")
+            assert first <= last  # it is one of the sizes
+            assert first - 0.01 * n - 1 <= q * n <= last + 0.01 * n + 1
+
+
 def test_active_markets_are_within_five_percent(spark):
     for scale in ("sf0.01", "odd"):
         trades = read_table(spark, data_dir(scale), "trades").dropDuplicates(["trade_id"]).toPandas()
