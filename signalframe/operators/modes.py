@@ -48,6 +48,10 @@ ENERGY_RATIO = 0.2
 STD_THRESHOLD = 0.2
 SVAR_THRESHOLD = 0.001
 MIN_ENERGY = 1e-10
+#: Samples of all windows that are sifted side by side, so that they stay in a core's cache.
+SIFTED_SAMPLES = 1 << 16
+#: Fewer windows of one length are sifted one by one.
+SIDE_BY_SIDE = 16
 
 
 def _extrema(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,19 +217,183 @@ def _modes_and_residue(signal: np.ndarray, max_imf: int) -> tuple[list[np.ndarra
     return modes, None
 
 
+def _turns(h: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]:
+    """Window, time and value of all interior maxima and of all minima; ``h`` has a window in each row."""
+    n = h.shape[1]
+    change = np.ones(h.shape, dtype=bool)
+    change[:, 1:] = np.diff(h, axis=1) != 0
+    start = np.append(np.flatnonzero(change), h.size)  # of each run of equal values
+    row, column = np.divmod(start, n)
+    value = h.ravel()[start[:-1]]
+    inner = (column[1:-1] > 0) & (column[2:] > 0)
+    rises, falls = value[1:] > value[:-1], value[1:] < value[:-1]
+    found = []
+    for before, after in ((rises, falls), (falls, rises)):
+        at = np.flatnonzero(before[:-1] & after[1:] & inner[:-1]) + 1
+        found.append((row[at], (column[at] + column[at + 1] - 1) / 2.0, value[at]))
+    return tuple(found)
+
+
+def _past_starts(first: np.ndarray, maxima: np.ndarray, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_past_start`` of many windows: the first three extrema of each are given as (time or value, place, window), NaN where missing.
+
+    Returns two mirrored maxima and minima in the same form, the one nearest to the start first.
+    """
+    peak = maxima[0, 0] < minima[0, 0]
+    near, far = np.where(peak, maxima, minima), np.where(peak, minima, maxima)
+    turns = np.where(peak, first > far[1, 0], first < far[1, 0])
+    about = np.where(turns, near[0, 0], 0.0)
+    sample = np.stack((np.zeros(first.size), first))
+    near_knots = np.where(turns, near[:, 1:], near[:, :2])
+    far_knots = np.where(turns, far[:, :2], np.stack((sample, far[:, 0]), axis=1))
+    reach = np.minimum(*(np.fmax(k[0, 0], k[0, 1]) for k in (near_knots, far_knots)))
+    short = ~(2 * about <= reach)
+    about = np.where(short, 0.0, about)
+    near_knots, far_knots = np.where(short, near[:, :2], near_knots), np.where(short, far[:, :2], far_knots)
+    near_knots[0], far_knots[0] = 2 * about - near_knots[0], 2 * about - far_knots[0]
+    return np.where(peak, near_knots, far_knots), np.where(peak, far_knots, near_knots)
+
+
+def _splines(t: np.ndarray, y: np.ndarray, knots: np.ndarray, n: int) -> np.ndarray:
+    """``_spline`` of many windows at the times ``0 .. n - 1``. Each column of ``t`` and ``y`` starts with so many ``knots``, at least 3."""
+    each = np.arange(knots.size)
+    place = np.arange(len(t))[:, None]
+    h = np.where(place[1:] < knots, np.diff(t, axis=0), 1.0)
+    slope = np.where(place[1:] < knots, np.diff(y, axis=0), 0.0) / h
+    used = place[1:-1] < knots - 1
+    diag = np.where(used, 2 * (h[:-1] + h[1:]), 1.0)
+    lower, upper = np.where(used, h[:-1], 0.0), np.where(used, h[1:], 0.0)
+    right = np.where(used, 6 * np.diff(slope, axis=0), 0.0)
+    long = each[knots > 3]
+    last = knots[long] - 2
+    a, b, c, d = h[0, long], h[1, long], h[last - 1, long], h[last, long]
+    diag[0, long] += a * (a + b) / b
+    upper[0, long] -= a**2 / b
+    diag[last - 1, long] += d * (c + d) / c
+    lower[last - 1, long] -= d**2 / c
+    for i in range(1, len(diag)):
+        w = lower[i] / diag[i - 1]
+        diag[i] -= w * upper[i - 1]
+        right[i] -= w * right[i - 1]
+    m = np.zeros(t.shape)
+    for i in range(len(diag) - 1, -1, -1):
+        m[i + 1] = (right[i] - upper[i] * m[i + 2]) / diag[i]
+    m[0, long] = ((a + b) * m[1, long] - a * m[2, long]) / b
+    m[last + 1, long] = ((c + d) * m[last, long] - d * m[last - 1, long]) / c
+
+    passed = np.where(place < knots, np.clip(np.ceil(t), 0, n), n).astype(int) + each * (n + 1)
+    passed = np.bincount(passed.ravel(), minlength=knots.size * (n + 1)).reshape(-1, n + 1)[:, :n].cumsum(axis=1)
+    at = np.clip(passed - 1, 0, knots[:, None] - 2) * knots.size + each[:, None]
+    times = np.arange(n, dtype=float)
+    to_next, since = t[1:].ravel()[at] - times, times - t[:-1].ravel()[at]
+    six = (6 * h).ravel()[at]
+    return (
+        m[:-1].ravel()[at] * (to_next * to_next * to_next) / six
+        + m[1:].ravel()[at] * (since * since * since) / six
+        + (y[:-1] / h - m[:-1] * h / 6).ravel()[at] * to_next
+        + (y[1:] / h - m[1:] * h / 6).ravel()[at] * since
+    )
+
+
+def _envelope_means(h: np.ndarray, turns: tuple) -> np.ndarray:
+    """``_envelope_mean`` of many windows, each with a maximum and a minimum among its ``turns``."""
+    windows, n = h.shape
+    each = np.arange(windows)
+    inside, counts, starts, ends = [], [], [], []
+    for row, time, value in turns:
+        count = np.bincount(row, minlength=windows)
+        rank = np.arange(row.size) - (np.cumsum(count) - count)[row]
+        knots = np.full((2, max(count.max(), 3) + 4, windows), np.nan)
+        knots[0, rank + 2, row], knots[1, rank + 2, row] = time, value
+        from_end = np.stack([knots[:, np.maximum(count + 1 - i, 0), each] for i in range(3)], axis=1)
+        from_end[0] = n - 1 - from_end[0]
+        inside.append(knots), counts.append(count), starts.append(knots[:, 2:5].copy()), ends.append(from_end)
+    total = np.zeros(h.shape)
+    for knots, count, before, after in zip(inside, counts, _past_starts(h[:, 0], *starts), _past_starts(h[:, -1], *ends)):
+        knots[:, 1], knots[:, 0] = before[:, 0], before[:, 1]
+        knots[0, count + 2, each], knots[1, count + 2, each] = n - 1 - after[0, 0], after[1, 0]
+        knots[0, count + 3, each], knots[1, count + 3, each] = n - 1 - after[0, 1], after[1, 1]
+        gap = np.isnan(before[0, 1])  # a single knot before the start
+        moved = np.minimum(np.arange(knots.shape[1])[:, None] + gap, knots.shape[1] - 1)
+        size = count + 4 - gap - np.isnan(after[0, 1])
+        total += _splines(knots[0][moved, each], knots[1][moved, each], size, n)
+    return total / 2.0
+
+
+def _are_imfs(new: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """``_is_imf`` of many windows."""
+    maxima, minima = _turns(new)
+    wrong = np.zeros(len(new), dtype=bool)
+    wrong[maxima[0][maxima[2] < 0]] = True
+    wrong[minima[0][minima[2] > 0]] = True
+    extrema = np.bincount(np.concatenate((maxima[0], minima[0])), minlength=len(new))
+    wrong |= np.abs(extrema - np.sum(new[:, :-1] * new[:, 1:] < 0, axis=1)) >= 2
+    wrong |= np.sum(new * new, axis=1) < MIN_ENERGY
+    diff = new - old
+    sq, spread, energy = np.sum(diff * diff, axis=1), np.ptp(old, axis=1), np.sum(old * old, axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.where(new != 0, diff / new, 0.0)
+        small = (spread > 0) & (sq / spread < SVAR_THRESHOLD)
+        small |= np.sum(ratio * ratio, axis=1) < STD_THRESHOLD
+        small |= (energy > 0) & (sq / energy < ENERGY_RATIO)
+    return small & ~wrong
+
+
+def decompose_all(signals: np.ndarray, max_imf: int = 5) -> list[tuple[list[np.ndarray], np.ndarray | None]]:
+    """Modes and residue of every row of ``signals``, the same as each gives alone.
+
+    All windows are sifted side by side, whichever of its modes each has got to, so a step costs few NumPy calls for all of them.
+    """
+    x = np.asarray(signals, dtype=float)
+    residue = x.copy()
+    modes: list[list[np.ndarray]] = [[] for _ in x]
+    count = np.zeros(len(x), dtype=int)
+    rows = np.flatnonzero(count < max_imf)
+    h, sifts = residue[rows], np.zeros(rows.size, dtype=int)
+    while rows.size:
+        turns = _turns(h)
+        peaks, valleys = (np.bincount(t[0], minlength=rows.size) for t in turns)
+        trend = peaks + valleys <= 2
+        ended = (sifts == 0) & (trend | (np.ptp(h, axis=1) < RANGE_THRESHOLD) | (np.sum(np.abs(h), axis=1) < TOTAL_POWER_THRESHOLD))
+        done = ~ended & (trend | (peaks == 0) | (valleys == 0))  # no envelopes: the mode stays as it is
+        sifted = ~(ended | done)
+        place = np.cumsum(sifted) - 1
+        if sifted.any():
+            old = h[sifted]
+            kept = [sifted[row] for row, _, _ in turns]
+            new = old - _envelope_means(old, tuple((place[row[k]], time[k], value[k]) for k, (row, time, value) in zip(kept, turns)))
+            h[sifted] = new
+            done[sifted] = _are_imfs(new, old) | (sifts[sifted] + 1 == MAX_SIFTS)
+        sifts += 1
+        for i in np.flatnonzero(done):
+            modes[rows[i]].append(h[i].copy())
+        found = rows[done]
+        residue[found] -= h[done]
+        count[found] += 1
+        h[done], sifts[done] = residue[found], 0
+        left = ~ended & (count[rows] < max_imf)
+        rows, h, sifts = rows[left], h[left], sifts[left]
+    scale = np.maximum(np.max(np.abs(x), axis=1), 1.0)
+    zero = np.all(np.abs(residue) <= 1e-12 * scale[:, None], axis=1)
+    return [(m, None if z else r) for m, z, r in zip(modes, zero, residue)]
+
+
 def _decompose_batch(signals: pd.Series, max_imf: int) -> pd.DataFrame:
-    out = []
-    for s in signals:
-        if s is None:
-            out.append((None, False))
-            continue
-        arr = np.asarray(s, dtype=float)
-        if arr.size == 0 or not np.all(np.isfinite(arr)):
-            out.append((None, False))
-            continue
-        modes, residue = _modes_and_residue(arr, max_imf)
-        rows = modes if residue is None else [*modes, residue]
-        out.append(([m.tolist() for m in rows], residue is not None))
+    out: list[tuple] = [(None, False)] * len(signals)
+    alike: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for i, s in enumerate(signals):
+        arr = np.asarray([] if s is None else s, dtype=float)
+        if arr.size and np.all(np.isfinite(arr)):
+            alike.setdefault(arr.size, []).append((i, arr))
+    for size, windows in alike.items():
+        step = max(1, SIFTED_SAMPLES // size)
+        for lo in range(0, len(windows), step):
+            places, arrays = zip(*windows[lo : lo + step])
+            few = len(arrays) < SIDE_BY_SIDE
+            found = [_modes_and_residue(a, max_imf) for a in arrays] if few else decompose_all(np.stack(arrays), max_imf)
+            for i, (modes, residue) in zip(places, found):
+                rows = modes if residue is None else [*modes, residue]
+                out[i] = ([m.tolist() for m in rows], residue is not None)
     return pd.DataFrame(out, columns=["modes", "has_residue"])
 
 

@@ -281,3 +281,13 @@ def test_taper_weights_must_fit_the_segments(spark):
         fe.stft_features(df, window=[1.0] * 3, nperseg=4)
     boxcar = fe.stft_features(df, window="boxcar", nperseg=4).first()
     assert fe.stft_features(df, window=[1.0] * 4, nperseg=4).first() == boxcar
+
+
+def test_windows_sifted_together_give_the_modes_of_each_alone():
+    rng = np.random.default_rng(5)
+    walks = np.vstack((np.round(rng.normal(size=(40, 64)).cumsum(axis=1), 1), np.arange(64.0)[None], np.zeros((1, 64))))
+    for signals in (walks, np.round(rng.normal(size=(200, 7))), rng.normal(size=(3, 2))):
+        for x, (modes, residue) in zip(signals, md.decompose_all(signals, 5), strict=True):
+            alone = md.decompose(x, 5)
+            together = modes if residue is None else [*modes, residue]
+            assert len(together) == len(alone) and all(np.array_equal(a, b) for a, b in zip(together, alone))
