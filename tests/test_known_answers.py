@@ -291,3 +291,9 @@ def test_windows_sifted_together_give_the_modes_of_each_alone():
             alone = md.decompose(x, 5)
             together = modes if residue is None else [*modes, residue]
             assert len(together) == len(alone) and all(np.array_equal(a, b) for a, b in zip(together, alone))
+
+
+def test_wavelet_bands_are_computed_once_a_window(spark):
+    df = spark.createDataFrame([([float(v * v % 11) for v in range(64)],)], "signal array<double>")
+    plan = df.select(wv.wavedec(F.col("signal"), "db4", 3))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("aggregate(") == 1
