@@ -50,6 +50,20 @@ def test_similar_windows_equal_a_full_search(spark, monkeypatch, block, cells):
     assert all(close(got[k][0], v[0], abs_=2e-9) for k, v in expected.items())
 
 
+def test_a_query_is_sent_once_however_many_cells_it_is_compared_with(spark, monkeypatch):
+    sent, compared = [], neighbours._compared
+
+    def counted(asked, *rest):
+        sent.append(asked.count())
+        return compared(asked, *rest)
+
+    monkeypatch.setattr(neighbours, "_compared", counted)
+    noise = np.random.default_rng(5).normal(size=(430, 16)).tolist()
+    windows = spark.createDataFrame(list(enumerate(noise)), "w int, signal array<double>")
+    assert neighbours.similar_windows(windows.where("w < 30"), windows.where("w >= 30"), ["w"], ["w"], 5).count() == 150
+    assert len(sent) == 2 and max(sent) <= 30
+
+
 def test_similar_windows_of_short_and_empty_histories(spark):
     schema = "w int, signal array<double>"
     asked = spark.createDataFrame([(1, [1.0, 2.0, 4.0])], schema)
