@@ -295,5 +295,5 @@ def test_windows_sifted_together_give_the_modes_of_each_alone():
 
 def test_wavelet_bands_are_computed_once_a_window(spark):
     df = spark.createDataFrame([([float(v * v % 11) for v in range(64)],)], "signal array<double>")
-    plan = df.select(wv.wavedec(F.col("signal"), "db4", 3))._jdf.queryExecution().analyzed().toString()
+    plan = df.select(wv.wavedec(F.col("signal"), "db4", 3).alias("bands"))._jdf.queryExecution().analyzed().toString()
     assert plan.count("aggregate(") == 1
