Window features of a candle stream: read only the bars near a change (streaming_window_acf)

Symptom: every batch read and numbered the whole history of each series it touched, and merging candles scanned days the batch did not touch.
Evidence: over the larger test table (21574 windows) the job read 6341752 rows and shuffled 214 MB, most of it in repeated scans of the candle table.
Fix: the stored windows already tell the position of a bar shortly before the first window that can change, so numbering resumes there; a merge names the days of its batch, so the files of other days are left out when the read is planned.
Effect: at 1 GB of input CPU 1423 -> 1384 s, shuffle 1.25 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.92 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3674 -> 3503 s, shuffle 16.19 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 15.78 -> 10.94 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 336 -> 185 MB; with hot keys, at 1 GB of input CPU 1416 -> 1296 s, shuffle 1.25 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 2.92 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -10,7 +10,9 @@ late or revised bars rewrites only the days it touches.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,6 @@ from signalframe.session import materialize
 from signalframe.streaming.tables import read_if_exists, upsert_partitions
 
 DATE_COL = "open_date"
-TABLE_COLUMNS = [*CANDLE_COLUMNS, "reason", DATE_COL]
 
 
 def latest_per_bar(candles: DataFrame) -> DataFrame:
@@ -43,21 +44,25 @@ def latest_per_bar(candles: DataFrame) -> DataFrame:
 
 
 def merge_candle_batch(batch: DataFrame, table_path: str) -> DataFrame:
-    """Upsert one batch of delivered candles; returns the batch's latest records."""
-    updates = latest_per_bar(batch)
-    upsert_partitions(updates, table_path, DATE_COL, latest_per_bar_merge, TABLE_COLUMNS)
-    return updates
+    """Upsert one batch of delivered candles; returns the earliest ``open_time`` it delivered for each series and day."""
+    days = batch.groupBy("series_id", F.to_date("open_time").alias(DATE_COL))
+    changed = materialize(days.agg(F.min("open_time").alias("open_time")))
+    touched = [r[DATE_COL] for r in changed.select(DATE_COL).distinct().collect()]
+    upsert_partitions(batch, table_path, DATE_COL, touched, latest_per_bar_merge, CANDLE_COLUMNS)
+    return changed
 
 
 def latest_per_bar_merge(rows: DataFrame) -> DataFrame:
     return latest_per_bar(rows.select(*CANDLE_COLUMNS))
 
 
-def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The clean candle table: valid latest records only, candle columns."""
+def read_clean_table(spark: SparkSession, table_path: str, since: date | None = None) -> DataFrame:
+    """The clean candle table: valid latest records only, candle columns; with ``since`` only the days from then on are read."""
     df = read_if_exists(spark, table_path)
     if df is None:
         return spark.createDataFrame([], SCHEMAS["candles"])
+    if since is not None:
+        df = df.where(F.col(DATE_COL) >= F.lit(since))
     return df.where(F.col("reason").isNull()).select(*CANDLE_COLUMNS)
 
 
@@ -95,6 +100,31 @@ ACF_COLUMNS = [f"ACF_lag_{k}" for k in range(1, NLAGS + 1)]
 WINDOW_COLUMNS = ["series_id", "window_id", "window_end", *ACF_COLUMNS]
 
 
+def first_changed_windows(starts: DataFrame, windows: DataFrame | None) -> DataFrame:
+    """From which window on each series must be rebuilt, and after which bar its numbering can resume.
+
+    ``starts`` has the earliest changed bar ``_t_min`` of each series, and ``windows`` the stored windows. Windows that
+    end before that bar stay as they are; ``_w_first`` is the next one. The stored window that ends before
+    ``_w_first`` begins tells a position: ``_known`` bars lie up to ``_after``, its last one. Without such a window
+    ``_known`` is 0 and ``_after`` NULL.
+    """
+    if windows is None:
+        return starts.select(
+            "series_id", F.lit(0).cast("long").alias("_w_first"),
+            F.lit(None).cast("timestamp_ntz").alias("_after"), F.lit(0).cast("long").alias("_known"),
+        )
+    ends = windows.select(F.col("series_id").cast("long").alias("series_id"), "window_id", "window_end")
+    kept = ends.join(starts, ["series_id"]).where(F.col("window_end") < F.col("_t_min"))
+    first = starts.select("series_id").join(
+        kept.groupBy("series_id").agg((F.max("window_id") + 1).alias("_w_first")), ["series_id"], "left"
+    ).fillna(0, ["_w_first"])
+    before = F.col("_w_first") - math.ceil(WINDOW_SIZE / WINDOW_STRIDE)
+    last = ends.select("series_id", F.col("window_id").alias("_w_last"), F.col("window_end").alias("_after"))
+    found = first.withColumn("_w_last", before).join(last, ["series_id", "_w_last"], "left")
+    known = F.when(F.col("_after").isNotNull(), F.col("_w_last") * WINDOW_STRIDE + WINDOW_SIZE).otherwise(0)
+    return found.select("series_id", "_w_first", "_after", known.alias("_known"))
+
+
 def refresh_window_acf(
     spark: SparkSession, table_path: str, windows_path: str, changed: DataFrame,
     save_changes: Callable[[DataFrame], None] | None = None,
@@ -102,33 +132,32 @@ def refresh_window_acf(
     """Rebuild the ACF windows that the changed bars can affect and merge them into the window table.
 
     ``changed`` holds ``series_id, open_time`` of bars whose latest record was
-    written (new, revised or now invalid). Positions of a series only shift
-    from its earliest changed bar on, so windows ending before that position
-    keep their values: positions are recomputed for the touched series (a
-    cheap two-column numbering with distributed prefix sums), but windows and
-    features are formed only from the first window that can change. Only the
+    written (new, revised or now invalid), at least the earliest of each series.
+    Positions of a series only shift from its earliest changed bar on, so windows
+    ending before it keep their values. Their stored ends also tell the position
+    of a bar shortly before the first window that can change: only the bars after
+    it are read, numbered and formed into windows, not the series' history. Only the
     window blocks from that window's block on are rewritten: each keeps its
     windows before the first changed one and takes the rebuilt ones. With
     ``save_changes`` the rebuilt windows are compared with the stored ones and
     every window of a rewritten block is passed to it with a ``change`` of
     ``inserted``, ``updated``, ``deleted`` or ``unchanged``, before the window table is touched.
     """
-    starts = materialize(changed.groupBy("series_id").agg(F.min("open_time").alias("_t_min")))
-    clean = read_clean_table(spark, table_path).join(starts, ["series_id"], "left_semi")
-    positioned = with_positions(clean, ["series_id"], ["open_time"], day_bucket("open_time"))
-    first_changed = positioned.join(starts, ["series_id"]).groupBy("series_id").agg(
-        F.sum(F.when(F.col("open_time") < F.col("_t_min"), 1).otherwise(0)).alias("_p_min")
-    )
-    first_window = first_changed.select(
-        "series_id",
-        F.greatest(F.lit(0), F.ceil((F.col("_p_min") - (WINDOW_SIZE - 1)) / F.lit(WINDOW_STRIDE))).cast("long").alias(
-            "_w_first"
-        ),
+    existing = read_if_exists(spark, windows_path)
+    # A bar without a time comes before all others and shifts every window, so it counts as the earliest.
+    timed = F.count("open_time") == F.count(F.lit(1))
+    starts = materialize(changed.groupBy("series_id").agg(F.when(timed, F.min("open_time")).alias("_t_min")))
+    first_window = materialize(first_changed_windows(starts, existing))
+    whole, since = first_window.agg(F.count_if(F.col("_after").isNull()), F.to_date(F.min("_after"))).first()
+    recent = read_clean_table(spark, table_path, None if whole else since).join(first_window, ["series_id"]).where(
+        F.col("_after").isNull() | (F.col("open_time") > F.col("_after"))
     )
-    first_window = materialize(starts.select("series_id").join(first_window, ["series_id"], "left").fillna(0))
-    tail = positioned.join(first_window, ["series_id"]).where(
-        F.col("pos") >= F.col("_w_first") * WINDOW_STRIDE
+    positioned = with_positions(
+        recent.select("series_id", "open_time", "close", "_w_first", "_known"), ["series_id"], ["open_time"], day_bucket("open_time")
     )
+    tail = positioned.withColumns(
+        {"pos": F.col("pos") + F.col("_known"), "series_rows": F.col("series_rows") + F.col("_known")}
+    ).where(F.col("pos") >= F.col("_w_first") * WINDOW_STRIDE)
     w = window_rows(
         tail, ["series_id"], WINDOW_SIZE, WINDOW_STRIDE, {"v": "close", "t": "open_time"},
         first_window_col="_w_first",
@@ -139,7 +168,6 @@ def refresh_window_acf(
     )
     rebuilt = materialize(acf_features(w, NLAGS, id_cols=["series_id", "window_id", "window_end"]))
 
-    existing = read_if_exists(spark, windows_path)
     if existing is not None:
         # Blocks before the first changed window's block are neither read nor rewritten.
         old_blocks = existing.join(first_window, ["series_id"]).where(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from signalframe.session import materialize
@@ -31,20 +32,19 @@ def upsert_partitions(
     updates: DataFrame,
     path: str,
     partition_col: str,
+    touched: Sequence,
     merge: Callable[[DataFrame], DataFrame],
     columns: Sequence[str],
 ) -> None:
-    """Merge ``updates`` into the table at ``path``, rewriting only the partitions they touch.
+    """Merge ``updates`` into the table at ``path``, reading and rewriting only the partitions they touch.
 
-    ``merge`` receives the union of the touched partitions' rows and the
-    updates and returns the new content of those partitions.
+    ``touched`` lists the values of ``partition_col`` that the updates belong to, so that the files of all other
+    partitions are left out when the read is planned. ``merge`` receives the union of the touched partitions'
+    rows and the updates, with ``columns``, and returns the new content of those partitions.
     """
     spark = updates.sparkSession
     existing = read_if_exists(spark, path)
+    combined = updates.select(*columns)
     if existing is not None:
-        touched = updates.select(partition_col).distinct()
-        current = existing.join(touched, [partition_col], "left_semi").select(*columns)
-        combined = current.unionByName(updates.select(*columns))
-    else:
-        combined = updates.select(*columns)
+        combined = existing.where(F.col(partition_col).isin(list(touched))).select(*columns).unionByName(combined)
     write_features(materialize(merge(combined)), path, split_col=partition_col)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.operators.features import acf_features
+from signalframe.operators.positions import with_positions
 from signalframe.plans.windows import close_windows, incremental_window_features
 from signalframe.sources.candles import clean_candles
+from signalframe.sources.schemas import SCHEMAS
 from signalframe.sources.tables import read_table
 from signalframe.streaming import candles as streaming_candles
+from signalframe.streaming import incremental
 from tests.conftest import close, data_dir
 
 CUTOFF = "2024-06-01 00:00:00"
@@ -53,7 +60,7 @@ def test_changes_match_two_batch_states(spark, scale, block, tmp_path, monkeypat
 @pytest.mark.parametrize("writes", [1, 2, 3, 4])
 def test_a_stopped_batch_is_neither_lost_nor_repeated(spark, tmp_path, monkeypatch, writes):
     """Stop the second batch at each of its writes (candles, changes, windows, marker), then run again."""
-    from signalframe.streaming import incremental, tables
+    from signalframe.streaming import tables
 
     candles = read_table(spark, data_dir("sf0.001"), "candles")
     limit = F.lit(CUTOFF).cast("timestamp_ntz")
@@ -78,3 +85,76 @@ def test_a_stopped_batch_is_neither_lost_nor_repeated(spark, tmp_path, monkeypat
         with pytest.raises(InterruptedError):
             incremental.apply_batch(spark, state, 2, batches[1])
     assert sorted(map(str, incremental.run_batches(spark, state, batches).collect())) == expected
+
+
+def hourly_bars(spark, hours, series=(1, 2), closes="20 + sin(h)", delay=1, first_id=0):
+    """Made-up hourly candles of ``series``; ``hours`` count from the start of 2024 and may be NULL."""
+    rows = spark.createDataFrame([(s, h) for s in series for h in hours], "series_id long, h int")
+    made = rows.withColumn("close", F.expr(closes)).withColumn("open_time", F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, h)"))
+    schema = {f.name: f.dataType for f in SCHEMAS["candles"].fields}
+    values = {
+        "candle_id": F.expr(f"coalesce(series_id, 0) * 100000 + coalesce(h, 9999) + {first_id}"), "interval_s": F.lit(3600),
+        "received_at": F.expr(f"coalesce(open_time, timestamp_ntz'2024-01-01') + make_dt_interval(0, {delay})"),
+        "open": F.col("close"), "high": F.col("close"), "low": F.col("close"), "close": F.col("close"),
+        "series_id": F.col("series_id"), "open_time": F.col("open_time"),
+    }
+    return made.select(*[values.get(c, F.lit(None)).cast(t).alias(c) for c, t in schema.items()])
+
+
+def stored_windows(spark, state):
+    rows = streaming_candles.read_window_acf(spark, f"{state}/windows").collect()
+    return {(r.series_id, r.window_id): (r.window_end, [r[c] for c in ACF]) for r in rows}
+
+
+def test_only_bars_near_the_changes_are_numbered_again(spark, tmp_path, monkeypatch):
+    numbered = []
+
+    def counting(bars, *args, **kwargs):
+        numbered.append(bars.count())
+        return with_positions(bars, *args, **kwargs)
+
+    monkeypatch.setattr(streaming_candles, "with_positions", counting)
+    batches = [
+        hourly_bars(spark, range(1000)),
+        hourly_bars(spark, range(1000, 1020)),
+        hourly_bars(spark, [990], series=[2], closes="-1", delay=99, first_id=50000),  # an invalid revision takes a bar away
+        hourly_bars(spark, [1020], series=[3]),
+    ]
+    state = str(tmp_path)
+    for number, batch in enumerate(batches, 1):
+        incremental.apply_batch(spark, state, number, batch)
+    assert numbered[0] == 2000
+    assert max(numbered[1:]) <= 2 * (64 + 16 + 20)
+    assert stored_windows(spark, state) == batch_state(reduce(DataFrame.unionByName, batches))
+
+
+def test_bars_without_a_time_or_series_and_repeated_candles(spark, tmp_path):
+    """A bar without a time comes first in its series and shifts every window; bars without a series have no windows."""
+    batches = [
+        hourly_bars(spark, range(200)),
+        hourly_bars(spark, [None, *range(200, 220)], series=[1]),
+        hourly_bars(spark, range(210, 240), series=[1, None]),
+        hourly_bars(spark, range(230, 240), series=[1]),
+        hourly_bars(spark, []),
+    ]
+    for number, batch in enumerate(batches, 1):
+        incremental.apply_batch(spark, str(tmp_path), number, batch)
+    whole = reduce(DataFrame.unionByName, batches).where("series_id IS NOT NULL")
+    assert stored_windows(spark, str(tmp_path)) == batch_state(whole)
+
+
+def test_a_merge_reads_only_the_days_it_touches(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return latest_per_bar(rows)
+
+    latest_per_bar = streaming_candles.latest_per_bar
+    monkeypatch.setattr(streaming_candles, "latest_per_bar", noting)
+    path = str(tmp_path / "table")
+    for hours in (range(100), range(90, 110)):
+        streaming_candles.merge_candle_batch(hourly_bars(spark, hours), path)
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plans[-1], re.S)[1]
+    assert "open_date" in filters and "IN" in filters, plans[-1]
+    assert streaming_candles.read_clean_table(spark, path).count() == 220
